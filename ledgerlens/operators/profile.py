@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import exact_mean
+from ledgerlens.operators.keys import join_on_keys
 
 
 def _long_format(row_df: DataFrame, names: Sequence[str], key: str, value: str,
@@ -108,7 +109,7 @@ def describe(df: DataFrame, col: str, by: Sequence[str] = (), quantiles: bool =
     if not quantiles:
         return base
     q = quartiles(df, col, by=by, method=method).drop("n")
-    res = base.join(q, list(by), "left") if by else base.crossJoin(q)
+    res = join_on_keys(base, q, by, "left") if by else base.crossJoin(q)
     return res.select(*by, "count", "mean", "stddev", "min", "q1", "median", "q3", "max")
 
 

@@ -4,24 +4,28 @@
 pandas ``quantile``): for a probability p over n sorted values it takes rank
 ``p * (n - 1)`` and interpolates linearly between its two neighbours.
 
-Spark's ``percentile`` aggregate keeps every distinct value of a group in one
-task, which breaks when a group holds billions of distinct values.  The
-distributed method here never gathers a group in one place:
-
-1. count each distinct value (a partial aggregate, so a value repeated a
-   billion times is one row);
-2. cut each group's values into ~``buckets`` ranges with approximate
-   quantile boundaries (a mergeable sketch; only the boundaries are
-   approximate, never the answer);
-3. count rows per bucket and turn them into exact rank offsets -- this
-   table has at most groups x buckets rows;
-4. keep only the buckets that hold a wanted rank and rank the distinct
-   values inside them, so each window task sees about 1/buckets of a
-   group's distinct values;
-5. read the values at the two neighbouring ranks and interpolate.
-
-``method="local"`` uses Spark's ``percentile`` instead, for groups known to
-have few distinct values.
+Two exact methods exist, chosen per call behind a size check:
+
+* ``local`` -- Spark's ``percentile`` aggregate.  One stage with partial
+  aggregation; its buffer is a map of distinct value -> count, so a group's
+  memory grows with its distinct values, not its rows.
+* ``distributed`` -- never gathers a group in one place:
+
+  1. count each distinct value (a partial aggregate, so a value repeated a
+     billion times is one row);
+  2. cut each group's values into ~``buckets`` ranges with approximate
+     quantile boundaries (a mergeable sketch; only the boundaries are
+     approximate, never the answer);
+  3. count rows per bucket and turn them into exact rank offsets -- this
+     table has at most groups x buckets rows;
+  4. keep only the buckets that hold a wanted rank and rank the distinct
+     values inside them, so each window task sees about 1/buckets of a
+     group's distinct values;
+  5. read the values at the two neighbouring ranks and interpolate.
+
+``method="auto"`` (the default) runs one light job that estimates the
+largest number of distinct values in any group (HyperLogLog) and uses the
+local method below ``LOCAL_DISTINCT_LIMIT``, the distributed one above it.
 """
 
 from __future__ import annotations
@@ -31,6 +35,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.keys import join_on_keys
+
+
+# Largest per-group distinct-value count the single-stage percentile
+# aggregate is allowed to hold (about 100 MB of buffer per group).
+LOCAL_DISTINCT_LIMIT = 2_000_000
+
+
+def max_group_distinct(df: DataFrame, value: str | Column, by: Sequence[str] = ()) -> int:
+    """Estimated largest number of distinct non-NULL values in any group."""
+    v = F.col(value) if isinstance(value, str) else value
+    per = df.groupBy(*by).agg(F.approx_count_distinct(v).alias("_d"))
+    row = per.agg(F.max("_d")).first()
+    return int(row[0] or 0)
+
+
+def choose_method(df: DataFrame, value: str | Column, by: Sequence[str] = (),
+                  limit: int = LOCAL_DISTINCT_LIMIT) -> str:
+    """``local`` when every group's distinct values fit one task, else ``distributed``."""
+    return "local" if max_group_distinct(df, value, by) <= limit else "distributed"
+
 
 def _names(probs: Sequence[float], names: Sequence[str] | None) -> list[str]:
     if names is not None:
@@ -42,13 +67,15 @@ def _names(probs: Sequence[float], names: Sequence[str] | None) -> list[str]:
 
 def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
                     by: Sequence[str] = (), names: Sequence[str] | None = None,
-                    method: str = "distributed", buckets: int = 64,
+                    method: str = "auto", buckets: int = 64,
                     accuracy: int = 2000) -> DataFrame:
     """Exact continuous quantiles of ``value`` per ``by`` group.
 
     NULL values are ignored.  Returns one row per group that has at least one
     value (one row in all cases when ``by`` is empty), with the columns
     ``by``, ``n`` (non-NULL count) and one double column per probability.
+    ``method`` is ``auto``, ``local`` or ``distributed`` (see the module
+    notes).
     """
     by = list(by)
     out = _names(probs, names)
@@ -57,12 +84,17 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
             raise ValueError(f"probability {p} outside [0, 1]")
     v = F.col(value) if isinstance(value, str) else value
     vals = df.select(*by, v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    if method == "auto":
+        method = choose_method(vals, "_v", by)
 
     if method == "local":
         res = vals.groupBy(*by).agg(
             F.count("*").alias("n"),
             F.percentile("_v", F.array(*[F.lit(float(p)) for p in probs])).alias("_qs"))
-        return res.select(*by, "n", *[F.col("_qs")[i].alias(nm) for i, nm in enumerate(out)])
+        res = res.select(*by, "n", *[F.col("_qs")[i].alias(nm) for i, nm in enumerate(out)])
+        if not by:
+            return _one_row(df, res, out)
+        return res
     if method != "distributed":
         raise ValueError(f"unknown method {method!r}")
 
@@ -86,7 +118,7 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
 
     def _join_groups(left: DataFrame, right: DataFrame) -> DataFrame:
         if by:
-            return left.join(right, by)
+            return join_on_keys(left, right, by)
         return left.crossJoin(F.broadcast(right))
 
     # bucket id = number of boundaries strictly below the value
@@ -106,7 +138,8 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
     wanted = bc.where(needed).select(*by, "_b", "_bstart")
 
     # 4. rank distinct values inside the wanted buckets only
-    cand = vcb.join(F.broadcast(wanted) if not by else wanted, by + ["_b"])
+    cand = (join_on_keys(vcb, wanted, by + ["_b"]) if by
+            else vcb.join(F.broadcast(wanted), "_b"))
     w2 = (Window.partitionBy(*by, "_b").orderBy("_v")
           .rowsBetween(Window.unboundedPreceding, 0))
     cand = (cand.withColumn("_end", F.col("_bstart") + F.sum("_c").over(w2) - 1)
@@ -126,12 +159,55 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
         lo, hi = F.col(f"_v_lo{i}"), F.col(f"_v_hi{i}")
         frac = F.col(f"_pos{i}") - F.col(f"_lo{i}")
         cols.append(F.when(F.col("n") > 0, lo + frac * (hi - lo)).alias(nm))
+    res = res.select(*by, "n", *cols)
     if not by:
-        # an empty input still yields one row of NULL quantiles
-        one = df.sparkSession.range(1).select(F.lit(0).alias("_k"))
-        res = one.join(res.withColumn("_k", F.lit(0)), "_k", "left")
-        return res.select(F.coalesce(F.col("n"), F.lit(0)).alias("n"), *cols)
-    return res.select(*by, "n", *cols)
+        return _one_row(df, res, out)
+    return res
+
+
+def _one_row(df: DataFrame, res: DataFrame, out: Sequence[str]) -> DataFrame:
+    """An ungrouped result always has one row (NULL quantiles when empty)."""
+    one = df.sparkSession.range(1).select(F.lit(0).alias("_k"))
+    res = one.join(F.broadcast(res.withColumn("_k", F.lit(0))), "_k", "left")
+    return res.select(F.coalesce(F.col("n"), F.lit(0)).alias("n"), *out)
+
+
+def quantile_table(df: DataFrame, specs: dict[str, tuple[str, float]],
+                   by: Sequence[str] = (), method: str = "auto") -> DataFrame:
+    """Several quantiles of several columns per group, as one table.
+
+    ``specs`` maps output column -> (value column, probability).  With the
+    local method every column shares one aggregate (one stage); otherwise
+    each value column is computed on its own and the results are joined on
+    the (NULL-safe) group keys.
+    """
+    by = list(by)
+    per_col: dict[str, list[tuple[str, float]]] = {}
+    for name, (col, p) in specs.items():
+        per_col.setdefault(col, []).append((name, p))
+    if method == "auto":
+        method = "local"
+        for col in per_col:
+            if choose_method(df.where(F.col(col).isNotNull()), col, by) == "distributed":
+                method = "distributed"
+                break
+    if method == "local":
+        aggs = []
+        for col, items in per_col.items():
+            qs = F.percentile(F.col(col).cast("double"),
+                              F.array(*[F.lit(float(p)) for _, p in items]))
+            aggs.append(qs.alias(f"_qs_{col}"))
+        res = df.groupBy(*by).agg(*aggs)
+        cols = [F.col(f"_qs_{col}")[i].alias(name)
+                for col, items in per_col.items() for i, (name, _) in enumerate(items)]
+        return res.select(*by, *cols)
+    out = None
+    for col, items in per_col.items():
+        q = exact_quantiles(df, col, [p for _, p in items], by=by,
+                            names=[n for n, _ in items], method="distributed").drop("n")
+        out = q if out is None else (join_on_keys(out, q, by, "full") if by
+                                     else out.crossJoin(q))
+    return out
 
 
 def _count_below(bounds: Column, v: Column, size: int) -> Column:
@@ -163,7 +239,7 @@ def median(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "media
 def _attach(df: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
     """Join per-group statistics back to the rows; a one-row table is broadcast."""
     if by:
-        return df.join(stats, list(by), "left")
+        return join_on_keys(df, stats, by, "left")
     return df.crossJoin(F.broadcast(stats))
 
 
@@ -232,7 +308,7 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), k: float = 1.5,
         F.min(F.when(inside, x)).alias("whisker_low"),
         F.max(F.when(inside, x)).alias("whisker_high"),
         F.count_if(~inside).alias("outliers"))
-    res = f.join(agg, list(by)) if by else f.crossJoin(agg)
+    res = join_on_keys(f, agg, by) if by else f.crossJoin(agg)
     return res.select(*by, "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import pct
+from ledgerlens.operators.keys import join_on_keys
 
 
 def with_totals(grouped: DataFrame, measures: Sequence[str], within: Sequence[str] = (),
@@ -21,7 +22,7 @@ def with_totals(grouped: DataFrame, measures: Sequence[str], within: Sequence[st
     totals = grouped.groupBy(*within).agg(
         *[F.sum(m).alias(prefix + m) for m in measures])
     if within:
-        return grouped.join(totals, list(within))
+        return join_on_keys(grouped, totals, within)
     return grouped.crossJoin(F.broadcast(totals))
 
 
