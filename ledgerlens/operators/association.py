@@ -27,6 +27,7 @@ has a single value gets NULL; chi-square at or below the noise pedestal
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -35,10 +36,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
+from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
 
 from ledgerlens.functions.columns import band
 
+# The solve runs in Python workers.  Shipping this module's functions by
+# value lets those workers run it without the package being installed on
+# every executor; it needs only NumPy and pandas there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Strength scale for phi_K values; each cut belongs to the band below it.
 STRENGTH_BANDS = [(0.1, "very weak"), (0.2, "weak"), (0.3, "moderate"), (0.5, "strong")]
 STRENGTH_TOP = "very strong"
