@@ -184,13 +184,16 @@ def phik_matrix(df: DataFrame, cols: Sequence[str], interval_cols: Sequence[str]
     solved = stats.select("col_a", "col_b", "chi2", "n",
                           F.nanvl(_phik_udf("chi2", "n", "r", "k"), F.lit(None))
                           .alias("phik"))
-    mirrored = solved.select(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"),
-                             "chi2", "n", "phik")
+    # each solved pair gives both orders, so the solve runs once per pair
+    both = F.array(
+        F.struct(F.col("col_a").alias("x"), F.col("col_b").alias("y")),
+        F.struct(F.col("col_b").alias("x"), F.col("col_a").alias("y")))
+    pairs = solved.select(F.explode(both).alias("_p"), "phik", "chi2", "n").select(
+        F.col("_p.x").alias("col_a"), F.col("_p.y").alias("col_b"), "phik", "chi2", "n")
     diag = df.sparkSession.createDataFrame([(c,) for c in cols], "col_a string").select(
-        "col_a", F.col("col_a").alias("col_b"), F.lit(None).cast("double").alias("chi2"),
-        F.lit(None).cast("bigint").alias("n"), F.lit(1.0).alias("phik"))
-    return (solved.unionByName(mirrored).unionByName(diag)
-            .select("col_a", "col_b", "phik", "chi2", "n"))
+        "col_a", F.col("col_a").alias("col_b"), F.lit(1.0).alias("phik"),
+        F.lit(None).cast("double").alias("chi2"), F.lit(None).cast("bigint").alias("n"))
+    return pairs.unionByName(diag)
 
 
 def strength(value) -> F.Column:
