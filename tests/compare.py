@@ -14,6 +14,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if v is pd.NaT:
+        return None
     if isinstance(v, decimal.Decimal):
         return float(v)
     if isinstance(v, (pd.Timestamp, dt.datetime)):
@@ -24,8 +26,6 @@ def _norm(v):
         return v.isoformat()
     if hasattr(v, "item"):
         return _norm(v.item())
-    if v is pd.NaT:
-        return None
     return v
 
 
