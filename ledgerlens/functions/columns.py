@@ -21,12 +21,15 @@ def _col(c: ColumnOrName) -> Column:
 
 
 def round_half_up(c: ColumnOrName, scale: int = 2) -> Column:
-    """Round to ``scale`` decimals, halves away from zero (SQL ``ROUND``).
+    """Round to ``scale`` decimals, halves away from zero (SQL ``ROUND``), as a double.
 
-    Spark rounds a double through its shortest decimal form, as a numeric
-    cast in SQL databases does, so 2.675 becomes 2.68.
+    The value is first fixed to 8 decimals, so a mean such as 59.005 that a
+    floating-point sum left at 59.00499999999999 still rounds up to 59.01.
+    Values too large for that decimal fall back to rounding the double.
     """
-    return F.round(_col(c), scale)
+    x = _col(c)
+    fixed = F.round(x.try_cast("decimal(38,8)"), scale).cast("double")
+    return F.coalesce(fixed, F.round(x.cast("double"), scale))
 
 
 def round_half_even(c: ColumnOrName, scale: int = 2) -> Column:

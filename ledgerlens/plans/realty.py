@@ -94,6 +94,10 @@ def population(t: dict[str, DataFrame], core: str = CORE_CITY,
                          F.col("rooms").cast("int"), F.col("balcony").cast("int"))
 
 
+def _r2(c) -> F.Column:
+    return round_half_up(c, 2)
+
+
 def time_on_market(pop: DataFrame) -> DataFrame:
     """Listings by region and days-on-market band with price and size figures."""
     bands = _market_bands()
@@ -110,15 +114,14 @@ def time_on_market(pop: DataFrame) -> DataFrame:
     region_rows = g.groupBy("region").agg(F.sum("listings").alias("_region_rows"))
     out = join_on_keys(join_on_keys(g, med_price, keys, "left"), med_area, keys, "left")
     out = out.join(region_rows, "region")
-    r2 = lambda c: round_half_up(c, 2)
     res = out.select(
         "region", "band", F.col("listings").cast("bigint"),
-        r2(F.lit(100.0) * F.col("listings") / F.col("_region_rows")).alias("share_in_region"),
-        r2("avg_price_per_m2").alias("avg_price_per_m2"),
-        r2("median_price_per_m2").alias("median_price_per_m2"),
-        r2("avg_total_area").alias("avg_total_area"),
-        r2("median_total_area").alias("median_total_area"),
-        r2("avg_rooms").alias("avg_rooms"))
+        _r2(F.lit(100.0) * F.col("listings") / F.col("_region_rows")).alias("share_in_region"),
+        _r2("avg_price_per_m2").alias("avg_price_per_m2"),
+        _r2("median_price_per_m2").alias("median_price_per_m2"),
+        _r2("avg_total_area").alias("avg_total_area"),
+        _r2("median_total_area").alias("median_total_area"),
+        _r2("avg_rooms").alias("avg_rooms"))
     order = F.coalesce(band_order(bands, "band"), F.lit(len(bands)))
     return (res.withColumn("_r", F.when(F.col("region") == "core", 0).otherwise(1))
             .withColumn("_b", order).orderBy("_r", "_b").drop("_r", "_b"))
@@ -131,15 +134,14 @@ def seasonality(pop: DataFrame, years: tuple[int, int] = YEARS) -> DataFrame:
         F.avg(F.try_divide(F.col("last_price"), F.col("total_area"))).alias("_price"),
         F.avg("total_area").alias("_area"), F.avg("rooms").alias("_rooms"),
         F.avg(F.when(d > 0, d)).alias("_days")])
-    r2 = lambda c: round_half_up(c, 2)
     rate = F.when(F.col("opened") > 0,
                   F.lit(100.0) * F.col("closed") / F.col("opened")).otherwise(F.lit(0.0))
     return (flow.where(F.col("year").between(*years))
             .select("region", F.col("year").cast("int"), F.col("month").cast("int"),
                     F.col("opened").alias("published"), F.col("closed").alias("removed"),
-                    r2(rate).alias("removal_pct"), r2("_price").alias("avg_price_per_m2"),
-                    r2("_area").alias("avg_total_area"), r2("_rooms").alias("avg_rooms"),
-                    r2("_days").alias("avg_days_to_sell"))
+                    _r2(rate).alias("removal_pct"), _r2("_price").alias("avg_price_per_m2"),
+                    _r2("_area").alias("avg_total_area"), _r2("_rooms").alias("avg_rooms"),
+                    _r2("_days").alias("avg_days_to_sell"))
             .orderBy("region", "year", "month"))
 
 

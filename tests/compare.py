@@ -14,7 +14,7 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if v is pd.NaT:
+    if v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, decimal.Decimal):
         return float(v)

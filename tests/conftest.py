@@ -7,13 +7,10 @@ comes from the ``TEST_DATA_DIR`` environment variable.
 from __future__ import annotations
 
 import os
-import sys
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from ledgerlens.session import build_session  # noqa: E402
+from ledgerlens.session import build_session
 
 
 def data_root() -> str:
