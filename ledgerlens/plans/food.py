@@ -37,6 +37,7 @@ from ledgerlens.operators.quantiles import (
     box_stats, exact_quantiles, histogram, iqr_fences, median,
 )
 from ledgerlens.operators.shares import share
+from ledgerlens.session import materialize
 from ledgerlens.sources.tables import read_table, read_table_in_order
 
 # Word that marks the central administrative district in district names.
@@ -365,21 +366,27 @@ def association_matrix(cleaned: DataFrame, bins: int = 10) -> DataFrame:
                        bins).orderBy("col_a", "col_b")
 
 
-def rating_drivers(cleaned: DataFrame) -> DataFrame:
-    """Attributes ranked by phi_K with rating, with a verbal strength."""
-    return rank_associations(association_matrix(cleaned), "rating")
+def rating_drivers(cleaned: DataFrame, matrix: DataFrame | None = None) -> DataFrame:
+    """Attributes ranked by phi_K with rating, with a verbal strength.
+
+    ``matrix`` is a ready ``association_matrix`` to rank; computed when absent.
+    """
+    m = association_matrix(cleaned) if matrix is None else matrix
+    return rank_associations(m, "rating")
 
 
 def rating_drilldown(cleaned: DataFrame, feature: str | None = None,
-                     bins: int = 10) -> DataFrame:
+                     bins: int = 10, drivers: DataFrame | None = None) -> DataFrame:
     """Rating box-plot numbers per segment of one attribute.
 
     The attribute defaults to the one most associated with rating (one small
-    row read back from the ranking).  District is split into central and
-    other; seats into equal-width bins; any other attribute by its values.
+    row read back from ``drivers``, the ranking, computed when absent).
+    District is split into central and other; seats into equal-width bins;
+    any other attribute by its values.
     """
     if feature is None:
-        top = rating_drivers(cleaned).where(F.col("phik").isNotNull()).first()
+        ranked = rating_drivers(cleaned) if drivers is None else drivers
+        top = ranked.where(F.col("phik").isNotNull()).first()
         feature = top["feature"] if top else "district"
     frame = association_frame(cleaned)
     if feature == "district":
@@ -486,10 +493,16 @@ def category_price_gap(cleaned: DataFrame, min_rows: int = 10, k: int = 5) -> Da
 # ---------------------------------------------------------------------- study
 
 def study(outlets: DataFrame, prices: DataFrame, raw: DataFrame) -> DataFrame:
-    """Every food report stacked as ``(report, row_json)`` rows."""
+    """Every food report stacked as ``(report, row_json)`` rows.
+
+    The cleaned frame and the association matrix feed many reports, so
+    each is written once to the checkpoint folder and read from there.
+    """
     from ledgerlens.plans.study import as_report_rows
 
-    c = clean(raw)
+    c = materialize(clean(raw))
+    matrix = materialize(association_matrix(c))
+    drivers = rating_drivers(c, matrix)
     return as_report_rows({
         "overview": overview(outlets, prices, raw), "missing": missing(raw),
         "missing_samples": missing_samples(raw), "duplicate_counts": duplicate_counts(raw),
@@ -501,8 +514,8 @@ def study(outlets: DataFrame, prices: DataFrame, raw: DataFrame) -> DataFrame:
         "seat_histogram": seat_histogram(c), "seat_box": seat_box(c),
         "seats_by_category": seats_by_category(c), "rating_by_category": rating_by_category(c),
         "rating_box": rating_box(c), "rating_spread": rating_spread(c),
-        "rating_tiers": rating_tiers(c), "association_matrix": association_matrix(c),
-        "rating_drivers": rating_drivers(c), "rating_drilldown": rating_drilldown(c),
+        "rating_tiers": rating_tiers(c), "association_matrix": matrix,
+        "rating_drivers": drivers, "rating_drilldown": rating_drilldown(c, drivers=drivers),
         "top_chains": top_chains(c), "top_chain_categories": top_chain_categories(c),
         "bill_coverage": bill_coverage(c), "bill_by_district": bill_by_district(c),
         "bill_box": bill_box(c), "central_premium": central_premium(c),
