@@ -97,10 +97,15 @@ def describe(df: DataFrame, col: str, by: Sequence[str] = (), quantiles: bool =
     """Count, mean, sample deviation, extremes and quartiles of ``col``.
 
     NULL values are ignored.  The quartiles are exact (see
-    ``exact_quantiles``); the mean sums exactly before dividing.
+    ``exact_quantiles``); the mean sums exactly before dividing.  With the
+    ``local`` method everything comes from one read of the input
+    (``value_profile``); min and max are then doubles.
     """
-    from ledgerlens.operators.quantiles import quartiles
+    from ledgerlens.operators.quantiles import quartiles, value_profile
 
+    if quantiles and method == "local":
+        prof = value_profile(df, col, [0.25, 0.5, 0.75], by=by, names=["q1", "median", "q3"])
+        return prof.select(*by, "count", "mean", "stddev", "min", "q1", "median", "q3", "max")
     x = F.col(col)
     base = df.groupBy(*by).agg(
         F.count(x).alias("count"), exact_mean(x).alias("mean"),

@@ -6,9 +6,12 @@ pandas ``quantile``): for a probability p over n sorted values it takes rank
 
 Two exact methods exist, chosen per call behind a size check:
 
-* ``local`` -- Spark's ``percentile`` aggregate.  One stage with partial
-  aggregation; its buffer is a map of distinct value -> count, so a group's
-  memory grows with its distinct values, not its rows.
+* ``local`` -- count each distinct value per group first (a partial
+  aggregate and one shuffle), then Spark's ``percentile`` aggregate with
+  those counts as frequencies.  After the shuffle every distinct value sits
+  in exactly one task, so the final merge of a group receives each of its
+  distinct values once -- memory grows with a group's distinct values, not
+  with its rows or with the number of map tasks.
 * ``distributed`` -- never gathers a group in one place:
 
   1. count each distinct value (a partial aggregate, so a value repeated a
@@ -88,10 +91,13 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
         method = choose_method(vals, "_v", by)
 
     if method == "local":
-        res = vals.groupBy(*by).agg(
-            F.count("*").alias("n"),
-            F.percentile("_v", F.array(*[F.lit(float(p)) for p in probs])).alias("_qs"))
-        res = res.select(*by, "n", *[F.col("_qs")[i].alias(nm) for i, nm in enumerate(out)])
+        vc = vals.groupBy(*by, "_v").agg(F.count("*").alias("_c"))
+        res = vc.groupBy(*by).agg(
+            F.sum("_c").alias("n"),
+            F.percentile("_v", F.array(*[F.lit(float(p)) for p in probs]), F.col("_c"))
+            .alias("_qs"))
+        res = res.select(*by, F.col("n").cast("bigint").alias("n"),
+                         *[F.col("_qs")[i].alias(nm) for i, nm in enumerate(out)])
         if not by:
             return _one_row(df, res, out)
         return res
@@ -165,6 +171,43 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
     return res
 
 
+def value_profile(df: DataFrame, value: str | Column, probs: Sequence[float] = (0.25, 0.5, 0.75),
+                  by: Sequence[str] = (), names: Sequence[str] | None = None,
+                  stddev: bool = True) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact quantiles in one read.
+
+    The input is reduced once to the table of distinct values per group with
+    their multiplicities; every figure is an aggregate of that table, and
+    the quantiles use the multiplicities as frequencies (the ``local``
+    method above).  Groups whose values are all NULL keep a row with count
+    0 and NULL figures; without ``by`` there is always exactly one row.  The
+    deviation is centred on the group mean, taken in a second pass over the
+    value table, whose shuffle Spark reuses.
+    """
+    by = list(by)
+    out = _names(probs, names)
+    v = F.col(value) if isinstance(value, str) else value
+    vc = df.groupBy(*by, v.cast("double").alias("_v")).agg(F.count("*").alias("_c"))
+    has = F.col("_v").isNotNull()
+    w = F.when(has, F.col("_c"))
+    stats = vc.groupBy(*by).agg(
+        F.coalesce(F.sum(w), F.lit(0)).cast("bigint").alias("count"),
+        F.try_divide(F.sum(F.col("_v") * F.col("_c")), F.sum(w).cast("double")).alias("mean"),
+        F.min("_v").alias("min"), F.max("_v").alias("max"),
+        F.percentile("_v", F.array(*[F.lit(float(p)) for p in probs]), F.col("_c")).alias("_qs"))
+    stats = stats.select(*by, "count", "mean", "min", "max",
+                         *[F.col("_qs")[i].alias(nm) for i, nm in enumerate(out)])
+    if stddev:
+        dev = (join_on_keys(vc.where(has), stats.select(*by, "mean"), by) if by
+               else vc.where(has).crossJoin(F.broadcast(stats.select("mean"))))
+        sq = dev.groupBy(*by).agg(
+            F.sum(F.col("_c") * (F.col("_v") - F.col("mean")) ** 2).alias("_ss"))
+        stats = join_on_keys(stats, sq, by, "left") if by else stats.crossJoin(sq)
+        stats = stats.withColumn("stddev", F.when(F.col("count") > 1, F.col("_ss") / (
+            F.col("count") - 1)).cast("double")).withColumn("stddev", F.sqrt("stddev")).drop("_ss")
+    return stats
+
+
 def _one_row(df: DataFrame, res: DataFrame, out: Sequence[str]) -> DataFrame:
     """An ungrouped result always has one row (NULL quantiles when empty)."""
     one = df.sparkSession.range(1).select(F.lit(0).alias("_k"))

@@ -1,29 +1,29 @@
 """Shares, rates, reach, rare groups, top-k and metric tables.
 
 Group shares divide by the sum over the grouped rows.  That total is a
-one-row aggregate of the already grouped (small) result, attached with a
-broadcast cross join, so no window ever moves row-level data into one task.
+window sum over the already grouped result (one row per group), so the
+plan that produced the groups is evaluated once: a separate total
+aggregate would be a second copy of that plan which column pruning makes
+different, so Spark could not reuse its shuffle and would scan the input
+twice.  Without ``within`` the window gathers the group rows -- never the
+input rows -- in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import pct
-from ledgerlens.operators.keys import join_on_keys
 
 
 def with_totals(grouped: DataFrame, measures: Sequence[str], within: Sequence[str] = (),
                 prefix: str = "_total_") -> DataFrame:
     """Attach the sum of each measure over all groups (or within ``within``)."""
-    totals = grouped.groupBy(*within).agg(
-        *[F.sum(m).alias(prefix + m) for m in measures])
-    if within:
-        return join_on_keys(grouped, totals, within)
-    return grouped.crossJoin(F.broadcast(totals))
+    w = Window.partitionBy(*within)
+    return grouped.select("*", *[F.sum(m).over(w).alias(prefix + m) for m in measures])
 
 
 def share(grouped: DataFrame, measures: Mapping[str, str], within: Sequence[str] = ()) -> DataFrame:

@@ -34,7 +34,7 @@ from ledgerlens.operators.association import phik_matrix, rank_associations
 from ledgerlens.operators.keys import join_on_keys
 from ledgerlens.operators.profile import describe, null_profile, schema_table
 from ledgerlens.operators.quantiles import (
-    box_stats, exact_quantiles, histogram, iqr_fences, median,
+    box_stats, exact_quantiles, histogram, iqr_fences, median, value_profile,
 )
 from ledgerlens.operators.shares import share
 from ledgerlens.session import materialize
@@ -293,11 +293,10 @@ def seat_box(cleaned: DataFrame) -> DataFrame:
 
 
 def _group_stats(df: DataFrame, by: str, value: str) -> DataFrame:
-    """Per group: mean, continuous median and count of non-NULL ``value``."""
-    base = df.groupBy(by).agg(F.avg(F.col(value).cast("double")).alias("mean"),
-                              F.count(value).alias("count"))
-    med = _local_quantiles(df, value, [0.5], ["median"], by=[by]).drop("n")
-    return join_on_keys(base, med, [by], "left").select(by, "mean", "median", "count")
+    """Per group: mean, continuous median and count of non-NULL ``value``,
+    all from one read of ``df``."""
+    return value_profile(df, value, [0.5], by=[by], names=["median"], stddev=False).select(
+        by, "mean", "median", "count")
 
 
 def seats_by_category(cleaned: DataFrame, k: int = 15) -> DataFrame:

@@ -58,13 +58,22 @@ def load(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def outlier_limits(flats: DataFrame, p: float = OUTLIER_P) -> DataFrame:
-    """One row: the ``p`` quantile of area, rooms and balconies (NULL as 0)."""
-    area = exact_quantiles(flats, "total_area", [p], names=["area_limit"]).drop("n")
-    # rooms and balconies are small integers: few distinct values per task
-    rooms = exact_quantiles(flats, "rooms", [p], names=["rooms_limit"], method="local").drop("n")
-    balc = exact_quantiles(flats.select(F.coalesce("balcony", F.lit(0)).alias("b")), "b", [p],
-                           names=["balcony_limit"], method="local").drop("n")
-    return area.crossJoin(rooms).crossJoin(balc)
+    """One row: the ``p`` quantile of area, rooms and balconies (NULL as 0).
+
+    The three columns are stacked as (name, value) rows so one read of
+    ``flats`` and one shuffle of distinct values serve all three quantiles.
+    Areas are given to a few decimals and rooms and balconies are small
+    integers, so each name has a bounded number of distinct values.
+    """
+    stacked = flats.select(F.explode(F.array(
+        F.struct(F.lit("area").alias("k"), F.col("total_area").cast("double").alias("v")),
+        F.struct(F.lit("rooms").alias("k"), F.col("rooms").cast("double").alias("v")),
+        F.struct(F.lit("balcony").alias("k"),
+                 F.coalesce(F.col("balcony"), F.lit(0)).cast("double").alias("v")),
+    )).alias("_s")).select("_s.*")
+    q = exact_quantiles(stacked, "v", [p], by=["k"], names=["q"], method="local")
+    return q.agg(*[F.max(F.when(F.col("k") == k, F.col("q"))).alias(f"{k}_limit")
+                   for k in ("area", "rooms", "balcony")])
 
 
 def population(t: dict[str, DataFrame], core: str = CORE_CITY,

@@ -99,3 +99,22 @@ def test_impute_median_and_trim(spark):
     assert sorted(r["v"] for r in kept) == [1.0, 2.0]
     with_zero = trim_quantile(df, {"v": 0.5}, fill_null={"v": 0.0}).collect()
     assert sorted((r["v"] is None, r["v"]) for r in with_zero) == [(False, 1.0), (True, None)]
+
+
+def test_value_profile_matches_numpy_and_keeps_all_null_groups(spark, frame):
+    from ledgerlens.operators.quantiles import value_profile
+
+    got = {r["g"]: r for r in value_profile(frame, "v", [0.1, 0.5], by=["g"]).collect()}
+    for g, (n, _) in _expected(_rows()).items():
+        vals = np.array([r[1] for r in _rows() if r[0] == g and r[1] is not None])
+        r = got[g]
+        assert r["count"] == n and r["mean"] == pytest.approx(vals.mean())
+        assert (r["min"], r["max"]) == (vals.min(), vals.max())
+        assert [r["q0"], r["q1"]] == pytest.approx(list(np.quantile(vals, [0.1, 0.5])))
+        if n > 1:
+            assert r["stddev"] == pytest.approx(vals.std(ddof=1))
+        else:
+            assert r["stddev"] is None
+    assert got["nulls"]["count"] == 0 and got["nulls"]["mean"] is None
+    whole = value_profile(frame.where("v > 1000"), "v").collect()
+    assert len(whole) == 1 and whole[0]["count"] == 0
