@@ -56,11 +56,18 @@ def reach(df: DataFrame, item: str, actor: str, count_col: str = "events",
           actors_col: str = "actors") -> DataFrame:
     """Per item: events and their share of all events; distinct actors and
     their share of all distinct actors (a global distinct count, not a sum
-    of per-item counts)."""
-    per_item = df.groupBy(item).agg(F.count("*").alias(count_col),
-                                    F.count_distinct(F.col(actor)).alias(actors_col))
-    totals = df.agg(F.count("*").alias("_all_events"),
-                    F.count_distinct(F.col(actor)).alias("_all_actors"))
+    of per-item counts).
+
+    One read: a rollup over ``item`` yields the per-item rows and the grand
+    total row from the same aggregate; the total row (told apart from a
+    NULL item by its grouping id) is broadcast back to the item rows.
+    """
+    g = df.rollup(item).agg(F.count("*").alias(count_col),
+                            F.count_distinct(F.col(actor)).alias(actors_col),
+                            F.grouping_id().alias("_gid"))
+    per_item = g.where(F.col("_gid") == 0).drop("_gid")
+    totals = g.where(F.col("_gid") == 1).select(F.col(count_col).alias("_all_events"),
+                                                F.col(actors_col).alias("_all_actors"))
     return (per_item.crossJoin(F.broadcast(totals))
             .withColumn(count_col + "_pct", pct(F.col(count_col), F.col("_all_events")))
             .withColumn(actors_col + "_pct", pct(F.col(actors_col), F.col("_all_actors")))
