@@ -234,6 +234,34 @@ def chain_by_category(cleaned: DataFrame) -> DataFrame:
             .orderBy(F.col("pct").desc(), "category"))
 
 
+def chain_rating_gap(cleaned: DataFrame) -> DataFrame:
+    """Chain against independent outlets within each category.
+
+    Per category that has both kinds: outlets of each kind, mean rating and
+    mean average bill of each, and the chain-minus-independent gaps.  Means
+    skip missing values; outlets without a category or chain flag are left
+    out.  Largest rating gap first.  One grouped aggregate with conditional
+    measures, partial before its shuffle.
+    """
+    ch, ind = F.col("chain") == 1, F.col("chain") == 0
+    rating, bill = F.col("rating"), F.col("middle_avg_bill")
+    g = (cleaned.where(F.col("category").isNotNull() & F.col("chain").isNotNull())
+         .groupBy("category").agg(
+             F.count_if(ch).alias("chain_outlets"), F.count_if(ind).alias("independent_outlets"),
+             F.avg(F.when(ch, rating)).alias("chain_rating"),
+             F.avg(F.when(ind, rating)).alias("independent_rating"),
+             F.avg(F.when(ch, bill)).alias("chain_bill"),
+             F.avg(F.when(ind, bill)).alias("independent_bill")))
+    return (g.where((F.col("chain_outlets") > 0) & (F.col("independent_outlets") > 0))
+            .select("category", F.col("chain_outlets").cast("bigint"),
+                    F.col("independent_outlets").cast("bigint"),
+                    "chain_rating", "independent_rating",
+                    (F.col("chain_rating") - F.col("independent_rating")).alias("rating_gap"),
+                    "chain_bill", "independent_bill",
+                    (F.col("chain_bill") - F.col("independent_bill")).alias("bill_gap"))
+            .orderBy(F.col("rating_gap").desc_nulls_last(), "category"))
+
+
 def top_chains(cleaned: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` largest chains by outlets, grouped by normalised name, with the
     first non-NULL category in input order and mean rating and seats."""
@@ -634,6 +662,10 @@ def food_rating_drilldown(spark: SparkSession, root: str) -> DataFrame:
     return rating_drilldown(_clean(spark, root))
 
 
+def food_chain_rating_gap(spark: SparkSession, root: str) -> DataFrame:
+    return chain_rating_gap(_clean(spark, root))
+
+
 def food_top_chains(spark: SparkSession, root: str) -> DataFrame:
     return top_chains(_clean(spark, root))
 

@@ -10,12 +10,12 @@ key lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import round_half_up
+from ledgerlens.functions.columns import pct, round_half_up
 from ledgerlens.operators.quantiles import median
-from ledgerlens.operators.shares import flag_rate, reach
+from ledgerlens.operators.shares import flag_rate, reach, union_all
 from ledgerlens.sources.tables import read_table
 
 PCT = "decimal(10,2)"
@@ -78,6 +78,41 @@ def item_popularity(purchases: DataFrame, actor: str = "seller_id") -> DataFrame
                      "item_code"))
 
 
+def hot_buyers(purchases: DataFrame, k: int = 10) -> DataFrame:
+    """Skew profile of the economy: the ``k`` buyers and the ``k`` items with
+    the most purchases, each with its share of all purchases and of the total
+    amount, and the running purchase share down the ranking.
+
+    Every purchase row counts, repeated deliveries included, as in the rest
+    of the study.  One read feeds all three aggregates: grouping sets over
+    buyer, item and the grand total.  The map-side partial aggregate folds a
+    hot buyer or item into one row per task before the shuffle, the top-k
+    is merged per task, and only the one-row total is broadcast.
+    """
+    g = purchases.groupingSets([["id"], ["item_code"], []], "id", "item_code").agg(
+        F.count("*").alias("purchases"), F.sum("amount").alias("amount"),
+        F.grouping_id().alias("_gid"))
+    totals = g.where(F.col("_gid") == 3).select(F.col("purchases").alias("_all_rows"),
+                                                F.col("amount").alias("_all_amount"))
+    order = [F.col("purchases").desc(), F.col("key").asc()]
+    tops = []
+    for dimension, key, gid in (("buyer", "id", 1), ("item", "item_code", 2)):
+        top = (g.where(F.col("_gid") == gid)
+               .select(F.lit(dimension).alias("dimension"), F.col(key).alias("key"),
+                       "purchases", "amount")
+               .orderBy(*order).limit(k))
+        tops.append(top)
+    w = Window.partitionBy("dimension").orderBy(*order)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = union_all(tops).crossJoin(F.broadcast(totals))
+    return (ranked.select(
+        "dimension", F.row_number().over(w).cast("int").alias("rank"), "key",
+        F.col("purchases").cast("bigint"), pct("purchases", "_all_rows").alias("purchases_pct"),
+        "amount", pct("amount", "_all_amount").alias("amount_pct"),
+        pct(F.sum("purchases").over(running), "_all_rows").alias("cumulative_purchases_pct"))
+        .orderBy("dimension", "rank"))
+
+
 def study(players: DataFrame, purchases: DataFrame) -> DataFrame:
     from ledgerlens.plans.study import as_report_rows
 
@@ -113,5 +148,9 @@ def game_item_popularity(spark: SparkSession, root: str) -> DataFrame:
     return item_popularity(read_table(spark, root, "game_purchases"))
 
 
+def game_hot_buyers(spark: SparkSession, root: str) -> DataFrame:
+    return hot_buyers(read_table(spark, root, "game_purchases"))
+
+
 def game_study(spark: SparkSession, root: str) -> DataFrame:
     return study(read_table(spark, root, "players"), read_table(spark, root, "game_purchases"))

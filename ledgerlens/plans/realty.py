@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import band, band_order, round_half_up
@@ -78,17 +78,23 @@ def outlier_limits(flats: DataFrame, p: float = OUTLIER_P) -> DataFrame:
 
 def population(t: dict[str, DataFrame], core: str = CORE_CITY,
                towns: tuple[str, ...] = SATELLITE_TOWNS, town_type: str = TOWN_TYPE,
-               years: tuple[int, int] = YEARS, p: float = OUTLIER_P) -> DataFrame:
-    """Listings kept by both reports, one row per listing."""
+               years: tuple[int, int] = YEARS, p: float = OUTLIER_P,
+               flat_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Listings kept by both reports, one row per listing.
+
+    ``flat_cols`` names further columns of ``flats`` to carry along (they
+    follow the standard columns), for reports that need more of the flat.
+    """
     flats = t["flats"]
     lim = outlier_limits(flats, p)
     balcony = F.coalesce(F.col("balcony"), F.lit(0))
-    kept = (flats.select("id", "city_id", "total_area", "rooms", "balcony")
+    kept = (flats.select("id", "city_id", "total_area", "rooms", "balcony", *flat_cols)
             .crossJoin(F.broadcast(lim))
             .where((F.col("total_area") > 0) & (F.col("total_area") <= F.col("area_limit"))
                    & (F.col("rooms") <= F.col("rooms_limit"))
                    & (balcony <= F.col("balcony_limit")))
-            .select("id", "city_id", "total_area", "rooms", balcony.alias("balcony")))
+            .select("id", "city_id", "total_area", "rooms", balcony.alias("balcony"),
+                    *flat_cols))
     places = (t["settlements"].where((F.col("settlement_type") == town_type)
                                      & F.col("city").isin(core, *towns))
               .select("city_id", "city"))
@@ -100,7 +106,7 @@ def population(t: dict[str, DataFrame], core: str = CORE_CITY,
     region = F.when(F.col("city") == core, "core").otherwise("towns")
     return joined.select("id", region.alias("region"), "city", "first_day_exposition",
                          "days_exposition", "last_price", "total_area",
-                         F.col("rooms").cast("int"), F.col("balcony").cast("int"))
+                         F.col("rooms").cast("int"), F.col("balcony").cast("int"), *flat_cols)
 
 
 def _r2(c) -> F.Column:
@@ -154,6 +160,44 @@ def seasonality(pop: DataFrame, years: tuple[int, int] = YEARS) -> DataFrame:
             .orderBy("region", "year", "month"))
 
 
+# Floor positions in report order: the ground floor, the top floor of the
+# building, and every other floor (including a floor whose building height
+# is unknown).
+FLOOR_POSITIONS = ["first", "last", "other"]
+
+
+def floor_position() -> F.Column:
+    f, top = F.col("floor"), F.col("floors_total")
+    return (F.when(f == 1, F.lit("first")).when(f == top, F.lit("last"))
+            .otherwise(F.lit("other")))
+
+
+def price_by_floor(pop: DataFrame) -> DataFrame:
+    """Price per square metre by floor position within the trimmed population.
+
+    Per region and position (first floor, top floor, other): listings, their
+    share of the region, and mean and exact median price per square metre, to 2
+    decimals.  ``pop`` must carry ``floor`` and ``floors_total``.  The median
+    is exact and chooses its method behind a size check; the share divides by
+    a window over the six grouped rows.
+    """
+    src = pop.select("region", floor_position().alias("floor_position"),
+                     F.try_divide(F.col("last_price"), F.col("total_area")).alias("ppm"))
+    keys = ["region", "floor_position"]
+    g = src.groupBy(*keys).agg(F.count("*").alias("listings"), F.avg("ppm").alias("_mean"))
+    med = exact_quantiles(src, "ppm", [0.5], by=keys, names=["_median"]).drop("n")
+    out = join_on_keys(g, med, keys, "left")
+    out = out.withColumn("_share", F.lit(100.0) * F.col("listings")
+                         / F.sum("listings").over(Window.partitionBy("region")))
+    pos_order = F.array_position(F.array(*[F.lit(x) for x in FLOOR_POSITIONS]),
+                                 F.col("floor_position"))
+    return (out.select("region", "floor_position", F.col("listings").cast("bigint"),
+                       _r2("_share").alias("share_in_region"),
+                       _r2("_mean").alias("avg_price_per_m2"),
+                       _r2("_median").alias("median_price_per_m2"))
+            .orderBy(F.when(F.col("region") == "core", 0).otherwise(1), pos_order))
+
+
 def study(t: dict[str, DataFrame]) -> DataFrame:
     from ledgerlens.plans.study import as_report_rows
 
@@ -174,5 +218,9 @@ def realty_seasonality(spark: SparkSession, root: str) -> DataFrame:
     return seasonality(population(load(spark, root)))
 
 
+def realty_price_by_floor(spark: SparkSession, root: str) -> DataFrame:
+    return price_by_floor(population(load(spark, root), flat_cols=("floor", "floors_total")))
+
+
 def realty_study(spark: SparkSession, root: str) -> DataFrame:
     return study(load(spark, root))

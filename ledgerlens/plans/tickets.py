@@ -151,6 +151,34 @@ def rule_audit_report(orders: DataFrame) -> DataFrame:
     })
 
 
+def duplicate_deliveries(orders: DataFrame) -> DataFrame:
+    """Whole-row copies of order lines per order date and ticket operator.
+
+    A copy is a row equal to another in every column (NULLs equal), the
+    trace of a line delivered twice by the feed.  Per (date, operator) with
+    at least one copy: rows, distinct rows, surplus copies, their share of
+    the rows and the most copies of one line; most copies first.
+
+    Finding copies groups on every column, so the shuffle hashes whole rows
+    and spreads a hot show or user evenly; the map-side partial aggregate
+    folds copies that meet in one task before the shuffle.  The second
+    aggregate sees one row per distinct line and is partial as well.
+    """
+    lines = orders.groupBy(*orders.columns).agg(F.count("*").alias("_copies"))
+    g = lines.groupBy(F.col("created_dt_msk").alias("order_date"), "service_name").agg(
+        F.sum("_copies").alias("rows"), F.count("*").alias("distinct_rows"),
+        F.max("_copies").alias("max_copies"))
+    surplus = F.col("rows") - F.col("distinct_rows")
+    return (g.select("order_date", "service_name", F.col("rows").cast("bigint"),
+                     F.col("distinct_rows").cast("bigint"),
+                     surplus.cast("bigint").alias("surplus_copies"),
+                     pct(surplus, "rows").alias("surplus_pct"),
+                     F.col("max_copies").cast("bigint"))
+            .where(F.col("surplus_copies") > 0)
+            .orderBy(F.col("surplus_copies").desc(), F.col("order_date").asc_nulls_last(),
+                     F.col("service_name").asc_nulls_last()))
+
+
 def date_coverage_report(orders: DataFrame) -> DataFrame:
     c = date_coverage(orders, "created_dt_msk")
     return c.select(F.col("first_date").alias("first_order_date"),
@@ -520,6 +548,10 @@ def tickets_rule_audit(spark: SparkSession, root: str) -> DataFrame:
     return rule_audit_report(read_table(spark, root, "ticket_orders"))
 
 
+def tickets_duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return duplicate_deliveries(read_table(spark, root, "ticket_orders"))
+
+
 def tickets_date_coverage(spark: SparkSession, root: str) -> DataFrame:
     return date_coverage_report(read_table(spark, root, "ticket_orders"))
 
