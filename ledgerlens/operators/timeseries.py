@@ -102,3 +102,41 @@ def open_close_flow(df: DataFrame, keys: Sequence[str], start: str, days: str,
     flow = opened.join(closed, keys + ["year", "month"], "full")
     return (flow.withColumn("opened", F.coalesce(F.col("opened"), F.lit(0)).cast("bigint"))
             .withColumn("closed", F.coalesce(F.col("closed"), F.lit(0)).cast("bigint")))
+
+
+# Rows per arrival chunk: the largest number of rows one window task holds
+# when the running maximum is taken within a chunk.
+ARRIVAL_CHUNK_ROWS = 1 << 20
+
+
+def arrival_lag(df: DataFrame, time: str, order: Sequence[str] = ("_file", "_row"),
+                chunk_rows: int = ARRIVAL_CHUNK_ROWS, lag_col: str = "lag_seconds") -> DataFrame:
+    """How far each row's ``time`` lies behind the latest earlier arrival.
+
+    Arrival order is ``order``: a file name and a 0-based row index within
+    that file (see ``read_table_in_order``).  For every row with a non-NULL
+    ``time`` the result carries ``time`` and ``lag_col``: the seconds by
+    which ``time`` precedes the greatest ``time`` of all rows that arrived
+    before it, or 0 when the row is in time (and for the first row).
+
+    The running maximum is distributed: rows are cut into chunks of
+    ``chunk_rows`` consecutive arrivals; each chunk's maximum is one row, a
+    prefix maximum over the chunk table (one row per chunk, ordered in one
+    task) gives the maximum before each chunk, and the maximum within a
+    chunk is a window bounded by ``chunk_rows``.  The join back and the
+    window share one shuffle on the chunk key.
+    """
+    file_col, row_col = order
+    t = F.col(time)
+    rows = df.where(t.isNotNull()).select(
+        F.col(file_col).alias("_f"), F.floor(F.col(row_col) / F.lit(chunk_rows)).alias("_c"),
+        F.col(row_col).alias("_r"), t.alias(time))
+    chunks = rows.groupBy("_f", "_c").agg(F.max(time).alias("_cmax"))
+    before = Window.orderBy("_f", "_c").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.select("_f", "_c", F.max("_cmax").over(before).alias("_before_chunk"))
+    within = (Window.partitionBy("_f", "_c").orderBy("_r")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    prior = F.greatest(F.col("_before_chunk"), F.max(time).over(within))
+    lag = F.timestamp_diff("MICROSECOND", t, prior) / F.lit(1_000_000.0)
+    return (rows.join(chunks, ["_f", "_c"])
+            .select(t, F.coalesce(F.greatest(lag, F.lit(0.0)), F.lit(0.0)).alias(lag_col)))

@@ -21,7 +21,7 @@ aggregates, so a hot show or user is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import (
@@ -32,8 +32,10 @@ from ledgerlens.operators.profile import (
 )
 from ledgerlens.operators.quantiles import exact_quantiles
 from ledgerlens.operators.shares import metric_table, share, union_all
-from ledgerlens.operators.timeseries import activity_distribution, by_period, first_seen
-from ledgerlens.sources.tables import read_table
+from ledgerlens.operators.timeseries import (
+    activity_distribution, arrival_lag, by_period, first_seen,
+)
+from ledgerlens.sources.tables import read_table, read_table_in_order
 
 MONEY_SUM = "decimal(38,2)"
 PCT2 = "decimal(38,2)"
@@ -179,6 +181,28 @@ def duplicate_deliveries(orders: DataFrame) -> DataFrame:
                      F.col("service_name").asc_nulls_last()))
 
 
+def late_arrivals(orders: DataFrame, order: tuple[str, str] = ("_file", "_row")) -> DataFrame:
+    """Order rows by how many days they arrive behind the feed.
+
+    ``orders`` carries its arrival order in the ``order`` columns (file and
+    row index).  A row's lag is how far its order timestamp lies behind the
+    latest timestamp of all rows that arrived before it, rounded up to whole
+    days; rows in time have lag 0 and rows without a timestamp are left out.
+    Per lag: rows, their share of timestamped rows, and the cumulative share
+    with at most that lag -- the rows an event-time watermark of that many
+    days would still accept.
+    """
+    lagged = arrival_lag(orders, "created_ts_msk", order)
+    days = F.ceil(F.col("lag_seconds") / F.lit(86400.0)).cast("int")
+    g = lagged.groupBy(days.alias("lag_days")).agg(F.count("*").alias("rows"))
+    total = F.sum("rows").over(Window.partitionBy())
+    running = F.sum("rows").over(Window.orderBy("lag_days")
+                                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (g.select("lag_days", F.col("rows").cast("bigint"), pct("rows", total).alias("pct"),
+                     pct(running, total).alias("cumulative_pct"))
+            .orderBy("lag_days"))
+
+
 def date_coverage_report(orders: DataFrame) -> DataFrame:
     c = date_coverage(orders, "created_dt_msk")
     return c.select(F.col("first_date").alias("first_order_date"),
@@ -552,6 +576,10 @@ def tickets_duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_deliveries(read_table(spark, root, "ticket_orders"))
 
 
+def tickets_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return late_arrivals(read_table_in_order(spark, root, "ticket_orders"))
+
+
 def tickets_date_coverage(spark: SparkSession, root: str) -> DataFrame:
     return date_coverage_report(read_table(spark, root, "ticket_orders"))
 

@@ -1,4 +1,4 @@
-"""Small hand-built inputs for the skew, copy, floor and chain-gap reports,
+"""Small hand-built inputs for the skew, copy, floor, chain-gap and late-arrival reports,
 checked against brute-force Python over the same rows.  All rows are made
 up for the tests; each set includes NULLs, ties and repeated rows."""
 
@@ -9,10 +9,11 @@ import math
 from collections import Counter, defaultdict
 from decimal import Decimal
 
+from ledgerlens.operators.timeseries import arrival_lag
 from ledgerlens.plans.food import chain_rating_gap
 from ledgerlens.plans.game import hot_buyers
 from ledgerlens.plans.realty import price_by_floor
-from ledgerlens.plans.tickets import duplicate_deliveries
+from ledgerlens.plans.tickets import duplicate_deliveries, late_arrivals
 
 
 def _close(a, b):
@@ -137,3 +138,32 @@ def test_chain_rating_gap_needs_both_kinds(spark):
     assert _close(cafe.rating_gap, 4.0 - 4.5) and _close(cafe.bill_gap, 500.0 - 700.0)
     assert _close(bar.rating_gap, 0.0) and bar.chain_bill is None and bar.bill_gap is None
     assert [r.category for r in chain_rating_gap(df).collect()] == ["бар", "кафе"]
+
+
+def test_arrival_lag_matches_a_sequential_scan_across_chunks_and_files(spark):
+    base = dt.datetime(2024, 6, 1)
+    hours = {  # made-up arrivals: file -> order timestamps in row order (None: missing)
+        "part-0": [0, 5, 3, None, 7, 7, 1, 30, 2, 31],
+        "part-1": [29, 40, None, 12, 41, 80, 3],
+        "part-2": [None, 81],
+    }
+    rows = [(f, i, None if h is None else base + dt.timedelta(hours=h))
+            for f, hs in hours.items() for i, h in enumerate(hs)]
+    df = spark.createDataFrame(rows, "_file string, _row bigint, created_ts_msk timestamp_ntz")
+
+    want, latest = [], None
+    for _, _, ts in sorted(rows, key=lambda r: (r[0], r[1])):
+        if ts is None:
+            continue
+        lag = 0.0 if latest is None else max((latest - ts).total_seconds(), 0.0)
+        want.append((ts, lag))
+        latest = ts if latest is None else max(latest, ts)
+    for chunk in (1, 3, 1000):
+        got = sorted((r[0], r[1]) for r in arrival_lag(df, "created_ts_msk",
+                                                       chunk_rows=chunk).collect())
+        assert got == sorted(want)
+
+    days = Counter(math.ceil(lag / 86400) for _, lag in want)
+    report = [tuple(r) for r in late_arrivals(df).collect()]
+    assert [(r[0], r[1]) for r in report] == sorted(days.items())
+    assert _close(report[-1][3], 100.0)
