@@ -680,5 +680,14 @@ def tickets_kpi_summary(spark: SparkSession, root: str) -> DataFrame:
     return kpi_summary(read_table(spark, root, "ticket_orders"))
 
 
+def tickets_daily_region_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """The streaming daily revenue report evaluated once over the closed table."""
+    from ledgerlens.streaming.revenue import daily_region_revenue, region_lookup
+
+    return (daily_region_revenue(read_table(spark, root, "ticket_orders"),
+                                 region_lookup(spark, root))
+            .orderBy("day", "region_name"))
+
+
 def tickets_study(spark: SparkSession, root: str) -> DataFrame:
     return study(load(spark, root))
