@@ -78,6 +78,40 @@ def item_popularity(purchases: DataFrame, actor: str = "seller_id") -> DataFrame
                      "item_code"))
 
 
+def activity_by_race(players: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Purchase activity of each race: how many of its players buy, and how much.
+
+    Per race (a NULL race is its own group): players, buyers (players with
+    at least one purchase), their share of the players, paying buyers,
+    purchases, purchases per buyer and the summed amount.  Purchases whose
+    buyer is not in ``players`` have no race and are left out; every
+    purchase row counts, repeated deliveries included.
+
+    Purchases are first reduced to one row per buyer (a partial aggregate,
+    so the hot buyer is one row per task before the shuffle); that table
+    joins ``players`` one to one on the unique player id, so the join has
+    no hot key.  Most purchases per buyer first.
+    """
+    per_buyer = purchases.groupBy("id").agg(F.count("*").alias("_n"),
+                                            F.sum("amount").alias("_amount"))
+    joined = players.select("id", "race_id", "payer").join(per_buyer, "id", "left")
+    bought = F.col("_n").isNotNull()
+    g = joined.groupBy(F.col("race_id").alias("character_race")).agg(
+        F.count("*").alias("total_players"), F.count_if(bought).alias("buyers"),
+        F.count_if(bought & (F.col("payer") == 1)).alias("paying_buyers"),
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("purchases"),
+        F.sum("_amount").alias("total_amount"))
+    return (g.select("character_race", F.col("total_players").cast("bigint"),
+                     F.col("buyers").cast("bigint"),
+                     pct("buyers", "total_players").alias("buyers_pct"),
+                     F.col("paying_buyers").cast("bigint"), F.col("purchases").cast("bigint"),
+                     F.try_divide(F.col("purchases").cast("double"), F.col("buyers").cast("double"))
+                     .alias("purchases_per_buyer"),
+                     "total_amount")
+            .orderBy(F.col("purchases_per_buyer").desc_nulls_last(),
+                     F.col("character_race").asc_nulls_last()))
+
+
 def hot_buyers(purchases: DataFrame, k: int = 10) -> DataFrame:
     """Skew profile of the economy: the ``k`` buyers and the ``k`` items with
     the most purchases, each with its share of all purchases and of the total
@@ -148,6 +182,11 @@ def game_item_popularity(spark: SparkSession, root: str) -> DataFrame:
     return item_popularity(read_table(spark, root, "game_purchases"))
 
 
+def game_activity_by_race(spark: SparkSession, root: str) -> DataFrame:
+    return activity_by_race(read_table(spark, root, "players"),
+                            read_table(spark, root, "game_purchases"))
+
+
 def game_hot_buyers(spark: SparkSession, root: str) -> DataFrame:
     return hot_buyers(read_table(spark, root, "game_purchases"))
 

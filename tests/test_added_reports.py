@@ -11,7 +11,7 @@ from decimal import Decimal
 
 from ledgerlens.operators.timeseries import arrival_lag
 from ledgerlens.plans.food import chain_rating_gap
-from ledgerlens.plans.game import hot_buyers
+from ledgerlens.plans.game import activity_by_race, hot_buyers
 from ledgerlens.plans.realty import price_by_floor
 from ledgerlens.plans.tickets import duplicate_deliveries, late_arrivals
 
@@ -167,3 +167,22 @@ def test_arrival_lag_matches_a_sequential_scan_across_chunks_and_files(spark):
     report = [tuple(r) for r in late_arrivals(df).collect()]
     assert [(r[0], r[1]) for r in report] == sorted(days.items())
     assert _close(report[-1][3], 100.0)
+
+
+def test_activity_by_race_counts_buyers_once_and_drops_unknown_buyers(spark):
+    players = spark.createDataFrame(
+        [(1, 1, "RC01"), (2, 0, "RC01"), (3, None, "RC02"), (4, 1, None), (5, 0, "RC02")],
+        "id bigint, payer int, race_id string")
+    purchases = spark.createDataFrame(  # (buyer id, amount); buyer 9 is not a player
+        [(1, 5.0), (1, 5.0), (1, None), (3, 2.0), (4, 1.0), (9, 100.0)],
+        "id bigint, amount double")
+    got = {r.character_race: r for r in activity_by_race(players, purchases).collect()}
+    assert set(got) == {"RC01", "RC02", None}
+    rc01, rc02, none = got["RC01"], got["RC02"], got[None]
+    assert (rc01.total_players, rc01.buyers, rc01.paying_buyers, rc01.purchases) == (2, 1, 1, 3)
+    assert _close(rc01.buyers_pct, 50.0) and _close(rc01.purchases_per_buyer, 3.0)
+    assert _close(rc01.total_amount, 10.0)
+    assert (rc02.buyers, rc02.paying_buyers, rc02.purchases) == (1, 0, 1)
+    assert (none.total_players, none.buyers, none.purchases) == (1, 1, 1)
+    order = [r.character_race for r in activity_by_race(players, purchases).collect()]
+    assert order == ["RC01", "RC02", None]
