@@ -23,5 +23,13 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None =
 
 
 def write_csv_table(df: DataFrame, path: str, mode: str = "error") -> None:
-    """Write a DataFrame as headered CSV part files under ``path``."""
-    df.write.mode(mode).option("header", True).option("escape", '"').csv(path)
+    """Write a DataFrame as headered CSV part files under ``path``.
+
+    Text is written whole: Spark's CSV writer trims leading and trailing
+    blanks unless told otherwise, which would change padded values.  A
+    missing value is written as an empty field and an empty text as ``""``,
+    so ``read_csv_table`` tells them apart again.
+    """
+    (df.write.mode(mode).option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
