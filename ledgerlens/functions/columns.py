@@ -128,3 +128,10 @@ def band_order(bands: Sequence[tuple[str, Column]], label: ColumnOrName) -> Colu
     for i, (name, _) in enumerate(bands):
         expr = F.when(lab == name, F.lit(i)) if expr is None else expr.when(lab == name, F.lit(i))
     return expr
+
+
+def first_non_null(c: ColumnOrName, order: Sequence[ColumnOrName]) -> Column:
+    """Aggregate: the first non-NULL value of ``c`` by ``order`` (NULL when
+    the group has none), like pandas ``first`` in a grouped ``agg``."""
+    pos = F.struct(*[_col(o) for o in order])
+    return F.min_by(_col(c), F.when(_col(c).isNotNull(), pos))

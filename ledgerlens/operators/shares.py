@@ -84,6 +84,17 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
+def top_groups(df: DataFrame, by: Sequence[str | Column], measures: Sequence[Column],
+               order: Sequence[Column], k: int) -> DataFrame:
+    """The ``k`` first groups by ``order`` with their ``measures``.
+
+    The aggregate is partial before its shuffle and the top-k is merged per
+    task, so neither a hot group nor the number of groups gathers in one
+    place.  ``order`` should end with the group key so ties are stable.
+    """
+    return top_k(df.groupBy(*by).agg(*measures), order, k)
+
+
 def metric_table(row: DataFrame, metrics: Sequence[str], metric_col: str = "metric",
                  value_col: str = "value", value_type: str = "double") -> DataFrame:
     """Reshape a one-row frame of figures into ``(metric, value)`` rows."""

@@ -28,15 +28,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import (
-    contains_ci, normalize_text, parse_flag, parse_number, pct, round_half_even, text_number,
+    contains_ci, first_non_null, normalize_text, parse_flag, parse_number, pct, round_half_even,
+    text_number,
 )
 from ledgerlens.operators.association import phik_matrix, rank_associations
+from ledgerlens.operators.dedupe import duplicate_members, first_per_key, surplus_copies
 from ledgerlens.operators.keys import join_on_keys
 from ledgerlens.operators.profile import describe, null_profile, schema_table
 from ledgerlens.operators.quantiles import (
-    box_stats, exact_quantiles, histogram, iqr_fences, median, value_profile,
+    box_stats, histogram, iqr_fences, median, value_profile,
 )
-from ledgerlens.operators.shares import share
+from ledgerlens.operators.segments import compare_segments
+from ledgerlens.operators.shares import share, top_groups
 from ledgerlens.session import materialize
 from ledgerlens.sources.tables import read_table, read_table_in_order
 
@@ -58,12 +61,6 @@ ASSOCIATION_COLUMNS = ["rating", "category", "district", "chain", "seats", "pric
 INTERVAL_COLUMNS = ["rating", "seats"]
 
 
-def _local_quantiles(df: DataFrame, value: str, probs, names, by=()) -> DataFrame:
-    # ratings, seats and bills have few distinct values, so one aggregate
-    # buffer per group stays small at any row count
-    return exact_quantiles(df, value, probs, by=by, names=names, method="local")
-
-
 # ---------------------------------------------------------------- load / clean
 
 def coerce(outlets: DataFrame, prices: DataFrame) -> DataFrame:
@@ -94,8 +91,7 @@ def clean(raw: DataFrame) -> DataFrame:
     norm = raw.select(*[normalize_text(c).alias(c) if c in ("name", "address", "category",
                                                               "district") else F.col(c)
                         for c in raw.columns])
-    w = Window.partitionBy("name", "address").orderBy(*ORDER)
-    kept = norm.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    kept = first_per_key(norm, ["name", "address"], ORDER)
     return kept.withColumn("is_24_7", contains_ci("hours", ROUND_THE_CLOCK))
 
 
@@ -139,23 +135,15 @@ def missing_samples(raw: DataFrame, k: int = 5) -> DataFrame:
     return out.orderBy("missing_column", *ORDER).drop(*ORDER)
 
 
-def _surplus(df: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Rows minus distinct ``keys`` combinations (NULLs equal), as one row."""
-    return (df.groupBy(*keys).agg(F.count("*").alias("_c"))
-            .agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).cast("bigint").alias(name)))
-
-
 def duplicate_counts(raw: DataFrame) -> DataFrame:
     """Surplus whole-row copies and surplus copies by raw name and address."""
-    return (_surplus(raw, LOAD_COLUMNS, "full_row_duplicates")
-            .crossJoin(_surplus(raw, ["name", "address"], "name_address_duplicates")))
+    return (surplus_copies(raw, LOAD_COLUMNS, "full_row_duplicates")
+            .crossJoin(surplus_copies(raw, ["name", "address"], "name_address_duplicates")))
 
 
 def duplicate_samples(raw: DataFrame, k: int = 5) -> DataFrame:
     """First ``k`` members of raw (name, address) groups that occur more than once."""
-    groups = (raw.groupBy("name", "address").agg(F.count("*").alias("_c"))
-              .where(F.col("_c") > 1).drop("_c"))
-    members = join_on_keys(raw, groups, ["name", "address"], "left_semi")
+    members = duplicate_members(raw, ["name", "address"])
     return (members.select("id", "name", "address", "category", *ORDER)
             .orderBy(F.col("name").asc_nulls_last(), F.col("address").asc_nulls_last(), *ORDER)
             .limit(k).drop(*ORDER))
@@ -265,14 +253,13 @@ def chain_rating_gap(cleaned: DataFrame) -> DataFrame:
 def top_chains(cleaned: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` largest chains by outlets, grouped by normalised name, with the
     first non-NULL category in input order and mean rating and seats."""
-    pos = F.struct(*ORDER)
-    g = (cleaned.where((F.col("chain") == 1) & F.col("name").isNotNull()).groupBy("name")
-         .agg(F.min_by("category", F.when(F.col("category").isNotNull(), pos))
-              .alias("first_category"),
-              F.count("*").alias("outlets"), F.avg("rating").alias("mean_rating"),
-              F.avg(F.col("seats").cast("double")).alias("mean_seats")))
-    return (g.select("name", "first_category", "outlets", "mean_rating", "mean_seats")
-            .orderBy(F.col("outlets").desc(), "name").limit(k))
+    chains = cleaned.where((F.col("chain") == 1) & F.col("name").isNotNull())
+    return top_groups(
+        chains, ["name"],
+        [first_non_null("category", ORDER).alias("first_category"),
+         F.count("*").alias("outlets"), F.avg("rating").alias("mean_rating"),
+         F.avg(F.col("seats").cast("double")).alias("mean_seats")],
+        [F.col("outlets").desc(), F.col("name")], k)
 
 
 def top_chain_categories(cleaned: DataFrame, k: int = 15) -> DataFrame:
@@ -463,34 +450,20 @@ def bill_box(cleaned: DataFrame) -> DataFrame:
 
 def central_premium(cleaned: DataFrame) -> DataFrame:
     """Means and medians of the average bill on both sides, gap and uplift."""
-    b = billed(cleaned)
-    v = F.col("middle_avg_bill")
-    c, o = F.col("location") == "central", F.col("location") == "other"
-    r = b.agg(F.avg(F.when(c, v)).alias("central_mean"), F.avg(F.when(o, v)).alias("other_mean"),
-              F.percentile(F.when(c, v), 0.5).alias("central_median"),
-              F.percentile(F.when(o, v), 0.5).alias("other_median"))
-    gap = F.col("central_mean") - F.col("other_mean")
-    return r.select("central_mean", "other_mean", F.col("central_median").cast("double"),
-                    F.col("other_median").cast("double"), gap.alias("gap"),
-                    F.try_divide(F.lit(100.0) * gap, F.nullif(F.col("other_mean"), F.lit(0.0)))
-                    .alias("uplift_pct"))
+    r = compare_segments(billed(cleaned), "location", "middle_avg_bill",
+                         ["central", "other"], method="local")
+    return r.select("central_mean", "other_mean", "central_median", "other_median", "gap",
+                    "uplift_pct")
 
 
 def bill_cells(cleaned: DataFrame, min_rows: int = 10) -> DataFrame:
     """Per category: mean and median bill in the centre and elsewhere, a side
     left NULL when it has fewer than ``min_rows`` outlets."""
     b = billed(cleaned).where(F.col("category").isNotNull())
-    keys = ["category", "location"]
-    stats = b.groupBy(*keys).agg(F.avg("middle_avg_bill").alias("mean"),
-                                 F.count("*").alias("_n"))
-    med = _local_quantiles(b, "middle_avg_bill", [0.5], ["median"], by=keys).drop("n")
-    cells = join_on_keys(stats.where(F.col("_n") >= min_rows), med, keys, "left")
-    c, o = F.col("location") == "central", F.col("location") == "other"
-    return cells.groupBy("category").agg(
-        F.max(F.when(c, F.col("mean"))).alias("central_mean"),
-        F.max(F.when(c, F.col("median"))).alias("central_median"),
-        F.max(F.when(o, F.col("mean"))).alias("other_mean"),
-        F.max(F.when(o, F.col("median"))).alias("other_median"))
+    cells = compare_segments(b, "location", "middle_avg_bill", ["central", "other"],
+                             by=["category"], min_count=min_rows, method="local")
+    return cells.select("category", "central_mean", "central_median", "other_mean",
+                        "other_median")
 
 
 def _bill_rank_order() -> list[Column]:
