@@ -355,16 +355,17 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), k: float = 1.5,
     return res.select(*by, "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 
 
-def impute(df: DataFrame, fills: dict[str, object]) -> DataFrame:
+def impute(df: DataFrame, fills: dict[str, object], method: str = "auto") -> DataFrame:
     """Fill NULLs column by column with a constant or ``"median"``.
 
-    The median is exact and computed once per column over the non-NULL
-    values, then broadcast as a one-row table.
+    The median is exact (``method`` as in ``exact_quantiles``) and computed
+    once per column over the non-NULL values, then broadcast as a one-row
+    table; a median-filled column becomes a double.
     """
     out = df
     for c, how in fills.items():
         if how == "median":
-            m = median(df, c, name=f"_m_{c}").drop("n")
+            m = median(df, c, name=f"_m_{c}", method=method).drop("n")
             out = out.crossJoin(F.broadcast(m)).withColumn(
                 c, F.coalesce(F.col(c).cast("double"), F.col(f"_m_{c}"))).drop(f"_m_{c}")
         else:

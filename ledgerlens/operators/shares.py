@@ -74,9 +74,11 @@ def reach(df: DataFrame, item: str, actor: str, count_col: str = "events",
             .drop("_all_events", "_all_actors"))
 
 
-def rare_groups(grouped: DataFrame, measure: str, below: float) -> DataFrame:
-    """Groups whose measure is under a threshold, smallest first."""
-    return grouped.where(F.col(measure) < below).orderBy(F.col(measure).asc())
+def rare_groups(grouped: DataFrame, measure: str, below: float,
+                tie_break: Sequence[str | Column] = ()) -> DataFrame:
+    """Groups whose measure is under a threshold, smallest first, ties in
+    ``tie_break`` order."""
+    return grouped.where(F.col(measure) < below).orderBy(F.col(measure).asc(), *tie_break)
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:

@@ -36,7 +36,7 @@ from ledgerlens.operators.dedupe import duplicate_members, first_per_key, surplu
 from ledgerlens.operators.keys import join_on_keys
 from ledgerlens.operators.profile import describe, null_profile, schema_table
 from ledgerlens.operators.quantiles import (
-    box_stats, histogram, iqr_fences, median, value_profile,
+    box_stats, histogram, impute, iqr_fences, value_profile,
 )
 from ledgerlens.operators.segments import compare_segments
 from ledgerlens.operators.shares import share, top_groups
@@ -296,9 +296,7 @@ def seat_outliers(cleaned: DataFrame, k: float = 1.5) -> DataFrame:
 
 def seat_histogram(cleaned: DataFrame, bins: int = 50) -> DataFrame:
     """Equal-width histogram of seats with NULL seats set to the median."""
-    m = median(cleaned, "seats", name="_m", method="local").drop("n")
-    filled = cleaned.crossJoin(F.broadcast(m)).select(
-        F.coalesce(F.col("seats").cast("double"), F.col("_m")).alias("seats"))
+    filled = impute(cleaned.select("seats"), {"seats": "median"}, method="local")
     return histogram(filled, "seats", bins)
 
 
@@ -365,13 +363,10 @@ def rating_tiers(cleaned: DataFrame, high: float = 4.5, low: float = 4.0) -> Dat
 def association_frame(cleaned: DataFrame) -> DataFrame:
     """The attributes compared with rating: missing price labelled, missing
     seats set to the median, flags as text."""
-    m = median(cleaned, "seats", name="_m", method="local").drop("n")
-    return cleaned.crossJoin(F.broadcast(m)).select(
-        F.col("rating"), F.col("category"), F.col("district"),
-        F.col("chain").cast("string").alias("chain"),
-        F.coalesce(F.col("seats").cast("double"), F.col("_m")).alias("seats"),
-        F.coalesce(F.col("price"), F.lit(MISSING_PRICE)).alias("price"),
-        F.col("is_24_7").cast("string").alias("is_24_7"))
+    filled = impute(cleaned, {"seats": "median", "price": MISSING_PRICE}, method="local")
+    return filled.select(
+        "rating", "category", "district", F.col("chain").cast("string").alias("chain"),
+        "seats", "price", F.col("is_24_7").cast("string").alias("is_24_7"))
 
 
 def association_matrix(cleaned: DataFrame, bins: int = 10) -> DataFrame:

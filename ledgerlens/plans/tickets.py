@@ -31,7 +31,7 @@ from ledgerlens.operators.profile import (
     cardinality, date_coverage, frequencies, key_audit, null_counts, row_counts, rule_audit,
 )
 from ledgerlens.operators.quantiles import exact_quantiles
-from ledgerlens.operators.shares import metric_table, share, union_all
+from ledgerlens.operators.shares import metric_table, rare_groups, share, union_all
 from ledgerlens.operators.timeseries import (
     activity_distribution, arrival_lag, by_period, first_seen,
 )
@@ -316,12 +316,12 @@ def top_cities(t: dict[str, DataFrame], k: int = 10) -> DataFrame:
 def rare_event_types(orders: DataFrame, shows: DataFrame, below: int = 50) -> DataFrame:
     g = (with_show(orders, shows, "event_type_main").groupBy("event_type_main")
          .agg(_orders()))
-    return g.where(F.col("orders_count") < below).orderBy("orders_count", "event_type_main")
+    return rare_groups(g, "orders_count", below, ["event_type_main"])
 
 
 def rare_operators(orders: DataFrame, below: int = 10) -> DataFrame:
     g = orders.groupBy("service_name").agg(F.count("*").alias("orders_count"))
-    return g.where(F.col("orders_count") < below).orderBy("orders_count", "service_name")
+    return rare_groups(g, "orders_count", below, ["service_name"])
 
 
 def audit_summary(t: dict[str, DataFrame], outlier_k: float = 3.0, rare_rows: int = 10,
