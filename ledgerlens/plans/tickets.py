@@ -30,7 +30,7 @@ from ledgerlens.functions.columns import (
 from ledgerlens.operators.profile import (
     cardinality, date_coverage, frequencies, key_audit, null_counts, row_counts, rule_audit,
 )
-from ledgerlens.operators.quantiles import exact_quantiles
+from ledgerlens.operators.quantiles import exact_quantiles, iqr_fences
 from ledgerlens.operators.shares import metric_table, rare_groups, share, union_all
 from ledgerlens.operators.timeseries import (
     activity_distribution, arrival_lag, by_period, first_seen,
@@ -259,9 +259,7 @@ def mix_region(t: dict[str, DataFrame]) -> DataFrame:
 def revenue_outliers(orders: DataFrame, k: float = 3.0) -> DataFrame:
     """Paid rows above ``q3 + k * IQR`` of paid revenue."""
     p = paid(orders)
-    q = exact_quantiles(p, "revenue", [0.25, 0.5, 0.75], names=["q1", "median", "q3"])
-    fence = q.select("median", (F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1")))
-                     .alias("_fence"))
+    fence = iqr_fences(p, "revenue", k=k).select("median", F.col("upper").alias("_fence"))
     res = p.crossJoin(F.broadcast(fence)).agg(
         F.count("*").alias("total_orders"), exact_mean("revenue").alias("avg_revenue"),
         F.min("revenue").alias("min_revenue"), F.max("revenue").alias("max_revenue"),
