@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import round_half_up
+from ledgerlens.operators.keys import join_on_keys
 from ledgerlens.operators.profile import frequencies
+from ledgerlens.operators.quantiles import exact_quantiles
 from ledgerlens.operators.shares import share
 from ledgerlens.sources.tables import read_table
 
@@ -49,6 +51,37 @@ def salary_stats(vacancies: DataFrame) -> DataFrame:
     return vacancies.agg(*cols)
 
 
+def salary_by_experience(vacancies: DataFrame) -> DataFrame:
+    """Salary bounds per experience grade: postings, postings stating each
+    bound, and its mean and exact median to 2 decimals; most postings first.
+
+    Both bounds are stacked as (grade, bound, value) rows, so one read and
+    one exact-median computation (size-checked, see ``exact_quantiles``)
+    serve both; grades are few, and a dominant grade is spread by the
+    per-value partial aggregate.
+    """
+    g = vacancies.groupBy("experience").agg(F.count("*").alias("vacancies"))
+    stacked = vacancies.select("experience", F.explode(F.array(
+        *[F.struct(F.lit(c).alias("bound"), F.col(c).cast("double").alias("v"))
+          for c in ("salary_from", "salary_to")])).alias("_s")).select("experience", "_s.*")
+    keys = ["experience", "bound"]
+    stats = stacked.groupBy(*keys).agg(F.count("v").alias("n"), F.avg("v").alias("mean"))
+    med = exact_quantiles(stacked, "v", [0.5], by=keys, names=["median"]).drop("n")
+    cells = join_on_keys(stats, med, keys, "left")
+    cols = []
+    for c in ("salary_from", "salary_to"):
+        hit = F.col("bound") == c
+        cols += [F.max(F.when(hit, F.col("n"))).cast("bigint").alias(f"with_{c}"),
+                 round_half_up(F.max(F.when(hit, F.col("mean"))), 2).alias(f"avg_{c}"),
+                 round_half_up(F.max(F.when(hit, F.col("median"))), 2).alias(f"median_{c}")]
+    wide = cells.groupBy("experience").agg(*cols)
+    return (join_on_keys(g, wide, ["experience"], "left")
+            .select("experience", F.col("vacancies").cast("bigint"),
+                    *[f"{k}_{c}" for c in ("salary_from", "salary_to")
+                      for k in ("with", "avg", "median")])
+            .orderBy(F.col("vacancies").desc(), F.col("experience").asc_nulls_last()))
+
+
 def count_by(vacancies: DataFrame, col: str, name: str | None = None,
              count_col: str = "vacancies") -> DataFrame:
     """Postings per exact value of ``col`` (NULL its own group), most first."""
@@ -146,5 +179,9 @@ def jobs_skill_frequency(spark: SparkSession, root: str, col: str = "key_skills_
     return skill_frequency(_vac(spark, root), col)
 
 
+def jobs_salary_by_experience(spark: SparkSession, root: str) -> DataFrame:
+    return salary_by_experience(_vac(spark, root))
+
+
 def jobs_study(spark: SparkSession, root: str) -> DataFrame:
     return study(_vac(spark, root))
