@@ -140,3 +140,34 @@ def arrival_lag(df: DataFrame, time: str, order: Sequence[str] = ("_file", "_row
     lag = F.timestamp_diff("MICROSECOND", t, prior) / F.lit(1_000_000.0)
     return (rows.join(chunks, ["_f", "_c"])
             .select(t, F.coalesce(F.greatest(lag, F.lit(0.0)), F.lit(0.0)).alias(lag_col)))
+
+
+def cohort_activity(df: DataFrame, entity: str, time: str, count_col: str = "entities",
+                    cohort_col: str = "cohort_month", offset_col: str = "month_offset") -> DataFrame:
+    """Monthly cohorts: entities active in each month after their first month.
+
+    An entity belongs to the cohort of the calendar month of its first
+    non-NULL ``time``; it is active in a month when it has a row in it.  Per
+    cohort and month offset (0 is the first month): active entities, the
+    cohort's size and the share of the cohort still active.  Rows with a
+    NULL entity or time are left out.
+
+    Activity is first reduced to distinct (entity, month) pairs, a partial
+    aggregate; the first month per entity joins back on the entity, where
+    each side has at most one row per entity and month, so a very active
+    entity is no hot key.  Cohort sizes are a window over the grouped
+    (cohort, offset) rows, whose number is bounded by the months squared.
+    """
+    active = (df.where(F.col(entity).isNotNull() & F.col(time).isNotNull())
+              .select(entity, month_start(time).alias("_m")).distinct())
+    firsts = active.groupBy(entity).agg(F.min("_m").alias(cohort_col))
+    offset = F.months_between(F.col("_m"), F.col(cohort_col)).cast("int")
+    g = (active.join(firsts, entity)
+         .groupBy(cohort_col, offset.alias(offset_col)).agg(F.count("*").alias(count_col)))
+    size = F.max(F.when(F.col(offset_col) == 0, F.col(count_col))).over(
+        Window.partitionBy(cohort_col))
+    return (g.withColumn("cohort_size", size)
+            .withColumn("retention_pct", F.lit(100.0) * F.col(count_col) / F.col("cohort_size"))
+            .select(cohort_col, offset_col, F.col(count_col).cast("bigint"),
+                    F.col("cohort_size").cast("bigint"), "retention_pct")
+            .orderBy(cohort_col, offset_col))

@@ -33,7 +33,7 @@ from ledgerlens.operators.profile import (
 from ledgerlens.operators.quantiles import exact_quantiles, iqr_fences
 from ledgerlens.operators.shares import metric_table, rare_groups, share, union_all
 from ledgerlens.operators.timeseries import (
-    activity_distribution, arrival_lag, by_period, first_seen,
+    activity_distribution, arrival_lag, by_period, cohort_activity, first_seen,
 )
 from ledgerlens.sources.tables import read_table, read_table_in_order
 
@@ -456,6 +456,12 @@ def new_users(orders: DataFrame) -> DataFrame:
                       count_col="new_users")
 
 
+def retention(orders: DataFrame) -> DataFrame:
+    """Paying users by month of first paid order, and how many of each such
+    cohort pay again in each later month (month offset 0 is the first)."""
+    return cohort_activity(paid(orders), "user_id", "created_dt_msk", count_col="users")
+
+
 def hourly(orders: DataFrame) -> DataFrame:
     return by_period(paid(orders), "created_ts_msk", "hour", [
         _orders(), _revenue(), exact_mean("revenue").alias("avg_revenue"),
@@ -670,6 +676,10 @@ def tickets_new_users(spark: SparkSession, root: str) -> DataFrame:
     return new_users(read_table(spark, root, "ticket_orders"))
 
 
+def tickets_retention(spark: SparkSession, root: str) -> DataFrame:
+    return retention(read_table(spark, root, "ticket_orders"))
+
+
 def tickets_hourly(spark: SparkSession, root: str) -> DataFrame:
     return hourly(read_table(spark, root, "ticket_orders"))
 

@@ -9,7 +9,7 @@ import math
 from collections import Counter, defaultdict
 from decimal import Decimal
 
-from ledgerlens.operators.timeseries import arrival_lag
+from ledgerlens.operators.timeseries import arrival_lag, cohort_activity
 from ledgerlens.plans.food import chain_rating_gap
 from ledgerlens.plans.game import activity_by_race, hot_buyers
 from ledgerlens.plans.realty import price_by_floor
@@ -186,3 +186,31 @@ def test_activity_by_race_counts_buyers_once_and_drops_unknown_buyers(spark):
     assert (none.total_players, none.buyers, none.purchases) == (1, 1, 1)
     order = [r.character_race for r in activity_by_race(players, purchases).collect()]
     assert order == ["RC01", "RC02", None]
+
+
+def test_cohort_activity_matches_brute_force(spark):
+    d = dt.date
+    rows = [  # (user, date): made-up activity with repeats, gaps and NULLs
+        ("u1", d(2024, 6, 3)), ("u1", d(2024, 6, 20)), ("u1", d(2024, 8, 1)),
+        ("u2", d(2024, 7, 9)), ("u2", d(2024, 7, 9)), ("u2", d(2024, 8, 31)),
+        ("u3", d(2024, 6, 30)), ("u3", None), (None, d(2024, 6, 1)),
+        ("u4", None),
+    ]
+    df = spark.createDataFrame(rows, "user string, day date")
+    got = [tuple(r) for r in cohort_activity(df, "user", "day", count_col="users").collect()]
+
+    months = defaultdict(set)
+    for u, day in rows:
+        if u is not None and day is not None:
+            months[u].add((day.year, day.month))
+    cells = Counter()
+    for ms in months.values():
+        first = min(ms)
+        for y, m in ms:
+            cells[(d(*first, 1), (y - first[0]) * 12 + m - first[1])] += 1
+    want = []
+    for (cohort, off), n in sorted(cells.items()):
+        size = cells[(cohort, 0)]
+        want.append((cohort, off, n, size, 100.0 * n / size))
+    assert [g[:4] for g in got] == [w[:4] for w in want]
+    assert all(_close(g[4], w[4]) for g, w in zip(got, want))
