@@ -1,7 +1,9 @@
 """Incremental reports over order files that keep arriving."""
 
 from ledgerlens.streaming.revenue import (
-    daily_region_revenue, order_stream, region_lookup, start_daily_region_revenue,
+    daily_region_revenue, lateness_for, order_stream, region_lookup,
+    start_daily_region_revenue,
 )
 
-__all__ = ["daily_region_revenue", "order_stream", "region_lookup", "start_daily_region_revenue"]
+__all__ = ["daily_region_revenue", "lateness_for", "order_stream", "region_lookup",
+           "start_daily_region_revenue"]

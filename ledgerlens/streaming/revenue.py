@@ -47,6 +47,24 @@ def region_lookup(spark: SparkSession, root: str) -> DataFrame:
             .join(F.broadcast(regions), "region_id").select("event_id", "region_name"))
 
 
+def lateness_for(lag_profile: DataFrame, keep_pct: float = 99.9,
+                 margin_days: int = 1) -> str:
+    """Watermark delay that would have accepted ``keep_pct`` percent of past rows.
+
+    ``lag_profile`` is the late-arrival report over the order history (one
+    row per whole day of lag with its cumulative share, see
+    ``plans.tickets.late_arrivals``); it has one row per distinct lag, so
+    reading its answer on the driver moves one number.  The delay is the
+    smallest lag whose cumulative share reaches ``keep_pct``, plus
+    ``margin_days``.  Raises when the history has no timestamped rows.
+    """
+    row = (lag_profile.where(F.col("cumulative_pct") >= F.lit(keep_pct))
+           .agg(F.min("lag_days").alias("d")).first())
+    if row is None or row["d"] is None:
+        raise ValueError("no timestamped rows to measure lateness from")
+    return f"{int(row['d']) + margin_days} days"
+
+
 def daily_region_revenue(orders: DataFrame, lookup: DataFrame,
                          lateness: str = LATENESS) -> DataFrame:
     """Paid rows, tickets and revenue per region and day of the order timestamp.

@@ -1,14 +1,17 @@
-"""The streaming region report equals its batch form over the same rows."""
+"""The streaming region report equals its batch form over the same rows, and
+its watermark delay can be read from the late-arrival profile."""
 
 from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, rows_of
-from ledgerlens.sources.tables import read_table
-from ledgerlens.streaming import daily_region_revenue, order_stream, region_lookup
+from ledgerlens.plans.tickets import late_arrivals
+from ledgerlens.sources.tables import read_table, read_table_in_order
+from ledgerlens.streaming import daily_region_revenue, lateness_for, order_stream, region_lookup
 
 
 def test_stream_matches_batch(spark, sf0001, tmp_path):
@@ -54,3 +57,13 @@ def test_append_sink_writes_each_closed_day_once(spark, sf0001, tmp_path):
     out = spark.read.parquet(str(tmp_path / "out"))
     keys = out.groupBy("region_name", "day").count()
     assert keys.where("count > 1").count() == 0
+
+
+def test_lateness_is_read_from_the_late_arrival_profile(spark, sf0001):
+    profile = late_arrivals(read_table_in_order(spark, sf0001, "ticket_orders"))
+    rows = profile.collect()
+    days = int(lateness_for(profile, keep_pct=100.0, margin_days=0).split()[0])
+    assert days == max(r.lag_days for r in rows)
+    assert lateness_for(profile, keep_pct=0.0, margin_days=2) == f"{rows[0].lag_days + 2} days"
+    with pytest.raises(ValueError):
+        lateness_for(profile.limit(0))
