@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import pct, round_half_up
-from ledgerlens.operators.quantiles import median
-from ledgerlens.operators.shares import flag_rate, reach, union_all
+from ledgerlens.operators.quantiles import median, quartiles
+from ledgerlens.operators.shares import flag_rate, reach, top_groups, union_all
 from ledgerlens.sources.tables import read_table
 
 PCT = "decimal(10,2)"
@@ -112,6 +112,30 @@ def activity_by_race(players: DataFrame, purchases: DataFrame) -> DataFrame:
                      F.col("character_race").asc_nulls_last()))
 
 
+def item_price_spread(purchases: DataFrame, k: int = 5) -> DataFrame:
+    """Amount distribution of the ``k`` most-sold items (by purchase rows,
+    ties by item code): purchases, purchases with an amount, extremes,
+    exact quartiles and interquartile range; most sold first.
+
+    The top items are a k-row table, broadcast to pick their purchases; the
+    quartiles are exact and size-checked, and values are counted per
+    distinct amount first, so an item holding half of all purchases at
+    almost one price is a handful of rows by the time it is ranked.
+    """
+    top = top_groups(purchases, ["item_code"], [F.count("*").alias("purchases")],
+                     [F.col("purchases").desc(), F.col("item_code")], k)
+    rows = purchases.join(F.broadcast(top.select("item_code")), "item_code", "left_semi")
+    extremes = rows.groupBy("item_code").agg(
+        F.count("amount").alias("with_amount"), F.min("amount").alias("min_amount"),
+        F.max("amount").alias("max_amount"))
+    q = quartiles(rows, "amount", by=["item_code"]).drop("n")
+    return (top.join(extremes, "item_code").join(q, "item_code", "left")
+            .select("item_code", F.col("purchases").cast("bigint"),
+                    F.col("with_amount").cast("bigint"), "min_amount", "q1", "median", "q3",
+                    "max_amount", (F.col("q3") - F.col("q1")).alias("iqr"))
+            .orderBy(F.col("purchases").desc(), "item_code"))
+
+
 def hot_buyers(purchases: DataFrame, k: int = 10) -> DataFrame:
     """Skew profile of the economy: the ``k`` buyers and the ``k`` items with
     the most purchases, each with its share of all purchases and of the total
@@ -187,6 +211,10 @@ def game_activity_by_race(spark: SparkSession, root: str) -> DataFrame:
                             read_table(spark, root, "game_purchases"))
 
 
+def game_item_price_spread(spark: SparkSession, root: str) -> DataFrame:
+    return item_price_spread(read_table(spark, root, "game_purchases"))
+
+
 def game_hot_buyers(spark: SparkSession, root: str) -> DataFrame:
     return hot_buyers(read_table(spark, root, "game_purchases"))
 

@@ -198,6 +198,28 @@ def price_by_floor(pop: DataFrame) -> DataFrame:
             .orderBy(F.when(F.col("region") == "core", 0).otherwise(1), pos_order))
 
 
+def price_trend(pop: DataFrame) -> DataFrame:
+    """Price per square metre by region and month of publication.
+
+    Per region, year and month: listings published, and the mean and exact
+    median price per square metre of those listings, to 2 decimals; core
+    region first, then calendar order.  One grouped aggregate and one exact
+    median (size-checked, see ``exact_quantiles``) over the population.
+    """
+    d = F.col("first_day_exposition")
+    src = pop.select("region", F.year(d).cast("int").alias("year"),
+                     F.month(d).cast("int").alias("month"),
+                     F.try_divide(F.col("last_price"), F.col("total_area")).alias("ppm"))
+    keys = ["region", "year", "month"]
+    g = src.groupBy(*keys).agg(F.count("*").alias("listings"), F.avg("ppm").alias("_mean"))
+    med = exact_quantiles(src, "ppm", [0.5], by=keys, names=["_median"]).drop("n")
+    return (join_on_keys(g, med, keys, "left")
+            .select(*keys, F.col("listings").cast("bigint"),
+                    _r2("_mean").alias("avg_price_per_m2"),
+                    _r2("_median").alias("median_price_per_m2"))
+            .orderBy(F.when(F.col("region") == "core", 0).otherwise(1), "year", "month"))
+
+
 def study(t: dict[str, DataFrame]) -> DataFrame:
     from ledgerlens.plans.study import as_report_rows
 
@@ -222,5 +244,9 @@ def realty_price_by_floor(spark: SparkSession, root: str) -> DataFrame:
     return price_by_floor(population(load(spark, root), flat_cols=("floor", "floors_total")))
 
 
+def realty_price_trend(spark: SparkSession, root: str) -> DataFrame:
+    return price_trend(population(load(spark, root)))
+
+
 def realty_study(spark: SparkSession, root: str) -> DataFrame:
     return study(load(spark, root))
