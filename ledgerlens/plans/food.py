@@ -222,6 +222,18 @@ def chain_by_category(cleaned: DataFrame) -> DataFrame:
             .orderBy(F.col("pct").desc(), "category"))
 
 
+def district_chain_share(cleaned: DataFrame) -> DataFrame:
+    """Chains per district: outlets, chain outlets, their share and the
+    district's mean rating; most outlets first.  Outlets without a district
+    are left out; a missing chain flag counts as not a chain."""
+    g = (cleaned.where(F.col("district").isNotNull()).groupBy("district")
+         .agg(F.count("*").alias("outlets"), F.count_if(F.col("chain") == 1).alias("chains"),
+              F.avg("rating").alias("mean_rating")))
+    return (g.select("district", F.col("outlets").cast("bigint"), F.col("chains").cast("bigint"),
+                     pct("chains", "outlets").alias("chain_pct"), "mean_rating")
+            .orderBy(F.col("outlets").desc(), "district"))
+
+
 def chain_rating_gap(cleaned: DataFrame) -> DataFrame:
     """Chain against independent outlets within each category.
 
@@ -630,6 +642,10 @@ def food_rating_drilldown(spark: SparkSession, root: str) -> DataFrame:
     return rating_drilldown(_clean(spark, root))
 
 
+def food_district_chain_share(spark: SparkSession, root: str) -> DataFrame:
+    return district_chain_share(_clean(spark, root))
+
+
 def food_chain_rating_gap(spark: SparkSession, root: str) -> DataFrame:
     return chain_rating_gap(_clean(spark, root))
 
