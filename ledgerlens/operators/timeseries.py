@@ -113,7 +113,7 @@ def arrival_lag(df: DataFrame, time: str, order: Sequence[str] = ("_file", "_row
                 chunk_rows: int = ARRIVAL_CHUNK_ROWS, lag_col: str = "lag_seconds") -> DataFrame:
     """How far each row's ``time`` lies behind the latest earlier arrival.
 
-    Arrival order is ``order``: a file name and a 0-based row index within
+    Arrival order is ``order``: a file path and a 0-based row index within
     that file (see ``read_table_in_order``).  For every row with a non-NULL
     ``time`` the result carries ``time`` and ``lag_col``: the seconds by
     which ``time`` precedes the greatest ``time`` of all rows that arrived

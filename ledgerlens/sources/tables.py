@@ -84,9 +84,9 @@ def read_table_in_order(spark: SparkSession, root: str, name: str,
                         order: tuple[str, str] | list[str] = ("_file", "_row")) -> DataFrame:
     """Read a table with two extra columns that give each row's input position.
 
-    ``order[0]`` is the name of the file the row came from and ``order[1]``
-    its 0-based row index inside that file, both read from Spark's file
-    metadata.  Sorting on them reproduces file order exactly on any number of
+    ``order[0]`` is the full path of the file the row came from (a name
+    alone can repeat across partition folders) and ``order[1]`` its 0-based
+    row index inside that file, both read from Spark's file metadata.  Sorting on them reproduces file order exactly on any number of
     partitions, so "the first row" needs no driver-side numbering and no
     single-partition pass.
     """
@@ -94,5 +94,5 @@ def read_table_in_order(spark: SparkSession, root: str, name: str,
 
     file_col, row_col = order
     df = read_table(spark, root, name)
-    return df.select("*", F.col("_metadata.file_name").alias(file_col),
+    return df.select("*", F.col("_metadata.file_path").alias(file_col),
                      F.col("_metadata.row_index").alias(row_col))
