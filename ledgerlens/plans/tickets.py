@@ -323,13 +323,20 @@ def rare_operators(orders: DataFrame, below: int = 10) -> DataFrame:
 
 
 def audit_summary(t: dict[str, DataFrame], outlier_k: float = 3.0, rare_rows: int = 10,
-                  rare_orders: int = 50) -> DataFrame:
-    """Nine audit figures as metric/value rows."""
+                  rare_orders: int = 50, outliers: DataFrame | None = None) -> DataFrame:
+    """Nine audit figures as metric/value rows.
+
+    ``outliers`` is the ``revenue_outliers`` report for the same orders and
+    ``outlier_k`` when the caller has built it already; passing it lets a
+    whole-study job share one plan (and one size check) for it.
+    """
     orders, shows = t["ticket_orders"], t["shows"]
     base = orders.agg(F.count("*").alias("all_rows"),
                       F.count_distinct("currency_code").alias("currencies"),
                       F.count_distinct("device_type_canonical").alias("devices"))
-    out = revenue_outliers(orders, outlier_k).select(
+    if outliers is None:
+        outliers = revenue_outliers(orders, outlier_k)
+    out = outliers.select(
         F.col("outliers_count").alias("revenue_outliers"),
         F.col("outliers_pct").alias("outlier_pct"))
     types = shows.agg(F.count_distinct("event_type_main").alias("event_types"))
@@ -488,15 +495,16 @@ def study(t: dict[str, DataFrame]) -> DataFrame:
     from ledgerlens.plans.study import as_report_rows
 
     o, s = t["ticket_orders"], t["shows"]
+    outliers = revenue_outliers(o)
     return as_report_rows({
         "row_counts": row_count_report(t), "key_audit": key_audit_report(t),
         "null_audit": null_audit_report(o), "rule_audit": rule_audit_report(o),
         "revenue_stats": revenue_stats(o), "date_coverage": date_coverage_report(o),
         "monthly_trend": monthly_trend(o), "weekday_mix": weekday_mix(o),
         "mix_event_type": mix_event_type(o, s), "mix_region": mix_region(t),
-        "revenue_outliers": revenue_outliers(o), "currency_shares": currency_shares(o),
+        "revenue_outliers": outliers, "currency_shares": currency_shares(o),
         "cardinality": cardinality_report(t), "top_cities": top_cities(t),
-        "audit_summary": audit_summary(t), "kpis": kpis(o), "monthly_kpis": monthly_kpis(o),
+        "audit_summary": audit_summary(t, outliers=outliers), "kpis": kpis(o), "monthly_kpis": monthly_kpis(o),
         "revenue_region": revenue_region(t), "top_events": top_events(o, s),
         "weekday_kpis": weekday_kpis(o), "revenue_bands": revenue_bands(o),
         "engagement": engagement(o), "new_users": new_users(o), "hourly": hourly(o),
