@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.quantiles import box_stats, exact_quantiles, histogram, impute, trim_quantile
@@ -118,3 +120,30 @@ def test_value_profile_matches_numpy_and_keeps_all_null_groups(spark, frame):
     assert got["nulls"]["count"] == 0 and got["nulls"]["mean"] is None
     whole = value_profile(frame.where("v > 1000"), "v").collect()
     assert len(whole) == 1 and whole[0]["count"] == 0
+
+
+def test_both_methods_match_numpy_on_random_groups(spark):
+    value = st.one_of(st.none(), st.integers(-5, 5).map(float),
+                      st.floats(-1e6, 1e6, allow_nan=False, allow_infinity=False))
+    rows_st = st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]), value),
+                       min_size=1, max_size=60)
+
+    @settings(max_examples=12, deadline=None,
+              suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(rows=rows_st, p=st.sampled_from([0.0, 0.1, 0.5, 0.9, 1.0]))
+    def check(rows, p):
+        df = spark.createDataFrame(rows, "g string, v double")
+        want = {}
+        for g in {r[0] for r in rows}:
+            vals = [r[1] for r in rows if r[0] == g and r[1] is not None]
+            if vals:
+                want[g] = (len(vals), float(np.quantile(np.array(vals), p)))
+        for method in ("local", "distributed"):
+            got = {r["g"]: (r["n"], r["q0"]) for r in
+                   exact_quantiles(df, "v", [p], by=["g"], method=method, buckets=3).collect()}
+            assert set(got) == set(want)
+            for g, (n, q) in want.items():
+                assert got[g][0] == n
+                assert got[g][1] == pytest.approx(q, rel=1e-9, abs=1e-6)
+
+    check()
