@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import math
+from itertools import combinations
+
 import numpy as np
+import pandas as pd
 import pytest
 
-from ledgerlens.operators.association import phik_from_chi2, phik_matrix, rank_associations
+from ledgerlens.operators.association import (
+    binned, contingency_cells, pair_chi2, phik_from_chi2, phik_matrix, rank_associations,
+)
 
 
 @pytest.fixture(scope="module")
@@ -57,3 +63,34 @@ def test_rank_associations_orders_and_labels(spark, matrix):
         [r["phik"] for r in ranked if r["phik"] is not None], reverse=True)
     assert {r["strength"] for r in ranked} <= {"very weak", "weak", "moderate", "strong",
                                                "very strong", None}
+
+
+def test_cells_and_chi2_match_a_pandas_crosstab(spark):
+    rng = np.random.default_rng(3)
+    n = 400
+    a = rng.choice(["x", "y", "z", None], n, p=[0.4, 0.3, 0.2, 0.1])
+    b = np.where(rng.random(n) < 0.7, np.where(a == "x", "p", "q"), rng.choice(["p", "q"], n))
+    b = np.where(rng.random(n) < 0.05, None, b)
+    c = np.where(rng.random(n) < 0.1, None, rng.uniform(0, 10, n).round(3))
+    rows = [(x, y, None if z is None else float(z)) for x, y, z in zip(a, b, c)]
+    df = spark.createDataFrame(rows, "a string, b string, c double")
+    bins = 4
+
+    # reference binning: equal width between the extremes, maximum in the last bin
+    pdf = pd.DataFrame(rows, columns=["a", "b", "c"])
+    lo, hi = pdf["c"].min(), pdf["c"].max()
+    width = (hi - lo) / bins
+    pdf["c"] = pdf["c"].map(lambda v: None if pd.isna(v)
+                            else str(min(max(math.floor((v - lo) / width), 0), bins - 1)))
+
+    codes = binned(df, ["a", "b", "c"], ["c"], bins)
+    got = {(r.col_a, r.col_b): r for r in pair_chi2(
+        contingency_cells(codes, ["a", "b", "c"])).collect()}
+    for x, y in combinations(["a", "b", "c"], 2):
+        both = pdf[[x, y]].dropna()
+        table = pd.crosstab(both[x], both[y]).to_numpy().astype(float)
+        expected = table.sum(1, keepdims=True) * table.sum(0, keepdims=True) / table.sum()
+        chi2 = float(((table - expected) ** 2 / expected).sum())
+        r = got[(x, y)]
+        assert (r.n, r.r, r.k) == (len(both), table.shape[0], table.shape[1])
+        assert r.chi2 == pytest.approx(chi2, rel=1e-9)
