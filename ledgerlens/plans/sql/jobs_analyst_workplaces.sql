@@ -4,4 +4,4 @@ SELECT employer, employment, schedule, count(*) AS vacancies,
 FROM vacancies
 WHERE name LIKE '%Аналитик данных%' OR name LIKE '%аналитик данных%'
    OR name LIKE '%Системный аналитик%' OR name LIKE '%системный аналитик%'
-GROUP BY employer, employment, schedule ORDER BY vacancies DESC
+GROUP BY employer, employment, schedule ORDER BY vacancies DESC, employer ASC NULLS LAST, employment ASC NULLS LAST, schedule ASC NULLS LAST

@@ -1,4 +1,5 @@
-"""Each report that SQL can state exactly is checked against its SQL twin.
+"""Each report that SQL can state exactly is checked against its SQL twin,
+row order included where the twin orders its result.
 
 The twins live beside the studies as ``ledgerlens/plans/sql/<report>.sql``
 and run in DuckDB over the same Parquet tables, each registered as a view
@@ -31,6 +32,20 @@ def run_sql(folder: str, name: str):
     return con.execute((SQL_DIR / f"{name}.sql").read_text()).fetchdf()
 
 
+def sorts_result(sql: str) -> bool:
+    """True when the statement's outermost query has an ORDER BY (one
+    inside a window or a subquery does not order the result)."""
+    depth, upper = 0, sql.upper()
+    for i, ch in enumerate(upper):
+        if ch == "(":
+            depth += 1
+        elif ch == ")":
+            depth -= 1
+        elif depth == 0 and upper.startswith("ORDER BY", i):
+            return True
+    return False
+
+
 def report(name: str):
     module = importlib.import_module(f"ledgerlens.plans.{name.split('_')[0]}")
     return getattr(module, name)
@@ -43,4 +58,5 @@ def test_matches_sql_twin(spark, name, scale, sf001, odd):
     got = report(name)(spark, folder)
     want = run_sql(folder, name)
     assert list(got.columns) == list(want.columns)
-    assert_same_rows(rows_of(got.toPandas()), rows_of(want))
+    ordered = sorts_result((SQL_DIR / f"{name}.sql").read_text())
+    assert_same_rows(rows_of(got.toPandas()), rows_of(want), ordered=ordered)
