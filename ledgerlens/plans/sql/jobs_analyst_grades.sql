@@ -5,4 +5,4 @@ WITH a AS (
 )
 SELECT experience, count(*) AS vacancies,
        round(CAST(100 * count(*) AS DECIMAL(38, 10)) / (SELECT count(*) FROM a), 2) AS pct
-FROM a GROUP BY experience ORDER BY pct DESC
+FROM a GROUP BY experience ORDER BY pct DESC, experience ASC NULLS LAST

@@ -1 +1 @@
-SELECT schedule, count(*) AS vacancies FROM vacancies GROUP BY schedule ORDER BY vacancies DESC
+SELECT schedule, count(*) AS vacancies FROM vacancies GROUP BY schedule ORDER BY vacancies DESC, schedule ASC NULLS LAST

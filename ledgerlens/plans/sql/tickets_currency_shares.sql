@@ -6,4 +6,4 @@ SELECT currency_code, orders_count,
        100.0 * orders_count / sum(orders_count) OVER () AS orders_percent,
        total_revenue,
        100.0 * CAST(total_revenue AS DOUBLE) / CAST(sum(total_revenue) OVER () AS DOUBLE) AS revenue_percent
-FROM g ORDER BY orders_count DESC
+FROM g ORDER BY orders_count DESC, currency_code ASC NULLS FIRST

@@ -8,4 +8,4 @@ WITH g AS (
 SELECT event_type_main, orders_count, tickets_sold, total_revenue, avg_revenue_per_order,
        100.0 * CAST(total_revenue AS DOUBLE) / CAST(sum(total_revenue) OVER () AS DOUBLE) AS revenue_share_percent,
        100.0 * tickets_sold / nullif(sum(tickets_sold) OVER (), 0) AS tickets_share_percent
-FROM g ORDER BY total_revenue DESC
+FROM g ORDER BY total_revenue DESC, event_type_main ASC NULLS FIRST

@@ -9,4 +9,4 @@ WITH g AS (
 )
 SELECT region_name, orders_count, tickets_sold, total_revenue,
        100.0 * CAST(total_revenue AS DOUBLE) / CAST(sum(total_revenue) OVER () AS DOUBLE) AS revenue_share_percent
-FROM g ORDER BY total_revenue DESC
+FROM g ORDER BY total_revenue DESC, region_name ASC NULLS FIRST
