@@ -104,7 +104,8 @@ def describe(df: DataFrame, col: str, by: Sequence[str] = (), quantiles: bool =
     from ledgerlens.operators.quantiles import quartiles, value_profile
 
     if quantiles and method == "local":
-        prof = value_profile(df, col, [0.25, 0.5, 0.75], by=by, names=["q1", "median", "q3"])
+        prof = value_profile(df, col, [0.25, 0.5, 0.75], by=by, names=["q1", "median", "q3"],
+                             method="local")
         return prof.select(*by, "count", "mean", "stddev", "min", "q1", "median", "q3", "max")
     x = F.col(col)
     base = df.groupBy(*by).agg(

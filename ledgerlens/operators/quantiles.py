@@ -173,7 +173,7 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
 
 def value_profile(df: DataFrame, value: str | Column, probs: Sequence[float] = (0.25, 0.5, 0.75),
                   by: Sequence[str] = (), names: Sequence[str] | None = None,
-                  stddev: bool = True) -> DataFrame:
+                  stddev: bool = True, method: str = "auto") -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quantiles in one read.
 
     The input is reduced once to the table of distinct values per group with
@@ -183,20 +183,37 @@ def value_profile(df: DataFrame, value: str | Column, probs: Sequence[float] = (
     0 and NULL figures; without ``by`` there is always exactly one row.  The
     deviation is centred on the group mean, taken in a second pass over the
     value table, whose shuffle Spark reuses.
+
+    ``method`` is ``local`` (the percentile aggregate over the value table,
+    one task per group), ``distributed`` (quartiles from the distributed
+    method of ``exact_quantiles``, joined on the group keys) or ``auto``,
+    which picks by the largest group's distinct-value count.
     """
     by = list(by)
     out = _names(probs, names)
     v = F.col(value) if isinstance(value, str) else value
     vc = df.groupBy(*by, v.cast("double").alias("_v")).agg(F.count("*").alias("_c"))
     has = F.col("_v").isNotNull()
+    if method == "auto":
+        method = choose_method(vc.where(has), "_v", by)
+    if method not in ("local", "distributed"):
+        raise ValueError(f"unknown method {method!r}")
     w = F.when(has, F.col("_c"))
-    stats = vc.groupBy(*by).agg(
-        F.coalesce(F.sum(w), F.lit(0)).cast("bigint").alias("count"),
-        F.try_divide(F.sum(F.col("_v") * F.col("_c")), F.sum(w).cast("double")).alias("mean"),
-        F.min("_v").alias("min"), F.max("_v").alias("max"),
-        F.percentile("_v", F.array(*[F.lit(float(p)) for p in probs]), F.col("_c")).alias("_qs"))
-    stats = stats.select(*by, "count", "mean", "min", "max",
-                         *[F.col("_qs")[i].alias(nm) for i, nm in enumerate(out)])
+    aggs = [F.coalesce(F.sum(w), F.lit(0)).cast("bigint").alias("count"),
+            F.try_divide(F.sum(F.col("_v") * F.col("_c")), F.sum(w).cast("double")).alias("mean"),
+            F.min("_v").alias("min"), F.max("_v").alias("max")]
+    if method == "local":
+        aggs.append(F.percentile("_v", F.array(*[F.lit(float(p)) for p in probs]), F.col("_c"))
+                    .alias("_qs"))
+        stats = vc.groupBy(*by).agg(*aggs).select(
+            *by, "count", "mean", "min", "max",
+            *[F.col("_qs")[i].alias(nm) for i, nm in enumerate(out)])
+    else:
+        q = exact_quantiles(df.select(*by, v.alias("_x")), "_x", probs, by=by, names=out,
+                            method="distributed").drop("n")
+        base = vc.groupBy(*by).agg(*aggs)
+        stats = (join_on_keys(base, q, by, "left") if by else base.crossJoin(q)).select(
+            *by, "count", "mean", "min", "max", *out)
     if stddev:
         dev = (join_on_keys(vc.where(has), stats.select(*by, "mean"), by) if by
                else vc.where(has).crossJoin(F.broadcast(stats.select("mean"))))

@@ -320,7 +320,9 @@ def seat_box(cleaned: DataFrame) -> DataFrame:
 def _group_stats(df: DataFrame, by: str, value: str) -> DataFrame:
     """Per group: mean, continuous median and count of non-NULL ``value``,
     all from one read of ``df``."""
-    return value_profile(df, value, [0.5], by=[by], names=["median"], stddev=False).select(
+    # ratings and seat counts have few distinct values: one task per group suffices
+    return value_profile(df, value, [0.5], by=[by], names=["median"], stddev=False,
+                         method="local").select(
         by, "mean", "median", "count")
 
 

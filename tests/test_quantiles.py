@@ -103,10 +103,12 @@ def test_impute_median_and_trim(spark):
     assert sorted((r["v"] is None, r["v"]) for r in with_zero) == [(False, 1.0), (True, None)]
 
 
-def test_value_profile_matches_numpy_and_keeps_all_null_groups(spark, frame):
+@pytest.mark.parametrize("method", ["local", "distributed", "auto"])
+def test_value_profile_matches_numpy_and_keeps_all_null_groups(spark, frame, method):
     from ledgerlens.operators.quantiles import value_profile
 
-    got = {r["g"]: r for r in value_profile(frame, "v", [0.1, 0.5], by=["g"]).collect()}
+    got = {r["g"]: r for r in value_profile(frame, "v", [0.1, 0.5], by=["g"],
+                                            method=method).collect()}
     for g, (n, _) in _expected(_rows()).items():
         vals = np.array([r[1] for r in _rows() if r[0] == g and r[1] is not None])
         r = got[g]
@@ -118,7 +120,7 @@ def test_value_profile_matches_numpy_and_keeps_all_null_groups(spark, frame):
         else:
             assert r["stddev"] is None
     assert got["nulls"]["count"] == 0 and got["nulls"]["mean"] is None
-    whole = value_profile(frame.where("v > 1000"), "v").collect()
+    whole = value_profile(frame.where("v > 1000"), "v", method=method).collect()
     assert len(whole) == 1 and whole[0]["count"] == 0
 
 
