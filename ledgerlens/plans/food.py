@@ -41,7 +41,8 @@ from ledgerlens.operators.quantiles import (
 from ledgerlens.operators.segments import compare_segments
 from ledgerlens.operators.shares import share, top_groups
 from ledgerlens.session import materialize
-from ledgerlens.sources.tables import read_table, read_table_in_order
+from ledgerlens.sources.tables import SCHEMAS, read_table, read_table_in_order
+from ledgerlens.sources.text import read_csv_in_order, read_csv_table
 
 # Word that marks the central administrative district in district names.
 CENTRAL_MARKER = "центральный"
@@ -84,6 +85,12 @@ def load(spark: SparkSession, root: str) -> DataFrame:
     return coerce(outlets, read_table(spark, root, "outlet_prices"))
 
 
+def load_csv(spark: SparkSession, outlets_path: str, prices_path: str) -> DataFrame:
+    """The joined, typed frame from the two CSV exports, with input order kept."""
+    outlets = read_csv_in_order(spark, outlets_path, SCHEMAS["outlets"], ORDER)
+    return coerce(outlets, read_csv_table(spark, prices_path, schema=SCHEMAS["outlet_prices"]))
+
+
 def clean(raw: DataFrame) -> DataFrame:
     """Normalise name, address, category and district; keep the first row of
     each normalised (name, address) pair (NULLs equal); flag outlets open

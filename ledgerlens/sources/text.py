@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -33,3 +34,21 @@ def write_csv_table(df: DataFrame, path: str, mode: str = "error") -> None:
     (df.write.mode(mode).option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
+
+
+def read_csv_in_order(spark: SparkSession, path: str, schema: T.StructType,
+                      order: tuple[str, str] | list[str] = ("_file", "_row")) -> DataFrame:
+    """Read a CSV export with two extra columns that give each row's input position.
+
+    ``order[0]`` is the file path and ``order[1]`` a position within the
+    file: the start offset of the split the row was read from, then an id
+    that grows along the rows of that split.  A split is a contiguous byte
+    range and its rows are read in order, so sorting on both columns
+    reproduces file order exactly on any number of partitions; the
+    positions are ordered, not consecutive.
+    """
+    file_col, row_col = order
+    df = read_csv_table(spark, path, schema=schema)
+    return df.select("*", F.col("_metadata.file_path").alias(file_col),
+                     F.struct(F.col("_metadata.file_block_start").alias("split"),
+                              F.monotonically_increasing_id().alias("id")).alias(row_col))

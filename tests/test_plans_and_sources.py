@@ -21,7 +21,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.plans import food, game, jobs, realty, tickets
-from ledgerlens.sources import SCHEMAS, read_csv_table, read_table, write_csv_table
+from ledgerlens.sources import (
+    SCHEMAS, read_csv_in_order, read_csv_table, read_table, write_csv_table,
+)
 
 MODULES = {"food": food, "game": game, "jobs": jobs, "realty": realty, "tickets": tickets}
 REPORTS = sorted(
@@ -105,3 +107,31 @@ def test_csv_round_trip_keeps_every_row(spark, odd, tmp_path):
     write_csv_table(outlets, path)
     back = read_csv_table(spark, path, schema=SCHEMAS["outlets"])
     assert Counter(back.collect()) == Counter(outlets.collect())
+
+
+def test_csv_rows_come_back_in_file_order(spark, odd, tmp_path):
+    import csv
+    import glob
+
+    outlets = read_table(spark, odd, "outlets")
+    path = os.path.join(str(tmp_path), "outlets_parts")
+    write_csv_table(outlets.repartition(3), path)
+    want = []
+    for part in sorted(glob.glob(os.path.join(path, "part-*.csv"))):
+        with open(part, newline="", encoding="utf-8") as f:
+            want += [row["id"] for row in csv.DictReader(f)]
+    back = read_csv_in_order(spark, path, SCHEMAS["outlets"])
+    got = [r.id for r in back.orderBy("_file", "_row").select("id").collect()]
+    assert got == want
+
+
+def test_food_cleaning_from_csv_equals_cleaning_from_parquet(spark, odd, tmp_path):
+    folder = str(tmp_path)
+    write_csv_table(read_table(spark, odd, "outlets"), os.path.join(folder, "outlets"))
+    write_csv_table(read_table(spark, odd, "outlet_prices"), os.path.join(folder, "prices"))
+    from_csv = food.clean(food.load_csv(spark, os.path.join(folder, "outlets"),
+                                        os.path.join(folder, "prices")))
+    from_parquet = food.clean(food.load(spark, odd))
+    cols = food.CLEAN_COLUMNS
+    assert (Counter(from_csv.select(*cols).collect())
+            == Counter(from_parquet.select(*cols).collect()))
