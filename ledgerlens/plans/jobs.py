@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import round_half_up
+from ledgerlens.functions.columns import normalize_text, round_half_up
 from ledgerlens.operators.keys import join_on_keys
 from ledgerlens.operators.profile import frequencies
 from ledgerlens.operators.quantiles import exact_quantiles
@@ -117,6 +117,23 @@ def skill_frequency(vacancies: DataFrame, col: str = "key_skills_1") -> DataFram
     return frequencies(vacancies, col, name="skill", count_col="mentions")
 
 
+def skill_mentions(vacancies: DataFrame, cols: Sequence[str] = SKILL_COLUMNS) -> DataFrame:
+    """Mentions of each skill across all skill columns, spellings folded.
+
+    Every non-blank value of every listed column is one mention; values are
+    lower-cased with blanks collapsed and trimmed, so ``SQL``, `` sql`` and
+    ``Sql`` count together.  Per skill: mentions and postings mentioning it;
+    most mentions first.  The columns are stacked into one (posting, skill)
+    column, so one partial aggregate counts every column at once.
+    """
+    stacked = vacancies.select("id", F.explode(F.array(
+        *[normalize_text(F.col(c)) for c in cols])).alias("skill"))
+    named = stacked.where(F.col("skill").isNotNull() & (F.col("skill") != ""))
+    return (named.groupBy("skill")
+            .agg(F.count("*").alias("mentions"), F.count_distinct("id").alias("vacancies"))
+            .orderBy(F.col("mentions").desc(), "skill"))
+
+
 def study(vacancies: DataFrame) -> DataFrame:
     from ledgerlens.plans.study import as_report_rows
 
@@ -183,5 +200,9 @@ def jobs_salary_by_experience(spark: SparkSession, root: str) -> DataFrame:
     return salary_by_experience(_vac(spark, root))
 
 
+def jobs_skill_mentions(spark: SparkSession, root: str) -> DataFrame:
+    return skill_mentions(_vac(spark, root))
+
+
 def jobs_study(spark: SparkSession, root: str) -> DataFrame:
     return study(_vac(spark, root))
