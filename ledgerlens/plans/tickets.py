@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import (
-    band, band_order, exact_mean, int_quotient, pct, ratio, round_half_up,
+    band, band_order, exact_mean, int_quotient, month_start, pct, ratio, round_half_up,
 )
 from ledgerlens.operators.profile import (
     cardinality, date_coverage, frequencies, key_audit, null_counts, row_counts, rule_audit,
@@ -463,6 +463,24 @@ def new_users(orders: DataFrame) -> DataFrame:
                       count_col="new_users")
 
 
+def operator_trend(orders: DataFrame) -> DataFrame:
+    """Paid orders and revenue per ticket operator and calendar month, with
+    each operator's share of that month's paid revenue; rows without an
+    order date are left out.  Calendar order, largest revenue first.
+
+    One partial aggregate on (month, operator); the share divides by a
+    window total over the grouped rows of one month, so the window holds
+    one row per operator, never the order rows.
+    """
+    g = (paid(orders).where(F.col("created_dt_msk").isNotNull())
+         .groupBy(month_start("created_dt_msk").alias("month"), "service_name")
+         .agg(_orders(), _revenue()))
+    s = share(g, {"total_revenue": "revenue_share_percent"}, within=["month"])
+    return (s.select("month", "service_name", "orders_count", "total_revenue",
+                     "revenue_share_percent")
+            .orderBy("month", F.col("total_revenue").desc(), F.col("service_name").asc_nulls_last()))
+
+
 def retention(orders: DataFrame) -> DataFrame:
     """Paying users by month of first paid order, and how many of each such
     cohort pay again in each later month (month offset 0 is the first)."""
@@ -684,6 +702,10 @@ def tickets_new_users(spark: SparkSession, root: str) -> DataFrame:
     return new_users(read_table(spark, root, "ticket_orders"))
 
 
+def tickets_operator_trend(spark: SparkSession, root: str) -> DataFrame:
+    return operator_trend(read_table(spark, root, "ticket_orders"))
+
+
 def tickets_retention(spark: SparkSession, root: str) -> DataFrame:
     return retention(read_table(spark, root, "ticket_orders"))
 
