@@ -220,6 +220,32 @@ def price_trend(pop: DataFrame) -> DataFrame:
             .orderBy(F.when(F.col("region") == "core", 0).otherwise(1), "year", "month"))
 
 
+# Day limits of the cumulative removal curve (removed within this many days).
+REMOVAL_LIMITS = (30, 90, 180)
+
+
+def removal_speed(pop: DataFrame, limits: tuple[int, ...] = REMOVAL_LIMITS) -> DataFrame:
+    """How fast listings sell, per region and publication year.
+
+    Per region and year: listings, listings with a positive days on market
+    (the sold ones), and for each limit the percentage of sold listings
+    removed within that many days (fractional days count as part of a day),
+    to 2 decimals; core region first.  One grouped aggregate of conditional
+    counts, partial before its shuffle.
+    """
+    d = F.col("days_exposition")
+    sold = d > 0
+    aggs = [F.count("*").alias("listings"), F.count_if(sold).alias("sold")]
+    aggs += [F.count_if(sold & (d <= limit)).alias(f"_w{limit}") for limit in limits]
+    g = pop.groupBy("region", F.year("first_day_exposition").cast("int").alias("year")).agg(*aggs)
+    return (g.select("region", "year", F.col("listings").cast("bigint"),
+                     F.col("sold").cast("bigint"),
+                     *[_r2(F.try_divide(F.lit(100.0) * F.col(f"_w{limit}"),
+                                        F.col("sold").cast("double")))
+                       .alias(f"within_{limit}_days_pct") for limit in limits])
+            .orderBy(F.when(F.col("region") == "core", 0).otherwise(1), "year"))
+
+
 def study(t: dict[str, DataFrame]) -> DataFrame:
     from ledgerlens.plans.study import as_report_rows
 
@@ -248,5 +274,9 @@ def realty_price_trend(spark: SparkSession, root: str) -> DataFrame:
     return price_trend(population(load(spark, root)))
 
 
+def realty_removal_speed(spark: SparkSession, root: str) -> DataFrame:
+    return removal_speed(population(load(spark, root)))
+
+
 def realty_study(spark: SparkSession, root: str) -> DataFrame:
     return study(load(spark, root))
