@@ -3,7 +3,8 @@
 * Every report stays on the JVM: the only Python evaluation in any plan is
   the phi_K solve, which sees one row per column pair.
 * Filters and column pruning reach the Parquet scan of the order table.
-* De-duplication is idempotent, running totals end at the total, and a
+* De-duplication is idempotent, running totals end at the total, results
+  do not depend on how the input is partitioned, and a
   CSV export reads back to the same rows.
 """
 
@@ -135,3 +136,13 @@ def test_food_cleaning_from_csv_equals_cleaning_from_parquet(spark, odd, tmp_pat
     cols = food.CLEAN_COLUMNS
     assert (Counter(from_csv.select(*cols).collect())
             == Counter(from_parquet.select(*cols).collect()))
+
+
+def test_repartitioning_the_input_changes_nothing(spark, odd):
+    raw = food.load(spark, odd)
+    cols = food.CLEAN_COLUMNS
+    assert (Counter(food.clean(raw.repartition(7)).select(*cols).collect())
+            == Counter(food.clean(raw).select(*cols).collect()))
+    orders = read_table(spark, odd, "ticket_orders")
+    for report in (tickets.engagement, tickets.monthly_kpis, tickets.duplicate_deliveries):
+        assert report(orders.repartition(5)).collect() == report(orders).collect()
