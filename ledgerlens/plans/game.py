@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import pct, round_half_up
+from ledgerlens.functions.columns import month_start, pct, round_half_up
 from ledgerlens.operators.quantiles import median, quartiles
 from ledgerlens.operators.shares import flag_rate, reach, top_groups, union_all
 from ledgerlens.sources.tables import read_table
@@ -78,6 +78,31 @@ def item_popularity(purchases: DataFrame, actor: str = "seller_id") -> DataFrame
                      "item_code"))
 
 
+def new_players(players: DataFrame, purchases: DataFrame, days: int = 30) -> DataFrame:
+    """Players by month of registration, and how many buy early.
+
+    Per registration month: players, early buyers (players with a purchase
+    on their registration day or within the ``days`` - 1 days after it) and
+    their share; calendar order.  Purchases are first reduced to distinct
+    (buyer, purchase day) pairs, so the hot buyer brings at most one row
+    per day to the join with ``players`` on the unique player id.
+    """
+    buy_days = (purchases.where(F.col("purchased_at").isNotNull())
+                .select("id", F.to_date("purchased_at").alias("_day")).distinct())
+    reg = players.select("id", F.col("registered_dt").alias("_reg"))
+    early = (reg.join(buy_days, "id")
+             .where((F.col("_day") >= F.col("_reg"))
+                    & (F.col("_day") < F.date_add(F.col("_reg"), days)))
+             .select("id").distinct())
+    flagged = reg.join(early.withColumn("_early", F.lit(True)), "id", "left")
+    g = flagged.groupBy(month_start("_reg").alias("registration_month")).agg(
+        F.count("*").alias("players"), F.count("_early").alias("early_buyers"))
+    return (g.select("registration_month", F.col("players").cast("bigint"),
+                     F.col("early_buyers").cast("bigint"),
+                     pct("early_buyers", "players").alias("early_buyer_pct"))
+            .orderBy("registration_month"))
+
+
 def activity_by_race(players: DataFrame, purchases: DataFrame) -> DataFrame:
     """Purchase activity of each race: how many of its players buy, and how much.
 
@@ -206,6 +231,11 @@ def game_item_popularity(spark: SparkSession, root: str) -> DataFrame:
     return item_popularity(read_table(spark, root, "game_purchases"))
 
 
+def game_new_players(spark: SparkSession, root: str) -> DataFrame:
+    return new_players(read_table(spark, root, "players"),
+                       read_table(spark, root, "game_purchases"))
+
+
 def game_activity_by_race(spark: SparkSession, root: str) -> DataFrame:
     return activity_by_race(read_table(spark, root, "players"),
                             read_table(spark, root, "game_purchases"))
