@@ -11,7 +11,7 @@ from decimal import Decimal
 
 from ledgerlens.operators.timeseries import arrival_lag, cohort_activity
 from ledgerlens.plans.food import chain_rating_gap
-from ledgerlens.plans.game import activity_by_race, hot_buyers
+from ledgerlens.plans.game import activity_by_race, hot_buyers, new_players
 from ledgerlens.plans.realty import price_by_floor
 from ledgerlens.plans.tickets import duplicate_deliveries, late_arrivals
 
@@ -214,3 +214,20 @@ def test_cohort_activity_matches_brute_force(spark):
         want.append((cohort, off, n, size, 100.0 * n / size))
     assert [g[:4] for g in got] == [w[:4] for w in want]
     assert all(_close(g[4], w[4]) for g, w in zip(got, want))
+
+
+def test_new_players_counts_purchases_inside_the_first_days_only(spark):
+    d, t = dt.date, dt.datetime
+    players = spark.createDataFrame(  # (id, registered_dt): made-up players
+        [(1, d(2024, 1, 10)), (2, d(2024, 1, 20)), (3, d(2024, 1, 31)), (4, d(2024, 2, 1)),
+         (5, d(2024, 2, 5))], "id bigint, registered_dt date")
+    purchases = spark.createDataFrame([
+        (1, t(2024, 1, 10, 23, 59)),                           # registration day: early
+        (2, t(2024, 1, 19, 12, 0)), (2, t(2024, 2, 19, 0, 0)),  # day -1 and day 30: not early
+        (3, t(2024, 3, 1, 8, 0)), (3, t(2024, 3, 1, 9, 0)),    # day 30 (leap year): not early
+        (4, t(2024, 3, 1, 23, 0)),                              # day 29: early
+        (9, t(2024, 2, 6, 0, 0)),                               # not a player
+        (5, None),
+    ], "id bigint, purchased_at timestamp")
+    got = [tuple(r) for r in new_players(players, purchases).collect()]
+    assert got == [(d(2024, 1, 1), 3, 1, 100.0 / 3), (d(2024, 2, 1), 2, 1, 50.0)]
