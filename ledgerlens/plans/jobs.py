@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import normalize_text, round_half_up
@@ -26,6 +26,9 @@ from ledgerlens.sources.tables import read_table
 ANALYST_PHRASES = ("Аналитик данных", "аналитик данных", "Системный аналитик",
                    "системный аналитик")
 
+# Work schedule value of remote postings ("remote work"), as the data spells it.
+REMOTE_SCHEDULE = "Удаленная работа"
+
 SKILL_COLUMNS = ("key_skills_1", "key_skills_2", "key_skills_3", "key_skills_4",
                  "soft_skills_1", "soft_skills_2")
 
@@ -134,6 +137,25 @@ def skill_mentions(vacancies: DataFrame, cols: Sequence[str] = SKILL_COLUMNS) ->
             .orderBy(F.col("mentions").desc(), "skill"))
 
 
+def remote_share(vacancies: DataFrame, remote: str = REMOTE_SCHEDULE) -> DataFrame:
+    """Where remote work is offered: per area and experience grade, postings,
+    remote postings (schedule exactly ``remote``) and their share; areas with
+    the most postings first, then grade.  NULL groups are kept, as in the
+    other grouped reports.  One partial aggregate; the hot area is one row
+    per task before the shuffle."""
+    g = vacancies.groupBy("area", "experience").agg(
+        F.count("*").alias("vacancies"),
+        F.count_if(F.col("schedule") == remote).alias("remote_vacancies"))
+    area_size = F.sum("vacancies").over(Window.partitionBy("area"))
+    return (g.select("area", "experience", F.col("vacancies").cast("bigint"),
+                     F.col("remote_vacancies").cast("bigint"),
+                     (F.lit(100.0) * F.col("remote_vacancies") / F.col("vacancies"))
+                     .alias("remote_pct"), area_size.alias("_area_size"))
+            .orderBy(F.col("_area_size").desc(), F.col("area").asc_nulls_last(),
+                     F.col("experience").asc_nulls_last())
+            .drop("_area_size"))
+
+
 def study(vacancies: DataFrame) -> DataFrame:
     from ledgerlens.plans.study import as_report_rows
 
@@ -204,5 +226,9 @@ def jobs_skill_mentions(spark: SparkSession, root: str) -> DataFrame:
     return skill_mentions(_vac(spark, root))
 
 
+def jobs_remote_share(spark: SparkSession, root: str) -> DataFrame:
+    return remote_share(_vac(spark, root))
+
+
 def jobs_study(spark: SparkSession, root: str) -> DataFrame:
     return study(_vac(spark, root))
