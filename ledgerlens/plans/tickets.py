@@ -481,6 +481,35 @@ def operator_trend(orders: DataFrame) -> DataFrame:
             .orderBy("month", F.col("total_revenue").desc(), F.col("service_name").asc_nulls_last()))
 
 
+def repeat_interval(orders: DataFrame) -> DataFrame:
+    """Days between a user's consecutive paid-order days, as a distribution.
+
+    Each user's paid orders are reduced to the distinct calendar days on
+    which they ordered; the interval is the number of days from one such
+    day to the next.  Per interval: how often it occurs, its share of all
+    intervals and the cumulative share; shortest first.  Users with one
+    ordering day contribute nothing; rows without a user or date are left
+    out.
+
+    The reduction to (user, day) pairs comes first, so the window that
+    looks at a user's previous day holds at most one row per calendar day,
+    however many orders the most active user places.
+    """
+    days = (paid(orders).where(F.col("user_id").isNotNull() & F.col("created_dt_msk").isNotNull())
+            .select("user_id", F.col("created_dt_msk").alias("_day")).distinct())
+    prev = F.lag("_day").over(Window.partitionBy("user_id").orderBy("_day"))
+    gaps = days.select(F.datediff(F.col("_day"), prev).alias("interval_days")).where(
+        F.col("interval_days").isNotNull())
+    g = gaps.groupBy("interval_days").agg(F.count("*").alias("intervals"))
+    total = F.sum("intervals").over(Window.partitionBy())
+    running = F.sum("intervals").over(Window.orderBy("interval_days").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow))
+    return (g.select(F.col("interval_days").cast("int"), F.col("intervals").cast("bigint"),
+                     pct("intervals", total).alias("pct"),
+                     pct(running, total).alias("cumulative_pct"))
+            .orderBy("interval_days"))
+
+
 def retention(orders: DataFrame) -> DataFrame:
     """Paying users by month of first paid order, and how many of each such
     cohort pay again in each later month (month offset 0 is the first)."""
@@ -706,6 +735,10 @@ def tickets_operator_trend(spark: SparkSession, root: str) -> DataFrame:
     return operator_trend(read_table(spark, root, "ticket_orders"))
 
 
+def tickets_repeat_interval(spark: SparkSession, root: str) -> DataFrame:
+    return repeat_interval(read_table(spark, root, "ticket_orders"))
+
+
 def tickets_retention(spark: SparkSession, root: str) -> DataFrame:
     return retention(read_table(spark, root, "ticket_orders"))
 

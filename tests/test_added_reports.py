@@ -13,7 +13,7 @@ from ledgerlens.operators.timeseries import arrival_lag, cohort_activity
 from ledgerlens.plans.food import chain_rating_gap
 from ledgerlens.plans.game import activity_by_race, hot_buyers, new_players
 from ledgerlens.plans.realty import price_by_floor
-from ledgerlens.plans.tickets import duplicate_deliveries, late_arrivals
+from ledgerlens.plans.tickets import duplicate_deliveries, late_arrivals, repeat_interval
 
 
 def _close(a, b):
@@ -231,3 +231,30 @@ def test_new_players_counts_purchases_inside_the_first_days_only(spark):
     ], "id bigint, purchased_at timestamp")
     got = [tuple(r) for r in new_players(players, purchases).collect()]
     assert got == [(d(2024, 1, 1), 3, 1, 100.0 / 3), (d(2024, 2, 1), 2, 1, 50.0)]
+
+
+def test_repeat_interval_uses_distinct_order_days(spark):
+    d = dt.date
+    rows = [  # (user_id, created_dt_msk, revenue): made-up paid and unpaid orders
+        ("hot", d(2024, 6, 1), 5), ("hot", d(2024, 6, 1), 7), ("hot", d(2024, 6, 2), 1),
+        ("hot", d(2024, 6, 5), 3), ("hot", d(2024, 6, 5), 3), ("a", d(2024, 6, 1), 2),
+        ("a", d(2024, 6, 4), 2), ("a", d(2024, 6, 3), 0),  # unpaid: ignored
+        ("b", d(2024, 7, 1), 4), (None, d(2024, 6, 1), 1), ("c", None, 1),
+    ]
+    df = spark.createDataFrame(rows, "user_id string, created_dt_msk date, revenue int")
+    got = [tuple(r) for r in repeat_interval(df).collect()]
+    per_user = defaultdict(set)
+    for u, day, rev in rows:
+        if u is not None and day is not None and rev > 0:
+            per_user[u].add(day)
+    gaps = Counter()
+    for days in per_user.values():
+        ordered = sorted(days)
+        for x, y in zip(ordered, ordered[1:]):
+            gaps[(y - x).days] += 1
+    total, running, want = sum(gaps.values()), 0, []
+    for k in sorted(gaps):
+        running += gaps[k]
+        want.append((k, gaps[k], 100.0 * gaps[k] / total, 100.0 * running / total))
+    assert [g[:2] for g in got] == [w[:2] for w in want]
+    assert all(_close(g[2], w[2]) and _close(g[3], w[3]) for g, w in zip(got, want))
