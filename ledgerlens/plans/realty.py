@@ -246,6 +246,26 @@ def removal_speed(pop: DataFrame, limits: tuple[int, ...] = REMOVAL_LIMITS) -> D
             .orderBy(F.when(F.col("region") == "core", 0).otherwise(1), "year"))
 
 
+def price_by_rooms(pop: DataFrame) -> DataFrame:
+    """Price per square metre by room count within the trimmed population.
+
+    Per region and room count (0 is a studio): listings, and the mean and
+    exact median price per square metre, to 2 decimals; core region first,
+    then rooms ascending.  Room counts are bounded by the population's
+    trimming, so the output stays small.
+    """
+    src = pop.select("region", "rooms",
+                     F.try_divide(F.col("last_price"), F.col("total_area")).alias("ppm"))
+    keys = ["region", "rooms"]
+    g = src.groupBy(*keys).agg(F.count("*").alias("listings"), F.avg("ppm").alias("_mean"))
+    med = exact_quantiles(src, "ppm", [0.5], by=keys, names=["_median"]).drop("n")
+    return (join_on_keys(g, med, keys, "left")
+            .select(*keys, F.col("listings").cast("bigint"),
+                    _r2("_mean").alias("avg_price_per_m2"),
+                    _r2("_median").alias("median_price_per_m2"))
+            .orderBy(F.when(F.col("region") == "core", 0).otherwise(1), "rooms"))
+
+
 def study(t: dict[str, DataFrame]) -> DataFrame:
     from ledgerlens.plans.study import as_report_rows
 
@@ -278,5 +298,9 @@ def realty_removal_speed(spark: SparkSession, root: str) -> DataFrame:
     return removal_speed(population(load(spark, root)))
 
 
+def realty_price_by_rooms(spark: SparkSession, root: str) -> DataFrame:
+    return price_by_rooms(population(load(spark, root)))
+
+
 def realty_study(spark: SparkSession, root: str) -> DataFrame:
     return study(load(spark, root))
