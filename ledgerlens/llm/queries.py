@@ -7,21 +7,50 @@ Every function takes ``(spark, folder)``; the folder holds ``documents``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlens.llm import line_dedup, simhash
+from ledgerlens.llm import decontamination, line_dedup, mixing, quality, simhash
 from ledgerlens.sources.tables import table_path
 
+#: A labelled document is good if its prose is and nothing in it is toxic.
+GOOD = "quality = 1 AND toxic = 0"
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+#: Where a document comes from, and the section of that site.
+SITE, SECTION = "source", "lang"
+
+#: The mixing tree.  The domain is the letters that a source's name starts with.
+MIX_LEVELS = {"domain": r"regexp_extract(source, r'^\D*', 0)", "lang": "lang", "source": "source"}
+MIX_WEIGHTS = {"lang": {"en": 4.0, "de": 1.5, "fr": 1.5, "es": 1.0}}
+
+
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def good_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that the quality classifier accepts, with all its scores."""
+    docs = table(spark, folder, "documents")
+    model = quality.fit_classifier(docs, table(spark, folder, "labels"), GOOD)
+    return quality.score_documents(docs, model, SITE, SECTION).where(F.col("quality") >= quality.THRESHOLD)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
-    return simhash.near_duplicates(_table(spark, folder, "documents"))
+    return simhash.near_duplicates(table(spark, folder, "documents"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the lines that repeat earlier ones."""
-    found = line_dedup.drop_repeated_lines(_table(spark, folder, "documents"))
+    found = line_dedup.drop_repeated_lines(table(spark, folder, "documents"))
     return found.select("doc_id", "lines_before", "lines_dropped", "text")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages in documents, with their place and number of edits."""
+    return decontamination.find_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents chosen for the target mixture and how often each is used."""
+    return mixing.mix(table(spark, folder, "documents"), MIX_LEVELS, MIX_WEIGHTS).select(
+        "doc_id", "lang", "source", "epochs")
