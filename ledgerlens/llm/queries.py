@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import decontamination, line_dedup, mixing, quality, simhash
+from ledgerlens.llm import decontamination, line_dedup, mixing, neighbours, pii, pseudo_likelihood, quality, simhash
 from ledgerlens.sources.tables import table_path
 
 #: A labelled document is good if its prose is and nothing in it is toxic.
@@ -54,3 +54,19 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents chosen for the target mixture and how often each is used."""
     return mixing.mix(table(spark, folder, "documents"), MIX_LEVELS, MIX_WEIGHTS).select(
         "doc_id", "lang", "source", "epochs")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, by fixed forms and by context."""
+    return pii.find_personal_data(table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return neighbours.nearest_neighbours(table(spark, folder, "embeddings"), "vec_id % 100 = 0")
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Pseudo-likelihood of every document under a model of all documents."""
+    docs = table(spark, folder, "documents")
+    return pseudo_likelihood.score(docs, pseudo_likelihood.fit(docs))
