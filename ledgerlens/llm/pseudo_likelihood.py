@@ -206,7 +206,7 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
                     within[i:i + BATCH] += np.log(chance[np.arange(len(here)), classes[here]] + 1e-30)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(np.bincount(owner, minlength=part.num_rows)),
-                     pa.array(np.bincount(owner, within, part.num_rows))], names=["doc_id", "words", "log_likelihood"])
+                     pa.array(np.bincount(owner, within, part.num_rows).astype(float))], names=["doc_id", "words", "log_likelihood"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     return rows.mapInArrow(run, "doc_id long, words long, log_likelihood double").withColumn(
