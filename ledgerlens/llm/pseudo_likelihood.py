@@ -18,7 +18,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,10 @@ VOCABULARY = 30_000
 SIDES = np.array([-2, -1, 1, 2])
 HIDDEN = 16
 MASKED = 0.15
-ROUNDS = 2
-BATCH = 1 << 14
+ROUNDS = 1
+BATCH = 1 << 11
+STEP = 512
+CHOICES = np.eye(CLASSES, dtype=np.float32)
 SHAPES = ((len(SIDES), CLASSES, HIDDEN), (HIDDEN, CLASSES), (CLASSES,))
 
 
@@ -102,31 +104,40 @@ def fit_vocabulary(texts: DataFrame, size: int = VOCABULARY) -> Vocabulary:
 
 
 class _Known(dict):
-    """Class and log-probability by word, those of unlisted words worked out once per worker."""
+    """Row of each word in the tables ``group`` and ``within``; unlisted words are worked out once per worker."""
 
     def __init__(self, vocabulary: Vocabulary):
-        super().__init__(vocabulary.words)
-        self.vocabulary = vocabulary
-
-    def __missing__(self, word: bytes) -> tuple[int, float]:
-        if len(self) > 500_000:
+        super().__init__(zip(vocabulary.words, range(len(vocabulary.words))))
+        self.vocabulary, self.letters, self.other = vocabulary, vocabulary.letters.tolist(), vocabulary.other.tolist()
+        listed = np.array(list(vocabulary.words.values()) or np.zeros((0, 2)))
+        self.group, self.within = np.resize(listed[:, 0], 1 << 20).astype(np.int64), np.resize(listed[:, 1], 1 << 20)
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = row = len(self)
+        if row == len(self.group):
+            self.group, self.within = np.resize(self.group, 2 * row), np.resize(self.within, 2 * row)
+        self.group[row] = group = _ending(word)
+        self.within[row] = self.other[group] + sum(map(self.letters.__getitem__, word)) + self.letters[256]
+        return row
+
+    def trim(self) -> None:
+        """Forget the unlisted words once they are many."""
+        if len(self) > 900_000:
             self.clear()
-            self.update(self.vocabulary.words)
-        group, letters = _ending(word), self.vocabulary.letters
-        self[word] = value = (group, float(self.vocabulary.other[group] + letters[np.frombuffer(word, np.uint8)].sum() + letters[256]))
-        return value
+            self.update(zip(self.vocabulary.words, range(len(self.vocabulary.words))))
 
 
 def _padded(known: _Known, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Classes of all words with padding between texts; places, log-probabilities and text numbers of the words."""
+    known.trim()
     words = [split_words(t) for t in texts]
     sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
-    values = np.array([known[w] for text in words for w in text]).reshape(-1, 2)
+    rows = np.fromiter(map(known.__getitem__, chain.from_iterable(words)), dtype=np.int64, count=sizes.sum())
     owner = np.repeat(np.arange(len(words)), sizes)
-    places = np.arange(len(values)) + 2 * (owner + 1)
-    classes = np.zeros(len(values) + 2 * (len(words) + 1), dtype=np.int64)
-    classes[places] = values[:, 0]
-    return classes, places, values[:, 1], owner
+    places = np.arange(len(rows)) + 2 * (owner + 1)
+    classes = np.zeros(len(rows) + 2 * (len(words) + 1), dtype=np.int64)
+    classes[places] = known.group[rows]
+    return classes, places, known.within[rows], owner
 
 
 def _parts(weights: np.ndarray) -> list[np.ndarray]:
@@ -134,28 +145,29 @@ def _parts(weights: np.ndarray) -> list[np.ndarray]:
     return [weights[a:b].reshape(s) for a, b, s in zip(ends, ends[1:], SHAPES)]
 
 
-def _forward(weights: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden values and class probabilities for rows of neighbouring classes."""
+def _forward(weights: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hidden values, class weights and their sums for rows of neighbouring classes."""
     inputs, outputs, bias = _parts(weights)
     hidden = np.tanh(sum(inputs[side][around[:, side]] for side in range(len(SIDES))))
     odds = hidden @ outputs + bias
-    odds = np.exp(odds - odds.max(axis=1, keepdims=True))
-    return hidden, odds / odds.sum(axis=1, keepdims=True)
+    np.exp(np.clip(odds, -60, 60, out=odds), out=odds)
+    return hidden, odds, odds.sum(axis=1)
 
 
 def train(weights: np.ndarray, around: np.ndarray, target: np.ndarray, rate: float) -> np.ndarray:
     """One pass of gradient steps over masked words; returns new weights."""
     weights = weights.copy()
     inputs, outputs, bias = _parts(weights)
-    for at in range(0, len(target), 256):
-        near, goal = around[at:at + 256], target[at:at + 256]
-        hidden, miss = _forward(weights, near)
+    for at in range(0, len(target), STEP):
+        near, goal = around[at:at + STEP], target[at:at + STEP]
+        hidden, miss, total = _forward(weights, near)
+        miss /= total[:, None]
         miss[np.arange(len(goal)), goal] -= 1
         back = (miss @ outputs.T) * (1 - hidden ** 2)
         outputs -= rate / len(goal) * (hidden.T @ miss)
         bias -= rate / len(goal) * miss.sum(axis=0)
         for side in range(len(SIDES)):
-            np.subtract.at(inputs[side], near[:, side], rate / len(goal) * back)
+            inputs[side] -= rate / len(goal) * (CHOICES[near[:, side]].T @ back)
     return weights
 
 
@@ -202,8 +214,8 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
                 classes, places, within, owner = _padded(known, part.column(1).to_pylist())
                 for i in range(0, len(places), BATCH):
                     here = places[i:i + BATCH]
-                    _, chance = _forward(model.weights, classes[here[:, None] + SIDES])
-                    within[i:i + BATCH] += np.log(chance[np.arange(len(here)), classes[here]] + 1e-30)
+                    _, odds, total = _forward(model.weights, classes[here[:, None] + SIDES])
+                    within[i:i + BATCH] += np.log(odds[np.arange(len(here)), classes[here]] / total)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(np.bincount(owner, minlength=part.num_rows)),
                      pa.array(np.bincount(owner, within, part.num_rows).astype(float))], names=["doc_id", "words", "log_likelihood"])

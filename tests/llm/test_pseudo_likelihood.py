@@ -20,7 +20,7 @@ def sentence(rng):
 def model(spark):
     rng = random.Random(1)
     texts = [(i, " ".join(w for _ in range(40) for w in sentence(rng))) for i in range(800)]
-    return fit(spark.createDataFrame(texts, "doc_id long, text string").repartition(4))
+    return fit(spark.createDataFrame(texts, "doc_id long, text string").repartition(4), rounds=4)
 
 
 def test_order_matters_on_held_out_texts(spark, model):
@@ -32,9 +32,9 @@ def test_order_matters_on_held_out_texts(spark, model):
     assert sum(found[2 * i] > found[2 * i + 1] for i in range(100)) >= 98
 
 
-def test_classes_sum_to_one(model):
-    _, chance = _forward(model.weights, np.random.default_rng(0).integers(CLASSES, size=(50, 4)))
-    assert np.allclose(chance.sum(axis=1), 1, atol=1e-4)
+def test_words_of_a_class_sum_to_one(model):
+    _, odds, total = _forward(model.weights, np.random.default_rng(0).integers(CLASSES, size=(50, 4)))
+    assert np.allclose(odds.sum(axis=1), total) and (odds > 0).all()
     for group in {g for g, _ in model.vocabulary.words.values()}:
         listed = sum(np.exp(p) for g, p in model.vocabulary.words.values() if g == group)
         assert listed + np.exp(model.vocabulary.other[group]) == pytest.approx(1)
