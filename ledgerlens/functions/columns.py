@@ -13,6 +13,7 @@ ColumnOrName = Column | str
 # Whitespace as Python's str.split() sees it: Unicode separators (\p{Z}),
 # ASCII controls \t..\r and \x1c..\x1f, and NEL.  Java's \s alone misses
 # the no-break spaces.
+DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 WHITESPACE_RUN = r"[\p{Z}\t-\r\x1c-\x1f\x85]+"
 
 
@@ -74,9 +75,8 @@ def contains_ci(c: ColumnOrName, phrase: str) -> Column:
 
 
 def parse_number(c: ColumnOrName) -> Column:
-    """Text to double; empty, unparsable and NaN values become NULL."""
-    d = _col(c).try_cast("double")
-    return F.when(~F.isnan(d), d)
+    """Text to double; anything but a plain decimal number becomes NULL."""
+    return F.when(_col(c).rlike(DECIMAL_NUMBER), _col(c).try_cast("double"))
 
 
 def text_number(c: ColumnOrName, to: str = "bigint") -> Column:

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import exact_mean
+from ledgerlens.functions.columns import exact_mean, pct
 from ledgerlens.operators.keys import join_on_keys
 
 
@@ -70,8 +70,7 @@ def null_profile(df: DataFrame, cols: Sequence[str] | None = None,
     cells = [F.struct(F.lit(c).alias(name_col), F.col(c).cast("bigint").alias(count_col))
              for c in cols]
     return (row.select(F.col("_n"), F.explode(F.array(*cells)).alias("_kv"))
-            .select("_kv.*", (F.lit(100.0) * F.col(f"_kv.{count_col}") /
-                              F.col("_n").cast("double")).alias(pct_col)))
+            .select("_kv.*", pct(f"_kv.{count_col}", "_n").alias(pct_col)))
 
 
 def cardinality(df: DataFrame, cols: Mapping[str, str], name_col: str = "category",

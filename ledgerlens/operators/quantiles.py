@@ -4,7 +4,7 @@
 pandas ``quantile``): for a probability p over n sorted values it takes rank
 ``p * (n - 1)`` and interpolates linearly between its two neighbours.
 
-Two exact methods exist, chosen per call behind a size check:
+Two exact methods exist:
 
 * ``local`` -- count each distinct value per group first (a partial
   aggregate and one shuffle), then Spark's ``percentile`` aggregate with
@@ -26,9 +26,9 @@ Two exact methods exist, chosen per call behind a size check:
      group's distinct values;
   5. read the values at the two neighbouring ranks and interpolate.
 
-``method="auto"`` (the default) runs one light job that estimates the
-largest number of distinct values in any group (HyperLogLog) and uses the
-local method below ``LOCAL_DISTINCT_LIMIT``, the distributed one above it.
+The distributed method is the default.  The local one is for columns with a
+small fixed range of values, such as ratings or room counts; the caller knows
+that from the column, not from the size of the data.
 """
 
 from __future__ import annotations
@@ -41,25 +41,6 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.keys import join_on_keys
 
 
-# Largest per-group distinct-value count the single-stage percentile
-# aggregate is allowed to hold (about 100 MB of buffer per group).
-LOCAL_DISTINCT_LIMIT = 2_000_000
-
-
-def max_group_distinct(df: DataFrame, value: str | Column, by: Sequence[str] = ()) -> int:
-    """Estimated largest number of distinct non-NULL values in any group."""
-    v = F.col(value) if isinstance(value, str) else value
-    per = df.groupBy(*by).agg(F.approx_count_distinct(v).alias("_d"))
-    row = per.agg(F.max("_d")).first()
-    return int(row[0] or 0)
-
-
-def choose_method(df: DataFrame, value: str | Column, by: Sequence[str] = (),
-                  limit: int = LOCAL_DISTINCT_LIMIT) -> str:
-    """``local`` when every group's distinct values fit one task, else ``distributed``."""
-    return "local" if max_group_distinct(df, value, by) <= limit else "distributed"
-
-
 def _names(probs: Sequence[float], names: Sequence[str] | None) -> list[str]:
     if names is not None:
         if len(names) != len(probs):
@@ -70,14 +51,14 @@ def _names(probs: Sequence[float], names: Sequence[str] | None) -> list[str]:
 
 def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
                     by: Sequence[str] = (), names: Sequence[str] | None = None,
-                    method: str = "auto", buckets: int = 64,
+                    method: str = "distributed", buckets: int = 64,
                     accuracy: int = 2000) -> DataFrame:
     """Exact continuous quantiles of ``value`` per ``by`` group.
 
     NULL values are ignored.  Returns one row per group that has at least one
     value (one row in all cases when ``by`` is empty), with the columns
     ``by``, ``n`` (non-NULL count) and one double column per probability.
-    ``method`` is ``auto``, ``local`` or ``distributed`` (see the module
+    ``method`` is ``local`` or ``distributed`` (see the module
     notes).
     """
     by = list(by)
@@ -87,8 +68,6 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
             raise ValueError(f"probability {p} outside [0, 1]")
     v = F.col(value) if isinstance(value, str) else value
     vals = df.select(*by, v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    if method == "auto":
-        method = choose_method(vals, "_v", by)
 
     if method == "local":
         vc = vals.groupBy(*by, "_v").agg(F.count("*").alias("_c"))
@@ -173,7 +152,7 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
 
 def value_profile(df: DataFrame, value: str | Column, probs: Sequence[float] = (0.25, 0.5, 0.75),
                   by: Sequence[str] = (), names: Sequence[str] | None = None,
-                  stddev: bool = True, method: str = "auto") -> DataFrame:
+                  stddev: bool = True, method: str = "distributed") -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quantiles in one read.
 
     The input is reduced once to the table of distinct values per group with
@@ -186,16 +165,13 @@ def value_profile(df: DataFrame, value: str | Column, probs: Sequence[float] = (
 
     ``method`` is ``local`` (the percentile aggregate over the value table,
     one task per group), ``distributed`` (quartiles from the distributed
-    method of ``exact_quantiles``, joined on the group keys) or ``auto``,
-    which picks by the largest group's distinct-value count.
+    method of ``exact_quantiles``, joined on the group keys).
     """
     by = list(by)
     out = _names(probs, names)
     v = F.col(value) if isinstance(value, str) else value
     vc = df.groupBy(*by, v.cast("double").alias("_v")).agg(F.count("*").alias("_c"))
     has = F.col("_v").isNotNull()
-    if method == "auto":
-        method = choose_method(vc.where(has), "_v", by)
     if method not in ("local", "distributed"):
         raise ValueError(f"unknown method {method!r}")
     w = F.when(has, F.col("_c"))
@@ -233,7 +209,7 @@ def _one_row(df: DataFrame, res: DataFrame, out: Sequence[str]) -> DataFrame:
 
 
 def quantile_table(df: DataFrame, specs: dict[str, tuple[str, float]],
-                   by: Sequence[str] = (), method: str = "auto") -> DataFrame:
+                   by: Sequence[str] = (), method: str = "distributed") -> DataFrame:
     """Several quantiles of several columns per group, as one table.
 
     ``specs`` maps output column -> (value column, probability).  With the
@@ -245,12 +221,6 @@ def quantile_table(df: DataFrame, specs: dict[str, tuple[str, float]],
     per_col: dict[str, list[tuple[str, float]]] = {}
     for name, (col, p) in specs.items():
         per_col.setdefault(col, []).append((name, p))
-    if method == "auto":
-        method = "local"
-        for col in per_col:
-            if choose_method(df.where(F.col(col).isNotNull()), col, by) == "distributed":
-                method = "distributed"
-                break
     if method == "local":
         aggs = []
         for col, items in per_col.items():
@@ -372,7 +342,7 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), k: float = 1.5,
     return res.select(*by, "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 
 
-def impute(df: DataFrame, fills: dict[str, object], method: str = "auto") -> DataFrame:
+def impute(df: DataFrame, fills: dict[str, object], method: str = "distributed") -> DataFrame:
     """Fill NULLs column by column with a constant or ``"median"``.
 
     The median is exact (``method`` as in ``exact_quantiles``) and computed
@@ -403,7 +373,11 @@ def histogram(df: DataFrame, value: str, bins: int = 10) -> DataFrame:
     rng = vals.agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
     idx = F.coalesce(F.try_divide(F.col("_x") - F.col("_lo"), width), F.lit(0.0))
-    idx = F.least(F.greatest(F.floor(idx).cast("int"), F.lit(0)), F.lit(bins - 1))
+    idx = F.floor(idx).cast("int")
+    # a quotient can round across an edge; the edges as reported decide
+    idx = (idx + (F.col("_x") >= F.col("_lo") + (idx + 1) * width).cast("int")
+           - (F.col("_x") < F.col("_lo") + idx * width).cast("int"))
+    idx = F.when(width == 0, 0).otherwise(F.least(F.greatest(idx, F.lit(0)), F.lit(bins - 1)))
     counts = vals.crossJoin(F.broadcast(rng)).groupBy(idx.alias("bin")).agg(
         F.count("*").alias("count"))
     grid = df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import month_start, weekday_name, weekday_number
+from ledgerlens.functions.columns import month_start, pct, weekday_name, weekday_number
 from ledgerlens.operators.shares import with_totals
 
 
@@ -75,8 +75,7 @@ def activity_distribution(df: DataFrame, entity: str, event: str,
         F.count(F.col(entity)).alias(entities_col),
         F.sum(n_col).alias(events_col))
     out = with_totals(per_n, [events_col])
-    return (out.withColumn(share_col, F.lit(100.0) * F.col(events_col)
-                           / F.col("_total_" + events_col).cast("double"))
+    return (out.withColumn(share_col, pct(events_col, "_total_" + events_col))
             .drop("_total_" + events_col))
 
 

@@ -306,8 +306,8 @@ def seat_outliers(cleaned: DataFrame, k: float = 1.5) -> DataFrame:
     """Seat fences and the count and share (of all outlets) beyond them."""
     f = iqr_fences(cleaned, "seats", k=k, method="local").select("lower", "upper")
     x = F.col("seats")
-    r = cleaned.crossJoin(F.broadcast(f)).groupBy("lower", "upper").agg(
-        F.count("*").alias("_n"),
+    r = cleaned.crossJoin(F.broadcast(f)).agg(
+        F.max("lower").alias("lower"), F.max("upper").alias("upper"), F.count("*").alias("_n"),
         F.count_if((x < F.col("lower")) | (x > F.col("upper"))).alias("outliers"))
     return r.select("lower", "upper", F.col("outliers").cast("bigint"),
                     round_half_even(pct("outliers", "_n"), 2).alias("pct"))
@@ -324,12 +324,12 @@ def seat_box(cleaned: DataFrame) -> DataFrame:
     return box_stats(cleaned, "seats", method="local")
 
 
-def _group_stats(df: DataFrame, by: str, value: str) -> DataFrame:
+def _group_stats(df: DataFrame, by: str, value: str, method: str = "local") -> DataFrame:
     """Per group: mean, continuous median and count of non-NULL ``value``,
     all from one read of ``df``."""
     # ratings and seat counts have few distinct values: one task per group suffices
     return value_profile(df, value, [0.5], by=[by], names=["median"], stddev=False,
-                         method="local").select(
+                         method=method).select(
         by, "mean", "median", "count")
 
 
@@ -454,20 +454,19 @@ def bill_coverage(cleaned: DataFrame) -> DataFrame:
 def bill_by_district(cleaned: DataFrame, k: int = 10) -> DataFrame:
     """Average-bill mean, median and count per district, the ``k`` largest means."""
     s = _group_stats(billed(cleaned).where(F.col("district").isNotNull()), "district",
-                     "middle_avg_bill")
+                     "middle_avg_bill", method="distributed")
     return s.orderBy(F.col("mean").desc(), "district").limit(k)
 
 
 def bill_box(cleaned: DataFrame) -> DataFrame:
     """Average-bill box-plot numbers, central against other."""
-    return box_stats(billed(cleaned), "middle_avg_bill", by=["location"],
-                     method="local").orderBy("location")
+    return box_stats(billed(cleaned), "middle_avg_bill", by=["location"]).orderBy("location")
 
 
 def central_premium(cleaned: DataFrame) -> DataFrame:
     """Means and medians of the average bill on both sides, gap and uplift."""
     r = compare_segments(billed(cleaned), "location", "middle_avg_bill",
-                         ["central", "other"], method="local")
+                         ["central", "other"])
     return r.select("central_mean", "other_mean", "central_median", "other_median", "gap",
                     "uplift_pct")
 
@@ -477,7 +476,7 @@ def bill_cells(cleaned: DataFrame, min_rows: int = 10) -> DataFrame:
     left NULL when it has fewer than ``min_rows`` outlets."""
     b = billed(cleaned).where(F.col("category").isNotNull())
     cells = compare_segments(b, "location", "middle_avg_bill", ["central", "other"],
-                             by=["category"], min_count=min_rows, method="local")
+                             by=["category"], min_count=min_rows)
     return cells.select("category", "central_mean", "central_median", "other_mean",
                         "other_median")
 

@@ -71,7 +71,7 @@ def outlier_limits(flats: DataFrame, p: float = OUTLIER_P) -> DataFrame:
         F.struct(F.lit("balcony").alias("k"),
                  F.coalesce(F.col("balcony"), F.lit(0)).cast("double").alias("v")),
     )).alias("_s")).select("_s.*")
-    q = exact_quantiles(stacked, "v", [p], by=["k"], names=["q"], method="local")
+    q = exact_quantiles(stacked, "v", [p], by=["k"], names=["q"])
     return q.agg(*[F.max(F.when(F.col("k") == k, F.col("q"))).alias(f"{k}_limit")
                    for k in ("area", "rooms", "balcony")])
 

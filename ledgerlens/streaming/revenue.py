@@ -47,7 +47,7 @@ def region_lookup(spark: SparkSession, root: str) -> DataFrame:
             .join(F.broadcast(regions), "region_id").select("event_id", "region_name"))
 
 
-def lateness_for(lag_profile: DataFrame, keep_pct: float = 99.9,
+def lateness_for(lag_profile: DataFrame, keep_pct: float = 100.0,
                  margin_days: int = 1) -> str:
     """Watermark delay that would have accepted ``keep_pct`` percent of past rows.
 
@@ -56,7 +56,7 @@ def lateness_for(lag_profile: DataFrame, keep_pct: float = 99.9,
     ``plans.tickets.late_arrivals``); it has one row per distinct lag, so
     reading its answer on the driver moves one number.  The delay is the
     smallest lag whose cumulative share reaches ``keep_pct``, plus
-    ``margin_days``.  Raises when the history has no timestamped rows.
+    ``margin_days``; the default keeps every past row.  Raises when the history has no timestamped rows.
     """
     row = (lag_profile.where(F.col("cumulative_pct") >= F.lit(keep_pct))
            .agg(F.min("lag_days").alias("d")).first())
@@ -72,10 +72,10 @@ def daily_region_revenue(orders: DataFrame, lookup: DataFrame,
     Works on a stream or on a table; on a stream the watermark bounds both
     the de-duplication state and the open day windows.
     """
-    # watermarks need an instant; the wall-clock stamp is read in the
-    # session time zone (UTC in ``build_session``), so days stay wall-clock days
+    # watermarks need an instant; the wall-clock stamp is read as UTC whatever
+    # the session's time zone is, so days stay wall-clock days
     timed = (orders.where(F.col("created_ts_msk").isNotNull())
-             .withColumn("_event_time", F.col("created_ts_msk").cast("timestamp"))
+             .withColumn("_event_time", F.concat(F.col("created_ts_msk").cast("string"), F.lit("Z")).cast("timestamp"))
              .withWatermark("_event_time", lateness))
     unique = (timed.dropDuplicatesWithinWatermark() if orders.isStreaming
               else timed.dropDuplicates())
@@ -85,7 +85,7 @@ def daily_region_revenue(orders: DataFrame, lookup: DataFrame,
             .agg(F.count("*").alias("order_rows"),
                  F.sum("tickets_count").cast("bigint").alias("tickets_sold"),
                  F.sum("revenue").cast("decimal(38,2)").alias("total_revenue"))
-            .select("region_name", F.to_date(F.col("day.start")).alias("day"),
+            .select("region_name", F.date_from_unix_date(F.floor(F.unix_seconds("day.start") / 86_400).cast("int")).alias("day"),
                     "order_rows", "tickets_sold", "total_revenue"))
 
 
