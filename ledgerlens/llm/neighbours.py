@@ -119,16 +119,21 @@ def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 10, id_col: st
 
     schema = "list int, vec_id long, vector array<double>"
     postings = materialize(filed.mapInArrow(_file(index, BORDER_RATIO, BORDER_LISTS), schema))
-    probes = rows.where(queries).distinct().mapInArrow(_file(index, SEARCH_RATIO, SEARCH_LISTS), schema)
+    # equal query vectors are searched once, under their hash
+    asking = rows.where(queries).select(F.col("vec_id").alias("query_id"), F.xxhash64("vector").alias("search"), "vector")
+    probes = asking.select(F.col("search").alias("vec_id"), "vector").dropDuplicates(["vec_id"]).mapInArrow(
+        _file(index, SEARCH_RATIO, SEARCH_LISTS), schema)
     # long lists are dealt to several tasks, and many queries of one list are too
     parts = F.broadcast(postings.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parts")))
     block = postings.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")).drop("parts")
     asked = probes.join(parts, "list").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
     found = block.groupBy("list", "part").cogroup(asked.groupBy("list", "part")).applyInPandas(
-        _compare(k), "query_id long, vec_id long, score double")
+        _compare(k + 1), "search long, vec_id long, score double")
+    first = Window.partitionBy("search").orderBy("score", "vec_id")
+    best = found.distinct().withColumn("place", F.row_number().over(first)).where(F.col("place") <= k + 1)
     nearest = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (found.distinct().withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    return (asking.select("query_id", "search").distinct().join(best, "search").where("vec_id != query_id").withColumn("rank", F.row_number().over(nearest))
+            .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
 
 
 def _file(index: Centroids, ratio: float, most: int):
@@ -151,10 +156,9 @@ def _compare(k: int):
         out = []
         if len(block) and len(asked):
             ids, vectors = block["vec_id"].to_numpy(), np.stack(block["vector"].to_numpy())
-            for query, vector in zip(asked["vec_id"], asked["vector"]):
+            for search, vector in zip(asked["vec_id"], asked["vector"]):
                 score = np.sqrt(((vectors - vector) ** 2).sum(axis=1))
-                order = np.lexsort((ids, score))[:k + 1]
-                order = order[ids[order] != query][:k]
-                out.append(pd.DataFrame({"query_id": query, "vec_id": ids[order], "score": score[order]}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+                order = np.lexsort((ids, score))[:k]
+                out.append(pd.DataFrame({"search": search, "vec_id": ids[order], "score": score[order]}))
+        return pd.concat(out) if out else pd.DataFrame({"search": [], "vec_id": [], "score": []})
     return run
