@@ -59,16 +59,15 @@ def reach(df: DataFrame, item: str, actor: str, count_col: str = "events",
     of per-item counts).
 
     One read: a rollup over ``item`` yields the per-item rows and the grand
-    total row from the same aggregate; the total row (told apart from a
-    NULL item by its grouping id) is broadcast back to the item rows.
+    total row (told apart from a NULL item by its grouping id) from the same
+    aggregate.  A window over these grouped rows hands the total to the items.
     """
     g = df.rollup(item).agg(F.count("*").alias(count_col),
                             F.count_distinct(F.col(actor)).alias(actors_col),
                             F.grouping_id().alias("_gid"))
-    per_item = g.where(F.col("_gid") == 0).drop("_gid")
-    totals = g.where(F.col("_gid") == 1).select(F.col(count_col).alias("_all_events"),
-                                                F.col(actors_col).alias("_all_actors"))
-    return (per_item.crossJoin(F.broadcast(totals))
+    total = lambda c: F.max(F.when(F.col("_gid") == 1, F.col(c))).over(Window.partitionBy())
+    return (g.withColumns({"_all_events": total(count_col), "_all_actors": total(actors_col)})
+            .where("_gid = 0").drop("_gid")
             .withColumn(count_col + "_pct", pct(F.col(count_col), F.col("_all_events")))
             .withColumn(actors_col + "_pct", pct(F.col(actors_col), F.col("_all_actors")))
             .drop("_all_events", "_all_actors"))

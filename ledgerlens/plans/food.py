@@ -48,6 +48,10 @@ from ledgerlens.sources.text import read_csv_in_order, read_csv_table
 CENTRAL_MARKER = "центральный"
 # Opening-hours phrase for "every day, round the clock".
 ROUND_THE_CLOCK = "ежедневно, круглосуточно"
+# Days as hours texts abbreviate them from Monday on, "daily" and "day off".
+DAYS = ("пн", "вт", "ср", "чт", "пт", "сб", "вс")
+EVERY_DAY, DAY_OFF = "ежедневно", "выходной"
+EARTH_RADIUS_M = 6_371_000.0
 # Label given to a missing price category before measuring association ("not stated").
 MISSING_PRICE = "не указано"
 
@@ -505,6 +509,105 @@ def category_price_gap(cleaned: DataFrame, min_rows: int = 10, k: int = 5) -> Da
             .orderBy(F.col("central_mean").desc(), "category"))
 
 
+# ------------------------------------------------------------ hours and places
+
+def _week_days() -> Column:
+    """Map from a day, a range of days or "daily" to a bit for each day, Monday first."""
+    spans = {f"{a}-{b}": sum(1 << (i + n) % 7 for n in range((j - i) % 7 + 1))
+             for i, a in enumerate(DAYS) for j, b in enumerate(DAYS)}
+    spans |= {day: 1 << i for i, day in enumerate(DAYS)} | {EVERY_DAY: 127}
+    return F.create_map(*[F.lit(x) for pair in spans.items() for x in pair])
+
+
+def hours_pattern(hours: Column) -> Column:
+    """``round the clock``, ``daily``, ``weekdays only``, ``other`` or ``unknown``.
+
+    The text lists parts such as ``пн-чт 9:00–18:00; сб,вс выходной``, each naming
+    days and their times.  An outlet that is open on some days but neither on
+    Saturday nor on Sunday works on weekdays only.  Text of another form is unknown.
+    """
+    text = normalize_text(hours)
+    days, times = rf"^({EVERY_DAY}|[а-я]{{2}}[а-я,-]*),? (.+)$", rf"^({DAY_OFF}|круглосуточно|[0-9].*)$"
+    week = _week_days()
+
+    def opened(part: Column) -> Column:
+        """Bits of the days on which a part says the outlet is open; NULL if it cannot be read."""
+        named = F.aggregate(F.split(F.regexp_extract(part, days, 1), ","), F.lit(0),
+                            lambda bits, day: bits.bitwiseOR(F.try_element_at(week, day)))
+        when = F.regexp_extract(part, days, 2)
+        return F.when(when.rlike(times), F.when(when == DAY_OFF, named.bitwiseAND(F.lit(0))).otherwise(named))
+
+    bits = F.aggregate(F.split(text, " ?; ?"), F.lit(0), lambda bits, part: bits.bitwiseOR(opened(part)))
+    weekend = bits.bitwiseAND(F.lit(96))
+    return (F.when(F.contains(text, F.lit(ROUND_THE_CLOCK)), "round the clock").when(bits == 127, "daily")
+            .when((bits > 0) & (weekend == 0), "weekdays only").when(bits.isNotNull(), "other").otherwise("unknown"))
+
+
+def hours_profile(cleaned: DataFrame, hours: DataFrame) -> DataFrame:
+    """Outlets by opening-hours pattern within each category.
+
+    The hours that an outlet's own page gives replace those of the listing.
+    """
+    pages = hours.select("id", F.col("hours").alias("_page_hours"))
+    g = (cleaned.where(F.col("category").isNotNull()).select("id", "category", "hours").join(pages, "id", "left")
+         .groupBy("category", hours_pattern(F.coalesce("_page_hours", "hours")).alias("pattern"))
+         .agg(F.count("*").alias("outlets")))
+    return (share(g, {"outlets": "pct"}, within=["category"])
+            .orderBy("category", F.col("outlets").desc(), "pattern"))
+
+
+def located(cleaned: DataFrame) -> DataFrame:
+    """Outlets with a possible place on the globe."""
+    return cleaned.where(F.col("lat").between(-90, 90) & F.col("lng").between(-180, 180))
+
+
+def distance_m(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
+    """Great-circle distance in metres between points given in degrees."""
+    a, b = F.radians(lat1), F.radians(lat2)
+    h = F.sin((b - a) / 2) ** 2 + F.cos(a) * F.cos(b) * F.sin(F.radians(lng2 - lng1) / 2) ** 2
+    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+
+
+def bill_by_distance(cleaned: DataFrame) -> DataFrame:
+    """Average bill per kilometre from the centre, the mean place of the central district's outlets."""
+    places = located(cleaned)
+    centre = places.where(is_central()).agg(F.avg("lat").alias("_lat"), F.avg("lng").alias("_lng"))
+    far = distance_m(F.col("lat"), F.col("lng"), F.col("_lat"), F.col("_lng"))
+    bills = (places.where(F.col("middle_avg_bill").isNotNull() & ~F.isnan("middle_avg_bill"))
+             .crossJoin(F.broadcast(centre)).where("_lat IS NOT NULL")
+             .select(F.floor(far / 1000).cast("int").alias("km"), "middle_avg_bill"))
+    found = value_profile(bills, "middle_avg_bill", [0.5], by=["km"], names=["median_bill"], stddev=False)
+    return found.select("km", F.col("count").alias("outlets"), F.col("mean").alias("mean_bill"), "median_bill").orderBy("km")
+
+
+def site_competition(cleaned: DataFrame, within_m: float = 500.0) -> DataFrame:
+    """Rivals of the same category within walking distance, per district and category.
+
+    Outlets at one point are counted first.  Points are then filed in cubes with
+    edges of ``within_m``, in coordinates from the earth's centre, so that a
+    point meets only those of its own and the adjoining cubes, at the poles and
+    the date line too.
+    """
+    spots = located(cleaned).where(F.col("category").isNotNull())
+    lat, lng = F.radians("lat"), F.radians("lng")
+    axes = {"_x": F.cos(lat) * F.cos(lng), "_y": F.cos(lat) * F.sin(lng), "_z": F.sin(lat)}
+    points = spots.groupBy("category", "lat", "lng").agg(F.count("*").alias("_n")).withColumns(
+        {k: F.floor(v * EARTH_RADIUS_M / within_m) for k, v in axes.items()})
+    around = points
+    for axis in axes:
+        around = around.withColumn(axis, F.explode(F.array(*[F.col(axis) + step for step in (-1, 0, 1)])))
+    other = points.withColumnsRenamed({"lat": "_lat", "lng": "_lng"})
+    near = around.drop("_n").join(other, ["category", *axes]).where(
+        distance_m(F.col("lat"), F.col("lng"), F.col("_lat"), F.col("_lng")) <= within_m)
+    rivals = near.groupBy("category", "lat", "lng").agg((F.sum("_n") - 1).alias("_rivals"))
+    return (spots.where(F.col("district").isNotNull()).groupBy("district", "category", "lat", "lng").agg(F.count("*").alias("_n"))
+            .join(rivals, ["category", "lat", "lng"]).groupBy("district", "category").agg(
+                F.sum("_n").alias("outlets"), F.try_divide(F.sum(F.col("_n") * F.col("_rivals")), F.sum("_n")).alias("mean_rivals"),
+                F.max("_rivals").alias("most_rivals"),
+                F.coalesce(F.sum(F.when(F.col("_rivals") == 0, F.col("_n"))), F.lit(0)).cast("bigint").alias("without_rivals"))
+            .orderBy(F.col("mean_rivals").desc(), "district", "category"))
+
+
 # ---------------------------------------------------------------------- study
 
 def study(outlets: DataFrame, prices: DataFrame, raw: DataFrame) -> DataFrame:
@@ -690,6 +793,18 @@ def food_category_price_gap(spark: SparkSession, root: str) -> DataFrame:
     return category_price_gap(_clean(spark, root))
 
 
+def food_hours_profile(spark: SparkSession, root: str) -> DataFrame:
+    return hours_profile(_clean(spark, root), read_table(spark, root, "outlet_hours"))
+
+
+def food_bill_by_distance(spark: SparkSession, root: str) -> DataFrame:
+    return bill_by_distance(_clean(spark, root))
+
+
+def food_site_competition(spark: SparkSession, root: str) -> DataFrame:
+    return site_competition(_clean(spark, root))
+
+
 def food_study(spark: SparkSession, root: str) -> DataFrame:
     return study(read_table(spark, root, "outlets"), read_table(spark, root, "outlet_prices"),
                  load(spark, root))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import month_start, pct, round_half_up
 from ledgerlens.operators.quantiles import median, quartiles
-from ledgerlens.operators.shares import flag_rate, reach, top_groups, union_all
+from ledgerlens.operators.shares import flag_rate, reach, top_groups
 from ledgerlens.sources.tables import read_table
 
 PCT = "decimal(10,2)"
@@ -169,33 +169,54 @@ def hot_buyers(purchases: DataFrame, k: int = 10) -> DataFrame:
     Every purchase row counts, repeated deliveries included, as in the rest
     of the study.  One read feeds all three aggregates: grouping sets over
     buyer, item and the grand total.  The map-side partial aggregate folds a
-    hot buyer or item into one row per task before the shuffle, the top-k
-    is merged per task, and only the one-row total is broadcast.
+    hot buyer or item into one row per task before the shuffle, and each task
+    keeps its first ``k`` groups before they are ranked together.
     """
     g = purchases.groupingSets([["id"], ["item_code"], []], "id", "item_code").agg(
         F.count("*").alias("purchases"), F.sum("amount").alias("amount"),
         F.grouping_id().alias("_gid"))
-    totals = g.where(F.col("_gid") == 3).select(F.col("purchases").alias("_all_rows"),
-                                                F.col("amount").alias("_all_amount"))
-    order = [F.col("purchases").desc(), F.col("key").asc()]
-    tops = []
-    for dimension, key, gid in (("buyer", "id", 1), ("item", "item_code", 2)):
-        top = (g.where(F.col("_gid") == gid)
-               .select(F.lit(dimension).alias("dimension"), F.col(key).alias("key"),
-                       "purchases", "amount")
-               .orderBy(*order).limit(k))
-        tops.append(top)
-    w = Window.partitionBy("dimension").orderBy(*order)
+    named = g.select(F.element_at(F.array(F.lit("buyer"), F.lit("item"), F.lit("all")), F.col("_gid").cast("int")).alias("dimension"),
+                     F.coalesce("id", "item_code").alias("key"), "purchases", "amount")
+    w = Window.partitionBy("dimension").orderBy(F.col("purchases").desc(), F.col("key").asc())
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = union_all(tops).crossJoin(F.broadcast(totals))
+    everything = Window.partitionBy()
+    is_total = F.col("dimension") == "all"
+    ranked = named.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k).withColumns({
+        "_all_rows": F.max(F.when(is_total, F.col("purchases"))).over(everything),
+        "_all_amount": F.max(F.when(is_total, F.col("amount"))).over(everything)}).where(~is_total)
     return (ranked.select(
-        "dimension", F.row_number().over(w).cast("int").alias("rank"), "key",
+        "dimension", F.col("_rank").cast("int").alias("rank"), "key",
         F.col("purchases").cast("bigint"), pct("purchases", "_all_rows").alias("purchases_pct"),
         "amount", pct("amount", "_all_amount").alias("amount_pct"),
         pct(F.sum("purchases").over(running), "_all_rows").alias("cumulative_purchases_pct"))
         .orderBy("dimension", "rank"))
 
 
+def player_trades(purchases: DataFrame) -> DataFrame:
+    """Every player's purchases and sales, trades with itself and trading partners.
+
+    Whole-row copies count once; an unknown amount adds nothing.  Purchases are
+    first folded to one row per buyer and seller, then each pair is seen from
+    both sides, so the number of rows of a hot player is that of its partners.
+    """
+    amount = F.coalesce(F.nanvl("amount", F.lit(None).cast("double")), F.lit(0.0))
+    pairs = (purchases.distinct().groupBy("id", "seller_id")
+             .agg(F.count("*").alias("n"), F.sum(amount).alias("amount")))
+    none, nothing = F.lit(0).cast("bigint"), F.lit(0.0)
+    sides = pairs.select(F.inline(F.array(*(
+        F.struct(F.col(player).alias("player_id"), F.col(other).alias("other"), bought.alias("purchases"),
+                 spent.alias("spent"), sold.alias("sales"), earned.alias("earned"))
+        for player, other, bought, spent, sold, earned in (
+            ("id", "seller_id", F.col("n"), F.col("amount"), none, nothing),
+            ("seller_id", "id", none, nothing, F.col("n"), F.col("amount")))))))
+    sums = [F.sum(c).alias(c) for c in ("purchases", "spent", "sales", "earned")]
+    itself = F.col("player_id") == F.col("other")
+    return (sides.where("player_id IS NOT NULL").groupBy("player_id", "other").agg(*sums)
+            .groupBy("player_id").agg(
+                *sums, F.coalesce(F.sum(F.when(itself, F.col("purchases"))), none).alias("self_trades"),
+                F.count_if(~itself).alias("partners")))
+
+
 def study(players: DataFrame, purchases: DataFrame) -> DataFrame:
     from ledgerlens.plans.study import as_report_rows
 
@@ -249,5 +270,9 @@ def game_hot_buyers(spark: SparkSession, root: str) -> DataFrame:
     return hot_buyers(read_table(spark, root, "game_purchases"))
 
 
+def game_player_trades(spark: SparkSession, root: str) -> DataFrame:
+    return player_trades(read_table(spark, root, "game_purchases"))
+
+
 def game_study(spark: SparkSession, root: str) -> DataFrame:
     return study(read_table(spark, root, "players"), read_table(spark, root, "game_purchases"))

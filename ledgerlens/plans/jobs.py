@@ -156,6 +156,31 @@ def remote_share(vacancies: DataFrame, remote: str = REMOTE_SCHEDULE) -> DataFra
             .drop("_area_size"))
 
 
+def skill_pairs(vacancies: DataFrame, cols: Sequence[str] = SKILL_COLUMNS) -> DataFrame:
+    """Skills named in the same posting, with how much more often than by chance.
+
+    Spellings are folded as in :func:`skill_mentions`.  Per pair, the first in
+    code-point order first: postings that name both, and ``lift``, that number
+    over the one expected if the two were independent.  A posting yields each
+    of its skills as a pair with itself, so one aggregate gives the counts of
+    pairs and of single skills.
+    """
+    skills = F.array_sort(F.array_distinct(F.filter(F.array(*[normalize_text(c) for c in cols]),
+                                                    lambda x: x.isNotNull() & (x != ""))))
+    pairs = F.flatten(F.transform("skills", lambda a: F.transform(
+        F.filter("skills", lambda b: b >= a), lambda b: F.struct(a.alias("skill_a"), b.alias("skill_b")))))
+    g = vacancies.select(skills.alias("skills")).select(F.inline(pairs)).groupBy("skill_a", "skill_b").agg(
+        F.count("*").alias("postings"))
+    alone = F.when(F.col("skill_a") == F.col("skill_b"), F.col("postings"))
+    chance = (F.max(alone).over(Window.partitionBy("skill_a")).cast("double")
+              * F.max(alone).over(Window.partitionBy("skill_b")))
+    total = vacancies.agg(F.count("*").alias("_all"))
+    return (g.withColumn("_chance", chance).where(F.col("skill_a") != F.col("skill_b"))
+            .crossJoin(F.broadcast(total))
+            .select("skill_a", "skill_b", "postings", (F.col("postings") * F.col("_all") / F.col("_chance")).alias("lift"))
+            .orderBy(F.col("postings").desc(), "skill_a", "skill_b"))
+
+
 def study(vacancies: DataFrame) -> DataFrame:
     from ledgerlens.plans.study import as_report_rows
 
@@ -230,5 +255,9 @@ def jobs_remote_share(spark: SparkSession, root: str) -> DataFrame:
     return remote_share(_vac(spark, root))
 
 
+def jobs_skill_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return skill_pairs(_vac(spark, root))
+
+
 def jobs_study(spark: SparkSession, root: str) -> DataFrame:
     return study(_vac(spark, root))

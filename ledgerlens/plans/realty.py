@@ -30,6 +30,7 @@ from ledgerlens.functions.columns import band, band_order, round_half_up
 from ledgerlens.operators.keys import join_on_keys
 from ledgerlens.operators.quantiles import exact_quantiles
 from ledgerlens.operators.timeseries import open_close_flow
+from ledgerlens.session import materialize
 from ledgerlens.sources.tables import read_table
 
 # The core city and the three satellite towns kept in the population, and
@@ -122,13 +123,13 @@ def time_on_market(pop: DataFrame) -> DataFrame:
     g = src.groupBy(*keys).agg(
         F.count("*").alias("listings"), F.avg("price_per_m2").alias("avg_price_per_m2"),
         F.avg("total_area").alias("avg_total_area"), F.avg("rooms").alias("avg_rooms"))
-    med_price = exact_quantiles(src, "price_per_m2", [0.5], by=keys,
-                                names=["median_price_per_m2"]).drop("n")
-    med_area = exact_quantiles(src, "total_area", [0.5], by=keys,
-                               names=["median_total_area"]).drop("n")
-    region_rows = g.groupBy("region").agg(F.sum("listings").alias("_region_rows"))
-    out = join_on_keys(join_on_keys(g, med_price, keys, "left"), med_area, keys, "left")
-    out = out.join(region_rows, "region")
+    measures = [F.struct(F.lit(c).alias("measure"), F.col(c).alias("v")) for c in ("price_per_m2", "total_area")]
+    med = exact_quantiles(src.select(*keys, F.inline(F.array(*measures))), "v", [0.5],
+                          by=[*keys, "measure"], names=["_median"])
+    med = med.groupBy(*keys).agg(*[F.max(F.when(F.col("measure") == c, F.col("_median"))).alias(f"median_{c}")
+                                   for c in ("price_per_m2", "total_area")])
+    out = join_on_keys(g, med, keys, "left").withColumn(
+        "_region_rows", F.sum("listings").over(Window.partitionBy("region")))
     res = out.select(
         "region", "band", F.col("listings").cast("bigint"),
         _r2(F.lit(100.0) * F.col("listings") / F.col("_region_rows")).alias("share_in_region"),
@@ -266,10 +267,29 @@ def price_by_rooms(pop: DataFrame) -> DataFrame:
             .orderBy(F.when(F.col("region") == "core", 0).otherwise(1), "rooms"))
 
 
+def open_valuation(pop: DataFrame) -> DataFrame:
+    """Every listing still on the market against sold ones of its city and room count.
+
+    A listing is open while its days on the market are unknown.  It is compared
+    with the exact median price per square metre of all listings that were
+    sold after at least part of a day; ``price_ratio`` above 1 means dearer.
+    The medians form one row per city and room count, both bounded by the
+    population.
+    """
+    known = lambda c: F.nanvl(c, F.lit(None).cast("double"))
+    rows = pop.select("id", "city", "rooms", known("days_exposition").alias("days"),
+                      (known("last_price") / F.col("total_area")).alias("price_per_m2"))
+    keys = ["city", "rooms"]
+    sold = exact_quantiles(rows.where("days > 0"), "price_per_m2", [0.5], by=keys, names=["median_price_per_m2"])
+    return rows.where("days IS NULL").join(sold, keys, "left").select(
+        "id", "city", "rooms", "price_per_m2", F.coalesce("n", F.lit(0)).cast("bigint").alias("comparables"),
+        "median_price_per_m2", F.try_divide("price_per_m2", "median_price_per_m2").alias("price_ratio"))
+
+
 def study(t: dict[str, DataFrame]) -> DataFrame:
     from ledgerlens.plans.study import as_report_rows
 
-    pop = population(t)
+    pop = materialize(population(t))
     return as_report_rows({"time_on_market": time_on_market(pop),
                            "seasonality": seasonality(pop)})
 
@@ -302,5 +322,9 @@ def realty_price_by_rooms(spark: SparkSession, root: str) -> DataFrame:
     return price_by_rooms(population(load(spark, root)))
 
 
+def realty_open_valuation(spark: SparkSession, root: str) -> DataFrame:
+    return open_valuation(population(load(spark, root)))
+
+
 def realty_study(spark: SparkSession, root: str) -> DataFrame:
     return study(load(spark, root))

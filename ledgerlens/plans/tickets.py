@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import (
-    band, band_order, exact_mean, int_quotient, month_start, pct, ratio, round_half_up,
+    WHITESPACE_RUN, band, band_order, exact_mean, int_quotient, month_start, pct, ratio, round_half_up,
 )
 from ledgerlens.operators.profile import (
     cardinality, date_coverage, frequencies, key_audit, null_counts, row_counts, rule_audit,
@@ -35,6 +35,7 @@ from ledgerlens.operators.shares import metric_table, rare_groups, share, union_
 from ledgerlens.operators.timeseries import (
     activity_distribution, arrival_lag, by_period, cohort_activity, first_seen,
 )
+from ledgerlens.session import new_folder
 from ledgerlens.sources.tables import read_table, read_table_in_order
 
 MONEY_SUM = "decimal(38,2)"
@@ -142,15 +143,20 @@ def top_orders(orders: DataFrame, k: int = 10) -> DataFrame:
             .limit(k))
 
 
-def rule_audit_report(orders: DataFrame) -> DataFrame:
-    """Rows breaking four plausibility rules on revenue, total and tickets."""
+def plausibility_rules() -> dict[str, F.Column]:
+    """Conditions on revenue, total and tickets that a sound order line never meets."""
     r, tot, tk = F.col("revenue"), F.col("total"), F.col("tickets_count")
-    return rule_audit(orders, {
+    return {
         "revenue_gt_total": r > tot,
         "invalid_tickets": tk <= 0,
         "free_orders_with_tickets": (tot == 0) & (tk > 0),
         "null_revenue_but_total_exists": r.isNull() & tot.isNotNull(),
-    })
+    }
+
+
+def rule_audit_report(orders: DataFrame) -> DataFrame:
+    """Rows breaking each of the plausibility rules."""
+    return rule_audit(orders, plausibility_rules())
 
 
 def duplicate_deliveries(orders: DataFrame) -> DataFrame:
@@ -537,6 +543,73 @@ def kpi_summary(orders: DataFrame) -> DataFrame:
                               "avg_tickets", "max_revenue", "min_revenue"])
 
 
+def with_place(rows: DataFrame, t: dict[str, DataFrame], event_col: str = "event_id") -> DataFrame:
+    """Attach show name, event type, city and region; rows without a match stay."""
+    shows = t["shows"].select(F.col("event_id").alias("_event"), "event_name_code", "event_type_main", "city_id")
+    return (rows.join(shows, F.col(event_col) == F.col("_event"), "left")
+            .join(F.broadcast(t["ticket_cities"]), "city_id", "left")
+            .join(F.broadcast(t["ticket_regions"]), "region_id", "left").drop("_event", "city_id", "region_id"))
+
+
+def order_mart(t: dict[str, DataFrame]) -> DataFrame:
+    """Distinct order lines with their place and ``broken_rules``, the names of the
+    plausibility rules that a line breaks.
+
+    Grouping on all columns spreads a hot show or user over all tasks.
+    """
+    rules = [F.when(rule, F.lit(name)) for name, rule in plausibility_rules().items()]
+    lines = t["ticket_orders"].distinct()
+    return (with_place(lines, t)
+            .withColumn("event_type", F.regexp_replace(F.lower("event_type_main"), f"^{WHITESPACE_RUN}|{WHITESPACE_RUN}$", ""))
+            .select(*lines.columns, "event_name_code", "event_type", "city_name", "region_name",
+                    F.array_compact(F.array(*rules)).alias("broken_rules")))
+
+
+def write_order_mart(t: dict[str, DataFrame], folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write the mart under ``folder`` and return its clean and its quarantined lines.
+
+    One pass over the orders writes both, as the partitions
+    ``quarantined=false`` and ``quarantined=true`` of one Parquet table.  The
+    folder must not exist yet.
+    """
+    mart = order_mart(t)
+    mart.withColumn("quarantined", F.size("broken_rules") > 0).write.partitionBy("quarantined").parquet(folder)
+    written = mart.sparkSession.read.schema(f"{mart._jdf.schema().toDDL()}, quarantined boolean").parquet(folder)
+    return (written.where("NOT quarantined").drop("broken_rules", "quarantined"),
+            written.where("quarantined").drop("quarantined"))
+
+
+def user_profiles(t: dict[str, DataFrame]) -> DataFrame:
+    """One row per paying user: orders, tickets, revenue, first and last day, how
+    and where the first order was made, and whether the user came back.
+
+    A user's rows are folded into one before the shuffle, so a hot user costs
+    one row per task; shows are joined to the users' first orders only.
+    """
+    lines = paid(t["ticket_orders"]).where(F.col("user_id").isNotNull()).distinct()
+    place = [x for c in ("created_ts_msk", "order_id", "event_id", "device_type_canonical")
+             for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    users = lines.groupBy("user_id").agg(
+        F.count_distinct("order_id").alias("orders"), F.sum("tickets_count").alias("tickets"),
+        F.sum("revenue").cast(MONEY_SUM).alias("revenue"), F.min("created_dt_msk").alias("first_day"),
+        F.max("created_dt_msk").alias("last_day"), F.min(F.struct(*place)).alias("_first"))
+    users = users.withColumns({"_event_id": F.col("_first.event_id"), "first_device": F.col("_first.device_type_canonical")})
+    return with_place(users, t, "_event_id").select(
+        "user_id", "orders", "tickets", "revenue", "first_day", "last_day", "first_device",
+        F.col("event_type_main").alias("first_event_type"), F.col("region_name").alias("first_region"),
+        (F.col("orders") >= 2).alias("returned"))
+
+
+def return_factors(profiles: DataFrame) -> DataFrame:
+    """Returning users by device, event type and region of their first order."""
+    factors = [F.struct(F.lit(name).alias("factor"), F.col(f"first_{name}").alias("value"))
+               for name in ("device", "event_type", "region")]
+    g = profiles.select("returned", F.inline(F.array(*factors))).groupBy("factor", "value").agg(
+        F.count("*").alias("users"), F.count_if("returned").alias("returned_users"))
+    return (g.withColumn("return_pct", pct("returned_users", "users"))
+            .orderBy("factor", F.col("users").desc(), F.col("value").asc_nulls_last()))
+
+
 def study(t: dict[str, DataFrame]) -> DataFrame:
     """Every report of the study as ``(report, row_number, row_json)`` rows."""
     from ledgerlens.plans.study import as_report_rows
@@ -556,6 +629,17 @@ def study(t: dict[str, DataFrame]) -> DataFrame:
         "weekday_kpis": weekday_kpis(o), "revenue_bands": revenue_bands(o),
         "engagement": engagement(o), "new_users": new_users(o), "hourly": hourly(o),
         "kpi_summary": kpi_summary(o),
+        "device_values": value_counts(o, "device_type_canonical", "device_types"),
+        "currency_values": value_counts(o, "currency_code", "currencies"),
+        "age_values": value_counts(o, "age_limit", "age_limits", order="key_asc", keep_null=False),
+        "city_values": value_counts(t["ticket_cities"], "city_name", "cities", order="key_asc"),
+        "region_values": value_counts(t["ticket_regions"], "region_name", "regions", order="key_asc"),
+        "mix_device": mix_by_rows(o, "device_type_canonical"),
+        "mix_currency": mix_by_rows(o, "currency_code"), "mix_cinema": mix_by_rows(o, "cinema_circuit"),
+        "top_orders": top_orders(o), "share_event_type": share_event_type(o, s),
+        "share_device": share_device(o), "rare_event_types": rare_event_types(o, s),
+        "rare_operators": rare_operators(o), "revenue_event_type": revenue_event_type(o, s),
+        "revenue_device": revenue_device(o),
     })
 
 
@@ -760,5 +844,19 @@ def tickets_daily_region_revenue(spark: SparkSession, root: str) -> DataFrame:
             .orderBy("day", "region_name"))
 
 
+def tickets_order_mart(spark: SparkSession, root: str) -> DataFrame:
+    """The clean lines of an order mart written to a new folder beside the checkpoints."""
+    clean, _ = write_order_mart(load(spark, root), new_folder(spark, "order-mart"))
+    return clean
+
+
+def tickets_user_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return user_profiles(load(spark, root))
+
+
+def tickets_return_factors(spark: SparkSession, root: str) -> DataFrame:
+    return return_factors(user_profiles(load(spark, root)))
+
+
 def tickets_study(spark: SparkSession, root: str) -> DataFrame:
     return study(load(spark, root))

@@ -61,6 +61,7 @@ SCHEMAS: dict[str, T.StructType] = {
                        ("rating", S), ("chain", S), ("seats", S)),
     "outlet_prices": _schema(("id", S), ("price", S), ("avg_bill", S),
                              ("middle_avg_bill", D), ("middle_coffee_cup", D)),
+    "outlet_hours": _schema(("id", S), ("hours", S)),
 }
 
 # Lookup tables whose size does not grow with the data; safe to broadcast.

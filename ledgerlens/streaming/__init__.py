@@ -1,9 +1,6 @@
 """Incremental reports over order files that keep arriving."""
 
 from ledgerlens.streaming.revenue import (
-    daily_region_revenue, lateness_for, order_stream, region_lookup,
-    start_daily_region_revenue,
+    by_region, daily_region_revenue, daily_show_revenue, lateness_for, order_stream, read_daily_region_revenue,
+    region_lookup, start_daily_show_revenue,
 )
-
-__all__ = ["daily_region_revenue", "lateness_for", "order_stream", "region_lookup",
-           "start_daily_region_revenue"]

@@ -12,9 +12,11 @@ of that report for such a feed:
   out; the others carry an event-time watermark of ``lateness``;
 * whole-row copies are dropped within the watermark, so the state kept for
   de-duplication is bounded by the lateness, not by the feed's length;
-* paid rows (revenue > 0) are joined to the show, city and region tables,
-  which are read as static tables;
-* rows, tickets and revenue are summed per region and calendar day.
+* rows, tickets and revenue of paid rows (revenue > 0) are summed per show
+  and calendar day, and each day is written once it is closed;
+* the report sums these few figures per region when it is read, with the
+  show, city and region tables as they are then.  A show that is added after
+  the stream has started, or after its first orders, is counted like any other.
 
 Distinct order counts are not kept: an exact distinct count over an open
 stream needs unbounded state, so the streaming report counts order rows.
@@ -65,9 +67,8 @@ def lateness_for(lag_profile: DataFrame, keep_pct: float = 100.0,
     return f"{int(row['d']) + margin_days} days"
 
 
-def daily_region_revenue(orders: DataFrame, lookup: DataFrame,
-                         lateness: str = LATENESS) -> DataFrame:
-    """Paid rows, tickets and revenue per region and day of the order timestamp.
+def daily_show_revenue(orders: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Paid rows, tickets and revenue per show and day of the order timestamp.
 
     Works on a stream or on a table; on a stream the watermark bounds both
     the de-duplication state and the open day windows.
@@ -79,20 +80,30 @@ def daily_region_revenue(orders: DataFrame, lookup: DataFrame,
              .withWatermark("_event_time", lateness))
     unique = (timed.dropDuplicatesWithinWatermark() if orders.isStreaming
               else timed.dropDuplicates())
-    paid = unique.where(F.col("revenue") > 0).join(lookup, "event_id")
     day = F.window("_event_time", "1 day")
-    return (paid.groupBy("region_name", day.alias("day"))
+    return (unique.where(F.col("revenue") > 0).groupBy("event_id", day.alias("day"))
             .agg(F.count("*").alias("order_rows"),
                  F.sum("tickets_count").cast("bigint").alias("tickets_sold"),
                  F.sum("revenue").cast("decimal(38,2)").alias("total_revenue"))
-            .select("region_name", F.date_from_unix_date(F.floor(F.unix_seconds("day.start") / 86_400).cast("int")).alias("day"),
+            .select("event_id", F.date_from_unix_date(F.floor(F.unix_seconds("day.start") / 86_400).cast("int")).alias("day"),
                     "order_rows", "tickets_sold", "total_revenue"))
 
 
-def start_daily_region_revenue(spark: SparkSession, orders_folder: str, tables_root: str,
-                               sink: str, checkpoint: str, once: bool = False,
-                               lateness: str = LATENESS) -> StreamingQuery:
-    """Run the report as a Parquet sink in append mode.
+def by_region(per_show: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Daily figures of shows summed per region."""
+    return (per_show.join(lookup, "event_id").groupBy("region_name", "day")
+            .agg(F.sum("order_rows").alias("order_rows"), F.sum("tickets_sold").alias("tickets_sold"),
+                 F.sum("total_revenue").cast("decimal(38,2)").alias("total_revenue")))
+
+
+def daily_region_revenue(orders: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The region report over a closed order table."""
+    return by_region(daily_show_revenue(orders), lookup)
+
+
+def start_daily_show_revenue(spark: SparkSession, orders_folder: str, sink: str, checkpoint: str,
+                             once: bool = False, lateness: str = LATENESS) -> StreamingQuery:
+    """Write the daily figures of every show to a Parquet sink in append mode.
 
     A day is written once the watermark has passed it, so each day appears
     exactly once with its final figures.  ``checkpoint`` must be shared
@@ -100,9 +111,13 @@ def start_daily_region_revenue(spark: SparkSession, orders_folder: str, tables_r
     restarted query resume without losing or repeating rows.  ``once``
     processes what is there and stops.
     """
-    report = daily_region_revenue(order_stream(spark, orders_folder),
-                                  region_lookup(spark, tables_root), lateness)
+    report = daily_show_revenue(order_stream(spark, orders_folder), lateness)
     writer = (report.writeStream.format("parquet").outputMode("append")
               .option("path", sink).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def read_daily_region_revenue(spark: SparkSession, sink: str, tables_root: str) -> DataFrame:
+    """The region report over the closed days that the stream has written to ``sink``."""
+    return by_region(spark.read.parquet(sink), region_lookup(spark, tables_root))

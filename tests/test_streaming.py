@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, rows_of
 from ledgerlens.plans.tickets import late_arrivals
 from ledgerlens.sources.tables import read_table, read_table_in_order
-from ledgerlens.streaming import daily_region_revenue, lateness_for, order_stream, region_lookup
+from ledgerlens.streaming import (
+    by_region, daily_region_revenue, daily_show_revenue, lateness_for, order_stream, read_daily_region_revenue,
+    region_lookup, start_daily_show_revenue,
+)
 
 
 def test_stream_matches_batch(spark, sf0001, tmp_path):
@@ -26,11 +29,11 @@ def test_stream_matches_batch(spark, sf0001, tmp_path):
         part.drop("_pos").coalesce(1).write.parquet(f"{feed}/part{i}")
     lookup = region_lookup(spark, sf0001)
 
-    stream = daily_region_revenue(order_stream(spark, f"{feed}/*", files_per_batch=1), lookup)
+    stream = daily_show_revenue(order_stream(spark, f"{feed}/*", files_per_batch=1))
     q = (stream.writeStream.format("memory").queryName("daily_revenue").outputMode("complete")
          .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
     q.awaitTermination(300)
-    got = spark.table("daily_revenue")
+    got = by_region(spark.table("daily_revenue"), lookup)
 
     want = daily_region_revenue(spark.read.parquet(f"{feed}/*"), lookup)
     assert got.count() > 0
@@ -46,17 +49,23 @@ def test_whole_row_copies_count_once(spark, sf0001):
     assert a == b
 
 
-def test_append_sink_writes_each_closed_day_once(spark, sf0001, tmp_path):
-    from ledgerlens.streaming import start_daily_region_revenue
+def test_closed_days_are_final_and_count_shows_added_later(spark, sf0001, tmp_path):
+    feed, out, tables = (str(tmp_path / name) for name in ("feed", "out", "tables"))
+    orders = read_table(spark, sf0001, "ticket_orders")
+    orders.coalesce(1).write.parquet(feed)
+    for name in ("ticket_cities", "ticket_regions"):
+        read_table(spark, sf0001, name).write.parquet(f"{tables}/{name}.parquet")
+    shows = read_table(spark, sf0001, "shows")
+    shows.where("event_id % 2 = 0").write.parquet(f"{tables}/shows.parquet")
+    start_daily_show_revenue(spark, feed, out, str(tmp_path / "ckpt"), once=True).awaitTermination(300)
+    before = rows_of(read_daily_region_revenue(spark, out, tables).toPandas())
 
-    feed = str(tmp_path / "feed")
-    read_table(spark, sf0001, "ticket_orders").coalesce(1).write.parquet(feed)
-    q = start_daily_region_revenue(spark, feed, sf0001, str(tmp_path / "out"),
-                                   str(tmp_path / "ckpt"), once=True)
-    q.awaitTermination(300)
-    out = spark.read.parquet(str(tmp_path / "out"))
-    keys = out.groupBy("region_name", "day").count()
-    assert keys.where("count > 1").count() == 0
+    shows.where("event_id % 2 != 0").write.mode("append").parquet(f"{tables}/shows.parquet")
+    got = read_daily_region_revenue(spark, out, tables)
+    closed = [r[0] for r in spark.read.parquet(out).select("day").distinct().collect()]
+    want = daily_region_revenue(orders, region_lookup(spark, sf0001)).where(F.col("day").isin(closed))
+    assert closed and rows_of(got.toPandas()) != before
+    assert_same_rows(rows_of(got.toPandas()), rows_of(want.toPandas()))
 
 
 def test_lateness_is_read_from_the_late_arrival_profile(spark, sf0001):
