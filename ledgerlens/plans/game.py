@@ -65,8 +65,8 @@ def amount_median(purchases: DataFrame) -> DataFrame:
 def item_popularity(purchases: DataFrame, actor: str = "seller_id") -> DataFrame:
     """Per item bought with a positive amount: sales and distinct actors, each
     with its share.  The actor share divides by the distinct actors over all
-    such purchases.  The actor column defaults to ``seller_id``, the column
-    the original analysis counted as the buyer."""
+    such purchases.  The actor is the
+    seller by default; pass ``id`` to count buyers."""
     r = reach(purchases.where(F.col("amount") > 0), "item_code", actor,
               count_col="item_sales_count", actors_col="item_unique_buyers")
     return (r.select("item_code", F.col("item_sales_count").cast("bigint"),
