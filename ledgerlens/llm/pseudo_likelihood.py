@@ -31,9 +31,9 @@ VOCABULARY = 30_000
 SIDES = np.array([-2, -1, 1, 2])
 HIDDEN = 16
 MASKED = 0.15
-ROUNDS = 1
+ROUNDS = 2
 BATCH = 1 << 11
-STEP = 512
+STEP = 256
 CHOICES = np.eye(CLASSES, dtype=np.float32)
 SHAPES = ((len(SIDES), CLASSES, HIDDEN), (HIDDEN, CLASSES), (CLASSES,))
 

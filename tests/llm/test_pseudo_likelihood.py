@@ -17,10 +17,15 @@ def sentence(rng):
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def texts(spark):
     rng = random.Random(1)
-    texts = [(i, " ".join(w for _ in range(40) for w in sentence(rng))) for i in range(800)]
-    return fit(spark.createDataFrame(texts, "doc_id long, text string").repartition(4), rounds=4)
+    rows = [(i, " ".join(w for _ in range(40) for w in sentence(rng))) for i in range(800)]
+    return spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+
+
+@pytest.fixture(scope="module")
+def model(texts):
+    return fit(texts)
 
 
 def test_order_matters_on_held_out_texts(spark, model):
@@ -32,6 +37,13 @@ def test_order_matters_on_held_out_texts(spark, model):
     assert sum(found[2 * i] > found[2 * i + 1] for i in range(100)) >= 98
 
 
+def test_training_goes_on_after_the_first_round(spark, texts, model):
+    rng = random.Random(3)
+    held_out = spark.createDataFrame([(i, " ".join(w for _ in range(20) for w in sentence(rng))) for i in range(100)], "doc_id long, text string")
+    whole, once = (score(held_out, m).agg({"log_likelihood": "sum"}).first()[0] for m in (model, fit(texts, rounds=1)))
+    assert whole > once + 100
+
+
 def test_words_of_a_class_sum_to_one(model):
     _, odds, total = _forward(model.weights, np.random.default_rng(0).integers(CLASSES, size=(50, 4)))
     assert np.allclose(odds.sum(axis=1), total) and (odds > 0).all()
