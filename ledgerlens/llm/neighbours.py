@@ -5,9 +5,10 @@ Vectors are filed under the centroids they are near to (Chen et al., "SPANN",
 and again, so the lists have about the same length.  A vector on the border
 between lists is filed in each of them.  The centroids and a graph that links
 each to its nearest ones fit in a worker's memory; a search walks the graph to
-the nearest centroids and opens the lists whose distance is within a ratio of
-the nearest one's.  Opened lists are compared with the queries block by block,
-in Spark tasks of bounded size.
+the nearest centroids and opens their lists.  How many it opens depends on the
+vectors: some of the queries are compared with all rows, and the number grows
+until it finds enough of their true neighbours.  Opened lists are compared with
+the queries block by block, in Spark tasks of bounded size.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ SAMPLE_ROWS = 50_000
 LIST_ROWS = 512
 MOST_LISTS = 4096
 BORDER_RATIO, BORDER_LISTS = 1.1, 4
-SEARCH_RATIO, SEARCH_LISTS = 1.5, 24
+LEAST_OPENED = 24
+RECALL, RECALL_QUERIES = 0.95, 256
 BLOCK_ROWS = 4096
 
 
@@ -121,8 +123,9 @@ def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 10, id_col: st
     postings = materialize(filed.mapInArrow(_file(index, BORDER_RATIO, BORDER_LISTS), schema))
     # equal query vectors are searched once, under their hash
     asking = rows.where(queries).select(F.col("vec_id").alias("query_id"), F.xxhash64("vector").alias("search"), "vector")
-    probes = asking.select(F.col("search").alias("vec_id"), "vector").dropDuplicates(["vec_id"]).mapInArrow(
-        _file(index, SEARCH_RATIO, SEARCH_LISTS), schema)
+    searches = asking.select(F.col("search").alias("vec_id"), "vector").dropDuplicates(["vec_id"])
+    opened = _lists_to_open(index, filed, postings, searches, k)
+    probes = searches.mapInArrow(_file(index, None, opened), schema)
     # long lists are dealt to several tasks, and many queries of one list are too
     parts = F.broadcast(postings.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parts")))
     block = postings.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")).drop("parts")
@@ -136,15 +139,62 @@ def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 10, id_col: st
             .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
 
 
-def _file(index: Centroids, ratio: float, most: int):
-    """Rows of the lists that a vector belongs to: the nearest, and others within ``ratio``."""
+def _lists_to_open(index: Centroids, filed: DataFrame, postings: DataFrame, searches: DataFrame, k: int) -> int:
+    """How many lists a search opens to find ``RECALL`` of the true neighbours of some of the queries."""
+    if len(index.points) <= LEAST_OPENED:
+        return len(index.points)
+    some = searches.orderBy(F.xxhash64("vec_id"), "vec_id").limit(RECALL_QUERIES).toArrow()
+    if not some.num_rows:
+        return LEAST_OPENED
+    vectors = np.array(some.column("vector").combine_chunks().flatten()).reshape(some.num_rows, -1)
+    nearest = Window.partitionBy("query").orderBy("score", "vec_id")
+    # the nearest row of all is the query itself or its copy
+    true = materialize(filed.mapInArrow(_compare_all(vectors, k + 1), "query int, vec_id long, score double")
+                       .withColumn("place", F.row_number().over(nearest)).where(F.col("place").between(2, k + 1)).select("query", "vec_id"))
+    places = postings.select("list", "vec_id").join(F.broadcast(true), "vec_id").select("query", "vec_id", "list").toPandas()
+    opened = LEAST_OPENED
+    while opened < len(index.points):
+        numbers = np.concatenate([index.search(vectors[at:at + 16].astype(np.float32), opened)[0] for at in range(0, len(vectors), 16)])
+        is_open = np.zeros((len(vectors), len(index.points)), dtype=bool)
+        np.put_along_axis(is_open, numbers, True, axis=1)
+        found = places.assign(found=is_open[places["query"], places["list"]]).groupby(["query", "vec_id"])["found"].any()
+        if not len(found) or found.mean() >= RECALL:
+            return opened
+        opened = opened * 5 // 4
+    return len(index.points)
+
+
+def _compare_all(queries: np.ndarray, k: int):
+    """The ``k`` rows of a partition that are nearest to each query."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, far = np.zeros((len(queries), 0), dtype=np.int64), np.zeros((len(queries), 0))
+        norms = (queries ** 2).sum(axis=1)[:, None]
         for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                part = batch.slice(at, 1024)
+            for at in range(0, batch.num_rows, BLOCK_ROWS):
+                part = batch.slice(at, BLOCK_ROWS)
+                vectors = part.column(1).flatten().to_numpy().reshape(part.num_rows, -1)
+                now = norms + (vectors ** 2).sum(axis=1) - 2 * queries @ vectors.T
+                far = np.concatenate([far, now], axis=1)
+                ids = np.concatenate([ids, np.tile(part.column(0).to_numpy(), (len(queries), 1))], axis=1)
+                if far.shape[1] > k:
+                    best = np.argpartition(far, k - 1, axis=1)[:, :k]
+                    far, ids = np.take_along_axis(far, best, axis=1), np.take_along_axis(ids, best, axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(np.arange(len(queries), dtype=np.int32), far.shape[1])), pa.array(ids.ravel()),
+                                          pa.array(far.ravel())], names=["query", "vec_id", "score"])
+    return run
+
+
+def _file(index: Centroids, ratio: float | None, most: int):
+    """Rows of the ``most`` lists nearest to a vector, or of those within ``ratio`` of the nearest one's distance."""
+    rows = max(1, min(1024, 24_576 // most))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, rows):
+                part = batch.slice(at, rows)
                 vectors = part.column(1).flatten().to_numpy().reshape(part.num_rows, -1).astype(np.float32)
                 numbers, far = index.search(vectors, most)
-                row, column = np.nonzero(far <= ratio * far[:, :1])
+                row, column = np.nonzero(np.isfinite(far) if ratio is None else far <= ratio * far[:, :1])
                 taken = part.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays([pa.array(numbers[row, column].astype(np.int32)), *taken.columns],
                                                  names=["list", "vec_id", "vector"])
@@ -153,12 +203,14 @@ def _file(index: Centroids, ratio: float, most: int):
 
 def _compare(k: int):
     def run(block: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        out = []
+        searches, found, scores = [], [], []
         if len(block) and len(asked):
             ids, vectors = block["vec_id"].to_numpy(), np.stack(block["vector"].to_numpy())
             for search, vector in zip(asked["vec_id"], asked["vector"]):
                 score = np.sqrt(((vectors - vector) ** 2).sum(axis=1))
                 order = np.lexsort((ids, score))[:k]
-                out.append(pd.DataFrame({"search": search, "vec_id": ids[order], "score": score[order]}))
-        return pd.concat(out) if out else pd.DataFrame({"search": [], "vec_id": [], "score": []})
+                searches.append(np.full(len(order), search))
+                found.append(ids[order])
+                scores.append(score[order])
+        return pd.DataFrame({name: np.concatenate(c) if c else [] for name, c in (("search", searches), ("vec_id", found), ("score", scores))})
     return run

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from ledgerlens.llm import neighbours
 from ledgerlens.llm.neighbours import nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, rank string"
@@ -33,6 +34,20 @@ def test_recall_and_scores(spark, spread):
     assert hits >= 0.9 * 10 * 110
 
 
+def test_recall_with_many_lists_of_unclustered_vectors(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_ROWS", 16)  # 750 lists from few rows
+    vectors = np.random.default_rng(5).normal(size=(12_000, 24)).astype(np.float32)
+    frame = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(vectors)], SCHEMA).repartition(6)
+    found = {}
+    for r in nearest_neighbours(frame, "vec_id % 100 = 0").collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for query in range(0, 12_000, 100):
+        far = np.linalg.norm(vectors - vectors[query], axis=1)
+        hits += len(found[query] & set(np.argsort(far)[1:11].tolist()))
+    assert hits >= 0.9 * 10 * 120
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, [1.0, 1.0]), (1, [1.0, 1.0]), (2, None), (3, [0.0, 0.0]), (4, [nan, 1.0]), (5, [inf, 1.0]),
