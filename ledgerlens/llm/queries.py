@@ -68,5 +68,4 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Pseudo-likelihood of every document under a model of all documents."""
-    docs = table(spark, folder, "documents")
-    return pseudo_likelihood.score(docs, pseudo_likelihood.fit(docs))
+    return pseudo_likelihood.fit_and_score(table(spark, folder, "documents"))

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from ledgerlens.llm.pseudo_likelihood import CLASSES, _forward, fit, score
+from ledgerlens.llm.pseudo_likelihood import fit, fit_vocabulary, log_chances, score, word_key
 
 
 def sentence(rng):
@@ -44,12 +44,31 @@ def test_training_goes_on_after_the_first_round(spark, texts, model):
     assert whole > once + 100
 
 
-def test_words_of_a_class_sum_to_one(model):
-    _, odds, total = _forward(model.weights, np.random.default_rng(0).integers(CLASSES, size=(50, 4)))
-    assert np.allclose(odds.sum(axis=1), total) and (odds > 0).all()
-    for group in {g for g, _ in model.vocabulary.words.values()}:
-        listed = sum(np.exp(p) for g, p in model.vocabulary.words.values() if g == group)
-        assert listed + np.exp(model.vocabulary.other[group]) == pytest.approx(1)
+def test_chances_sum_to_one(model):
+    words, tree = model.vocabulary, model.vocabulary.tree
+    rows = words.words.collect()
+    around = np.random.default_rng(0).integers(len(words.totals), size=(50, 4))
+    leaves = np.arange(1 << tree.depth)[:, None] >> np.arange(tree.depth)
+    reached = 1 + np.flatnonzero(((tree.paths()[1][1:] != 0) | (leaves & 1 == 0)).all(axis=1))
+    assert {r.group for r in rows} <= set(reached.tolist())
+    whole = sum(np.exp(log_chances(model.weights, tree, around, np.full(50, g))) for g in reached)
+    assert np.allclose(whole, 1, atol=1e-4)
+    for group in {r.group for r in rows}:
+        assert sum(r.n for r in rows if r.group == group) + 1 == words.totals[group]
+
+
+def test_every_word_is_counted_and_classes_follow_context(spark):
+    rng = random.Random(4)
+    texts = [" ".join(f"{a} {b}{rng.randrange(70_000)} {c}" for _ in range(100) for a, b, c in [rng.choice([("the", "n", "is"), ("we", "v", "it")])])
+             for _ in range(2000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    words = fit_vocabulary(docs.select(docs.text.cast("binary").alias("text")))
+    distinct = {w for t in texts for w in t.split()}
+    found = {r.key: r.group for r in words.words.collect()}
+    assert len(distinct) > 100_000 and found.keys() == {word_key(w.encode()) for w in distinct}
+    assert len(words.totals) > 129
+    nouns, verbs = ({found[word_key(w.encode())] for w in distinct if w[0] == kind and w[1:].isdigit()} for kind in "nv")
+    assert not nouns & verbs
 
 
 def test_odd_rows(spark, model):
