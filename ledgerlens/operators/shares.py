@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import pct
+from ledgerlens.session import materialize
 
 
 def with_totals(grouped: DataFrame, measures: Sequence[str], within: Sequence[str] = (),
@@ -60,14 +61,14 @@ def reach(df: DataFrame, item: str, actor: str, count_col: str = "events",
 
     One read: a rollup over ``item`` yields the per-item rows and the grand
     total row (told apart from a NULL item by its grouping id) from the same
-    aggregate.  A window over these grouped rows hands the total to the items.
+    aggregate.  The grouped rows are written once, and the total row is
+    broadcast back to the items, so no task gathers all of them.
     """
-    g = df.rollup(item).agg(F.count("*").alias(count_col),
+    g = materialize(df.rollup(item).agg(F.count("*").alias(count_col),
                             F.count_distinct(F.col(actor)).alias(actors_col),
-                            F.grouping_id().alias("_gid"))
-    total = lambda c: F.max(F.when(F.col("_gid") == 1, F.col(c))).over(Window.partitionBy())
-    return (g.withColumns({"_all_events": total(count_col), "_all_actors": total(actors_col)})
-            .where("_gid = 0").drop("_gid")
+                            F.grouping_id().alias("_gid")))
+    total = g.where("_gid = 1").select(F.col(count_col).alias("_all_events"), F.col(actors_col).alias("_all_actors"))
+    return (g.where("_gid = 0").drop("_gid").crossJoin(F.broadcast(total))
             .withColumn(count_col + "_pct", pct(F.col(count_col), F.col("_all_events")))
             .withColumn(actors_col + "_pct", pct(F.col(actors_col), F.col("_all_actors")))
             .drop("_all_events", "_all_actors"))

@@ -72,6 +72,12 @@ def test_shares_sum_to_100_and_reach_uses_global_distinct(spark):
     assert r["i2"]["events_pct"] == pytest.approx(50.0) and r["i2"]["actors_pct"] == pytest.approx(50.0)
 
 
+def test_reach_gathers_the_items_in_no_single_task(spark):
+    ev = spark.range(100).selectExpr("id % 10 AS item", "id AS actor")
+    plan = reach(ev, "item", "actor")._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "SinglePartition" not in plan
+
+
 def test_metric_table_reshapes_one_row(spark):
     row = spark.createDataFrame([(1, 2.5)], "a int, b double")
     assert [tuple(r) for r in metric_table(row, ["a", "b"]).collect()] == [("a", 1.0), ("b", 2.5)]
