@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import decontamination, line_dedup, mixing, neighbours, pii, pseudo_likelihood, quality, simhash
+from ledgerlens.llm import decontamination, line_dedup, minhash, mixing, neighbours, pii, pseudo_likelihood, quality, simhash
 from ledgerlens.sources.tables import table_path
 
 #: A labelled document is good if its prose is and nothing in it is toxic.
@@ -39,6 +39,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(table(spark, folder, "documents"))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document that shares most of its word pairs with another."""
+    return minhash.near_duplicates(table(spark, folder, "documents"))
+
+
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the lines that repeat earlier ones."""
     found = line_dedup.drop_repeated_lines(table(spark, folder, "documents"))
