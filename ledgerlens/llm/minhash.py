@@ -7,7 +7,9 @@ probability.  Documents that agree in a whole band of places are candidates.
 A candidate pair is judged batch by batch (Satuluri and Parthasarathy, "Bayesian
 LSH", 2012): after each batch of places the matches so far give a posterior of
 the similarity, and a pair leaves as soon as the chance that it is similar enough
-falls below a chosen miss probability.  Survivors are compared on their full sets.
+falls below a chosen miss probability.  This is part of the join's condition, on
+two bits per place, so the join returns survivors only.  They are compared on their
+full sets.
 
 Equal sets are one candidate.  Large groups of near copies share their bands with
 each other, so not every pair is looked at: each document is first compared with
@@ -19,14 +21,15 @@ of the remaining pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import accumulate
 from math import comb
+from operator import add, and_
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -37,10 +40,11 @@ from ledgerlens.session import materialize
 PERCENT = 80
 WORDS = 2
 BANDS, BAND_PLACES = 40, 5
-BATCH = 40
+BATCH = 32  # places per 64-bit word of a sketch, which holds two bits of each
 MISS = 1e-6
 PAIRS_PER_KEY = 4  # remaining pairs for each document and band from which no further round is needed
 SALTS = 16
+SKETCH_WORDS = BANDS * BAND_PLACES // BATCH
 
 _random = np.random.default_rng(12)
 MULTIPLIERS = _random.integers(1 << 62, size=BANDS * BAND_PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -73,18 +77,24 @@ def band_keys(places: np.ndarray) -> np.ndarray:
     return keys
 
 
+def sketch(places: np.ndarray) -> np.ndarray:
+    """Two bits of each place, packed into words; places beyond the last full word are left out."""
+    bits = ((places * MIXER) >> np.uint64(62))[:len(places) // BATCH * BATCH].reshape(-1, BATCH)
+    return np.bitwise_or.reduce(bits << np.arange(0, 64, 2, dtype=np.uint64), axis=1)
+
+
 def signatures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS) -> DataFrame:
-    """``(doc_id, n_shingles, set_key, keys, sketch)``; the sketch has a byte per place of the signature."""
-    kinds = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary()), ("keys", pa.list_(pa.int64())), ("sketch", pa.binary())])
+    """``(doc_id, n_shingles, set_key, keys, sketch)`` per row."""
+    kinds = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary()), ("keys", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))])
 
     def one(doc: int, text: bytes | None) -> tuple:
         found = shingle_set(text, words)
         if not found:
-            return doc, 0, b"", [], b""
+            return doc, 0, b"", [], []
         hashes = np.unique(np.fromiter(map(xxhash.xxh64_intdigest, found), dtype=np.uint64, count=len(found)))
         places = signature(hashes)
         return (doc, len(found), xxhash.xxh3_128_digest(hashes.tobytes()), band_keys(places).view(np.int64),
-                ((places * MIXER) >> np.uint64(56)).astype(np.uint8).tobytes())
+                sketch(places).view(np.int64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,17 +103,17 @@ def signatures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     return rows.where("doc_id IS NOT NULL").mapInArrow(
-        run, "doc_id long, n_shingles long, set_key binary, keys array<long>, sketch binary")
+        run, "doc_id long, n_shingles long, set_key binary, keys array<long>, sketch array<long>")
 
 
 def least_matches(compared: int, percent: int, miss: float) -> int:
-    """Fewest matches of ``compared`` sketch bytes that leave a chance of ``miss`` for a similar pair.
+    """Fewest matches of ``compared`` places of two sketches that leave a chance of ``miss`` for a similar pair.
 
     With all similarities equally likely beforehand, the chance of at least t
     after m of n matches is that of at most m successes in n + 1 trials of
-    probability t.  Different values share a byte once in 256 times.
+    probability t.  Different values share their two bits once in four times.
     """
-    t = percent / 100 + (1 - percent / 100) / 256
+    t = percent / 100 + (1 - percent / 100) / 4
     chances = accumulate(comb(compared + 1, m) * t ** m * (1 - t) ** (compared + 1 - m) for m in range(compared + 1))
     return next(m for m, chance in enumerate(chances) if chance >= miss or m == compared)
 
@@ -121,9 +131,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     marks = materialize(signatures(docs, id_col, text_col, words))
     firsts = materialize(marks.where("n_shingles > 0").groupBy("set_key").agg(
-        F.min(F.struct("doc_id", "keys", "sketch")).alias("one")).select("set_key", F.col("one.doc_id").alias("first"), "one.keys", "one.sketch"))
+        F.min(F.struct("doc_id", "n_shingles", "keys", "sketch")).alias("one")).select("set_key", F.col("one.doc_id").alias("first"), "one.*").drop("doc_id"))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    links = _links(firsts, texts, words, percent, miss)
+    links = _links(firsts.drop("set_key"), texts, words, percent, miss)
     found = firsts.join(connected_components(links), F.col("first") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "first").alias("component_id"))
     linked = marks.where("n_shingles > 0").join(found, "set_key").select("doc_id", "n_shingles", "component_id")
@@ -136,12 +146,12 @@ def _links(firsts: DataFrame, texts: DataFrame, words: int, percent: int, miss:
     keyed = firsts.select("first", F.explode("keys").alias("key"))
     shared = materialize(keyed.join(keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1").drop("size"), "key"))
     enough, before = PAIRS_PER_KEY * shared.count(), float("inf")
-    sketches = firsts.select(F.col("first").alias("id"), "sketch")
     links = shared.select(F.col("first").alias("a"), F.col("first").alias("b")).limit(0)
     turn = 0
     while True:
         groups = connected_components(links).withColumnRenamed("node", "first")
-        members = materialize(shared.join(groups, "first", "left").select("key", "first", F.coalesce("component", "first").alias("component")))
+        nodes = firsts.drop("keys").join(groups, "first", "left").withColumn("component", F.coalesce("component", "first"))
+        members = materialize(shared.join(nodes, "first"))
         # pairs of a band that no links connect have one end outside of its largest component
         sizes = members.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(
             F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("largest"))
@@ -155,54 +165,51 @@ def _links(firsts: DataFrame, texts: DataFrame, words: int, percent: int, miss:
         if last:
             ends = members.where("component != largest")
         else:
-            ends = members.groupBy("key").agg(F.min(F.struct(F.xxhash64("first", F.lit(turn)), "first", "component")).alias("one")).select("key", "one.*")
-        ends = ends.select("key", F.col("first").alias("b"), F.col("component").alias("other"))
-        pairs = members.join(ends, "key").where("component != other").select(F.col("first").alias("a"), "b")
+            ends = members.groupBy("key").agg(F.min(F.struct(F.xxhash64("first", F.lit(turn)), *members.columns)).alias("one")).select("one.*")
+        ends = ends.select("key", *(F.col(c).alias(f"{c}_b") for c in ("first", "n_shingles", "sketch", "component")))
+        likely = members.join(ends, "key").where("component != component_b").where(_may_be_similar(percent, miss))
         if last:
-            pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        likely = _with_both(pairs.distinct(), sketches, "sketch").mapInArrow(_judge(percent, miss), "a long, b long, matches int")
-        if not last:  # one confirmed link is enough to connect a document
+            likely = likely.select(F.greatest("first", "first_b").alias("a"), F.least("first", "first_b").alias("b")).distinct()
+        else:  # one confirmed link is enough to connect a document
             best = Window.partitionBy("a").orderBy(F.desc("matches"), "b")
+            likely = likely.select(F.col("first").alias("a"), F.col("first_b").alias("b"), _matches(SKETCH_WORDS).alias("matches"))
             likely = likely.withColumn("place", F.row_number().over(best)).where("place = 1")
         likely = materialize(likely.select("a", "b"))
         needed = likely.select(F.explode(F.array("a", "b")).alias("needed"))
         _, some = split_by_keys(texts, "id", needed, "needed")
-        confirmed = _with_both(likely, some.dropDuplicates(["id"]), "text").mapInArrow(_confirm(words, percent), "a long, b long")
+        confirmed = _with_texts(likely, some.dropDuplicates(["id"])).mapInArrow(_confirm(words, percent), "a long, b long")
         links = materialize(links.unionByName(confirmed))
         if last:
             return links
         before, turn = remaining, turn + 1
 
 
-def _with_both(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """Pairs with a column of both of their documents.
+def _matches(words: int) -> Column:
+    """Number of equal places in the first words of two sketches."""
+    def equal(word: int) -> Column:
+        apart = F.col("sketch")[word].bitwiseXOR(F.col("sketch_b")[word])
+        return F.bit_count(F.bitwise_not(apart.bitwiseOR(F.shiftrightunsigned(apart, 1))).bitwiseAND(F.lit(0x5555555555555555)))
+    return reduce(add, map(equal, range(words)))
 
-    The rows of a document that many pairs need are copied, so that these pairs
-    spread over several tasks.
-    """
-    out = pairs.select("a", "b", F.pmod(F.xxhash64("a", "b"), F.lit(SALTS)).alias("salt"))
-    for end in ("a", "b"):
-        copies = rows.join(out.select(F.col(end).alias("id"), "salt").distinct(), "id").select(
-            F.col("id").alias(end), "salt", F.col(column).alias(f"{column}_{end}"))
-        out = out.join(copies, [end, "salt"])
-    return out.select("a", "b", f"{column}_a", f"{column}_b")
 
+def _may_be_similar(percent: int, miss: float) -> Column:
+    """Whether the set sizes allow for enough overlap and no batch of places rules it out."""
+    sizes = 100 * F.least("n_shingles", "n_shingles_b") >= percent * F.greatest("n_shingles", "n_shingles_b")
+    batches = (_matches(words) >= least_matches(words * BATCH, percent, miss) for words in range(1, SKETCH_WORDS + 1))
+    return reduce(and_, batches, sizes)
 
-def _judge(percent: int, miss: float):
-    """Pairs that no batch of their sketches rules out, with the number of matches."""
-    places = BANDS * BAND_PLACES
-    checks = [(n, least_matches(n, percent, miss)) for n in range(BATCH, places + 1, BATCH)]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (np.frombuffer(b"".join(c.to_pylist()), dtype=np.uint8).reshape(-1, places) for c in batch.columns[2:])
-            left, matches, start = np.arange(len(a)), np.zeros(len(a), dtype=np.int32), 0
-            for end, least in checks:
-                matches[left] += (a[left, start:end] == b[left, start:end]).sum(axis=1, dtype=np.int32)
-                left, start = left[matches[left] >= least], end
-            kept = pa.array(left)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(kept), batch.column(1).take(kept), pa.array(matches[left])], names=["a", "b", "matches"])
-    return run
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs with the texts of both of their documents.
+
+    The text of a document that many pairs need is copied, so that these pairs
+    spread over several tasks.
+    """
+    out = pairs.withColumn("salt", F.pmod(F.xxhash64("a", "b"), F.lit(SALTS)))
+    for end in ("a", "b"):
+        copies = texts.join(out.select(F.col(end).alias("id"), "salt").distinct(), "id")
+        out = out.join(copies.select(F.col("id").alias(end), "salt", F.col("text").alias(f"text_{end}")), [end, "salt"])
+    return out.select("a", "b", "text_a", "text_b")
 
 
 def _confirm(words: int, percent: int):

@@ -76,4 +76,4 @@ def test_posterior_bound():
         least = least_matches(compared, 80, 1e-3)
         for matches, enough in ((least - 1, False), (least, True)):
             weight = grid ** matches * (1 - grid) ** (compared - matches)
-            assert (weight[grid >= 0.8 + 0.2 / 256].sum() / weight.sum() >= 1e-3) == enough
+            assert (weight[grid >= 0.8 + 0.2 / 4].sum() / weight.sum() >= 1e-3) == enough
