@@ -16,15 +16,11 @@ Two exact methods exist:
 
   1. count each distinct value (a partial aggregate, so a value repeated a
      billion times is one row);
-  2. cut each group's values into ~``buckets`` ranges with approximate
-     quantile boundaries (a mergeable sketch; only the boundaries are
-     approximate, never the answer);
-  3. count rows per bucket and turn them into exact rank offsets -- this
-     table has at most groups x buckets rows;
-  4. keep only the buckets that hold a wanted rank and rank the distinct
-     values inside them, so each window task sees about 1/buckets of a
-     group's distinct values;
-  5. read the values at the two neighbouring ranks and interpolate.
+  2. file each value in a bucket of values less than 0.3 % apart, and add up
+     the counts per bucket: this small table tells which buckets hold the
+     wanted ranks, and how many values come before;
+  3. number the values of those buckets only, and interpolate between the two
+     at the neighbouring ranks.
 
 The distributed method is the default.  The local one is for columns with a
 small fixed range of values, such as ratings or room counts; the caller knows
@@ -33,7 +29,10 @@ that from the column, not from the size of the data.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,103 +50,58 @@ def _names(probs: Sequence[float], names: Sequence[str] | None) -> list[str]:
 
 def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
                     by: Sequence[str] = (), names: Sequence[str] | None = None,
-                    method: str = "distributed", buckets: int = 64,
-                    accuracy: int = 2000) -> DataFrame:
+                    method: str = "distributed", buckets: int = 256,
+                    weight: str | None = None) -> DataFrame:
     """Exact continuous quantiles of ``value`` per ``by`` group.
 
     NULL values are ignored.  Returns one row per group that has at least one
     value (one row in all cases when ``by`` is empty), with the columns
     ``by``, ``n`` (non-NULL count) and one double column per probability.
-    ``method`` is ``local`` or ``distributed`` (see the module
-    notes).
+    ``method`` is ``local`` or ``distributed`` (see the module notes), which
+    has ``buckets`` buckets from each power of two to the next.
+    ``weight`` names a column that tells how often a row's value counts.
     """
     by = list(by)
     out = _names(probs, names)
     for p in probs:
         if not 0.0 <= p <= 1.0:
             raise ValueError(f"probability {p} outside [0, 1]")
+    if method not in ("local", "distributed"):
+        raise ValueError(f"unknown method {method!r}")
     v = F.col(value) if isinstance(value, str) else value
-    vals = df.select(*by, v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    count = F.sum(weight) if weight else F.count("*")
+    counts = df.where(v.isNotNull()).groupBy(*by, v.cast("double").alias("_v")).agg(count.alias("_c"))
 
     if method == "local":
-        vc = vals.groupBy(*by, "_v").agg(F.count("*").alias("_c"))
-        res = vc.groupBy(*by).agg(
+        res = counts.groupBy(*by).agg(
             F.sum("_c").alias("n"),
             F.percentile("_v", F.array(*[F.lit(float(p)) for p in probs]), F.col("_c"))
             .alias("_qs"))
         res = res.select(*by, F.col("n").cast("bigint").alias("n"),
                          *[F.col("_qs")[i].alias(nm) for i, nm in enumerate(out)])
-        if not by:
-            return _one_row(df, res, out)
-        return res
-    if method != "distributed":
-        raise ValueError(f"unknown method {method!r}")
-
-    # 1. distinct values with their multiplicity
-    vc = vals.groupBy(*by, "_v").agg(F.count("*").alias("_c"))
-
-    # 2. per-group size and approximate bucket boundaries over distinct values
-    fracs = [i / buckets for i in range(1, buckets)]
-    stats = vc.groupBy(*by).agg(
-        F.sum("_c").alias("n"),
-        F.percentile_approx("_v", fracs, accuracy).alias("_bounds"))
-
-    # rank targets: p * (n - 1) and its floor/ceil neighbours (0-based)
-    tgt = stats
-    for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (F.col("n") - 1)
-        tgt = (tgt.withColumn(f"_pos{i}", pos)
-               .withColumn(f"_lo{i}", F.floor(pos).cast("bigint"))
-               .withColumn(f"_hi{i}", F.ceil(pos).cast("bigint")))
-    tgt_small = tgt.drop("_bounds")
-
-    def _join_groups(left: DataFrame, right: DataFrame) -> DataFrame:
-        if by:
-            return join_on_keys(left, right, by)
-        return left.crossJoin(F.broadcast(right))
-
-    # bucket id = number of boundaries strictly below the value
-    vcb = _join_groups(vc, stats.select(*by, "_bounds")).withColumn(
-        "_b", _count_below(F.col("_bounds"), F.col("_v"), buckets - 1)).drop("_bounds")
-
-    # 3. exact rank offsets of each bucket (small table)
-    bc = vcb.groupBy(*by, "_b").agg(F.sum("_c").alias("_bc"))
-    w = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    bc = bc.withColumn("_bstart", F.sum("_bc").over(w) - F.col("_bc"))
-    bc = _join_groups(bc, tgt_small)
-    needed = None
-    for i in range(len(probs)):
-        for r in (f"_lo{i}", f"_hi{i}"):
-            hit = (F.col(r) >= F.col("_bstart")) & (F.col(r) < F.col("_bstart") + F.col("_bc"))
-            needed = hit if needed is None else needed | hit
-    wanted = bc.where(needed).select(*by, "_b", "_bstart")
-
-    # 4. rank distinct values inside the wanted buckets only
-    cand = (join_on_keys(vcb, wanted, by + ["_b"]) if by
-            else vcb.join(F.broadcast(wanted), "_b"))
-    w2 = (Window.partitionBy(*by, "_b").orderBy("_v")
-          .rowsBetween(Window.unboundedPreceding, 0))
-    cand = (cand.withColumn("_end", F.col("_bstart") + F.sum("_c").over(w2) - 1)
-            .withColumn("_start", F.col("_end") - F.col("_c") + 1))
-    cand = _join_groups(cand, tgt_small)
-
-    # 5. values at the neighbouring ranks, then interpolate
-    aggs = []
-    for i in range(len(probs)):
-        for r in (f"_lo{i}", f"_hi{i}"):
-            inside = (F.col(r) >= F.col("_start")) & (F.col(r) <= F.col("_end"))
-            aggs.append(F.max(F.when(inside, F.col("_v"))).alias(f"_v{r}"))
-    picked = cand.groupBy(*by).agg(*aggs)
-    res = _join_groups(tgt_small, picked) if by else tgt_small.crossJoin(picked)
-    cols = []
-    for i, nm in enumerate(out):
-        lo, hi = F.col(f"_v_lo{i}"), F.col(f"_v_hi{i}")
-        frac = F.col(f"_pos{i}") - F.col(f"_lo{i}")
-        cols.append(F.when(F.col("n") > 0, lo + frac * (hi - lo)).alias(nm))
-    res = res.select(*by, "n", *cols)
-    if not by:
-        return _one_row(df, res, out)
-    return res
+        return res if by else _one_row(df, res, out)
+
+    # buckets follow from the value alone, so Spark may compute them more than once
+    size = F.floor(F.log2(F.least(F.abs("_v"), F.lit(sys.float_info.max))) * buckets).cast("int")
+    lowest = -1100 * buckets  # below the size of every number but zero
+    counts = counts.withColumn("_bucket", F.when(F.col("_v") > 0, size - lowest).when(F.col("_v") < 0, lowest - size).otherwise(0))
+    group = Window.partitionBy(*by)
+    filled = (counts.groupBy(*by, "_bucket").agg(F.sum("_c").alias("_here"))
+              .withColumn("n", F.sum("_here").over(group))
+              .withColumn("_before", F.sum("_here").over(group.orderBy("_bucket")) - F.col("_here")))
+    at = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
+    ranks = [rank(pos).cast("bigint") for pos in at for rank in (F.floor, F.ceil)]
+    wanted = filled.where(reduce(or_, [(r >= F.col("_before")) & (r < F.col("_before") + F.col("_here")) for r in ranks]))
+
+    last = F.sum("_c").over(Window.partitionBy(*by, "_bucket").orderBy("_v")) + F.col("_before")
+    values = join_on_keys(counts, wanted.drop("_here"), [*by, "_bucket"]).withColumn("_last", last)
+    held = [F.max(F.when((r < F.col("_last")) & (r >= F.col("_last") - F.col("_c")), F.col("_v"))).alias(f"_{i}")
+            for i, r in enumerate(ranks)]
+    found = values.groupBy(*by).agg(F.max("n").alias("n"), *held)
+    res = found.select(*by, "n", *[
+        (F.col(f"_{2 * i}") + (at[i] - F.floor(at[i])) * (F.col(f"_{2 * i + 1}") - F.col(f"_{2 * i}"))).alias(nm)
+        for i, nm in enumerate(out)])
+    return res if by else _one_row(df, res, out)
 
 
 def value_profile(df: DataFrame, value: str | Column, probs: Sequence[float] = (0.25, 0.5, 0.75),
@@ -240,20 +194,6 @@ def quantile_table(df: DataFrame, specs: dict[str, tuple[str, float]],
     return out
 
 
-def _count_below(bounds: Column, v: Column, size: int) -> Column:
-    """Number of entries of the sorted array ``bounds`` (length ``size``)
-    below ``v``, as a binary search of nested CASE expressions (code
-    generated, unlike a lambda over the array)."""
-
-    def node(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(bounds[mid - 1] < v, node(mid, hi)).otherwise(node(lo, mid - 1))
-
-    return node(0, size)
-
-
 def quartiles(df: DataFrame, value: str, by: Sequence[str] = (), **kw) -> DataFrame:
     """``q1``, ``median`` and ``q3`` of ``value`` per group."""
     return exact_quantiles(df, value, [0.25, 0.5, 0.75], by=by,
@@ -285,18 +225,19 @@ def trim_quantile(df: DataFrame, limits: dict[str, float], population: DataFrame
     population = df if population is None else population
     fill_null = fill_null or {}
 
-    def val(frame: DataFrame, c: str) -> Column:
-        x = F.col(c)
-        return F.coalesce(x, F.lit(fill_null[c])) if c in fill_null else x
-
-    lim = None
-    for c, p in limits.items():
-        q = exact_quantiles(population.select(val(population, c).alias(c)), c, [p],
-                            names=[f"_lim_{c}"]).drop("n")
-        lim = q if lim is None else lim.crossJoin(q)
-    kept = df.crossJoin(F.broadcast(lim))
+    def val(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(fill_null[c])) if c in fill_null else F.col(c)
+
+    # one read of the population serves all columns
+    cells = F.array(*[F.struct(F.lit(c).alias("_k"), val(c).cast("double").alias("_x")) for c in limits])
+    cells = population.select(F.inline(cells))
+    found = exact_quantiles(cells, "_x", sorted(set(limits.values())), by=["_k"],
+                            names=[f"_p{i}" for i in range(len(set(limits.values())))])
+    place = {p: f"_p{i}" for i, p in enumerate(sorted(set(limits.values())))}
+    row = found.agg(*[F.max(F.when(F.col("_k") == c, F.col(place[p]))).alias(f"_lim_{c}") for c, p in limits.items()])
+    kept = df.crossJoin(F.broadcast(row))
     for c in limits:
-        kept = kept.where(val(kept, c) <= F.col(f"_lim_{c}"))
+        kept = kept.where(val(c) <= F.col(f"_lim_{c}"))
     return kept.drop(*[f"_lim_{c}" for c in limits])
 
 
@@ -328,16 +269,18 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), k: float = 1.5,
     """Box-plot numbers per group: quartiles, whiskers and outlier count.
 
     Whiskers are the furthest values still inside the fences; outliers are
-    values strictly outside them.  NULL values are ignored.
+    values strictly outside them.  NULL values are ignored.  All numbers come
+    from the distinct values and how often each occurs.
     """
-    vals = df.select(*by, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
-    f = iqr_fences(vals, "_x", k=k, by=by, **kw).drop("n")
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, F.col(value).cast("double").alias("_x")).agg(
+        F.count("*").alias("_n"))
+    f = iqr_fences(counts, "_x", k=k, by=by, weight="_n", **kw).drop("n")
     x = F.col("_x")
     inside = (x >= F.col("lower")) & (x <= F.col("upper"))
-    agg = _attach(vals, f, by).groupBy(*by).agg(
+    agg = _attach(counts, f, by).groupBy(*by).agg(
         F.min(F.when(inside, x)).alias("whisker_low"),
         F.max(F.when(inside, x)).alias("whisker_high"),
-        F.count_if(~inside).alias("outliers"))
+        F.coalesce(F.sum(F.when(~inside, F.col("_n"))), F.lit(0)).alias("outliers"))
     res = join_on_keys(f, agg, by) if by else f.crossJoin(agg)
     return res.select(*by, "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 

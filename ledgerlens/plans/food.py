@@ -36,7 +36,7 @@ from ledgerlens.operators.dedupe import duplicate_members, first_per_key, surplu
 from ledgerlens.operators.keys import join_on_keys
 from ledgerlens.operators.profile import describe, null_profile, schema_table
 from ledgerlens.operators.quantiles import (
-    box_stats, histogram, impute, iqr_fences, value_profile,
+    box_stats, histogram, impute, iqr_outliers, value_profile,
 )
 from ledgerlens.operators.segments import compare_segments
 from ledgerlens.operators.shares import share, top_groups
@@ -308,11 +308,9 @@ def seat_stats(cleaned: DataFrame) -> DataFrame:
 
 def seat_outliers(cleaned: DataFrame, k: float = 1.5) -> DataFrame:
     """Seat fences and the count and share (of all outlets) beyond them."""
-    f = iqr_fences(cleaned, "seats", k=k, method="local").select("lower", "upper")
-    x = F.col("seats")
-    r = cleaned.crossJoin(F.broadcast(f)).agg(
+    r = iqr_outliers(cleaned, "seats", k=k, method="local").agg(
         F.max("lower").alias("lower"), F.max("upper").alias("upper"), F.count("*").alias("_n"),
-        F.count_if((x < F.col("lower")) | (x > F.col("upper"))).alias("outliers"))
+        F.count_if("is_outlier").alias("outliers"))
     return r.select("lower", "upper", F.col("outliers").cast("bigint"),
                     round_half_even(pct("outliers", "_n"), 2).alias("pct"))
 
@@ -413,35 +411,38 @@ def rating_drilldown(cleaned: DataFrame, feature: str | None = None,
                      bins: int = 10, drivers: DataFrame | None = None) -> DataFrame:
     """Rating box-plot numbers per segment of one attribute.
 
-    The attribute defaults to the one most associated with rating (one small
-    row read back from ``drivers``, the ranking, computed when absent).
-    District is split into central and other; seats into equal-width bins;
-    any other attribute by its values.
+    The attribute defaults to the one most associated with rating, the first of
+    ``drivers`` (the ranking, computed when absent).  District is split into
+    central and other; seats into equal-width bins; any other attribute by its
+    values.  The segments of all attributes are built in one plan and joined
+    with the chosen name, so nothing runs before the result is asked for.
     """
+    frame = association_frame(cleaned)
     if feature is None:
         ranked = rating_drivers(cleaned) if drivers is None else drivers
-        top = ranked.where(F.col("phik").isNotNull()).first()
-        feature = top["feature"] if top else "district"
-    frame = association_frame(cleaned)
-    if feature == "district":
-        seg = F.when(is_central(), F.lit("central")).otherwise(F.lit("other"))
-    elif feature in INTERVAL_COLUMNS:
-        rng = frame.agg(F.min(feature).alias("_lo"), F.max(feature).alias("_hi"))
-        frame = frame.crossJoin(F.broadcast(rng))
-        width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-        idx = F.coalesce(F.floor(F.try_divide(F.col(feature) - F.col("_lo"), width)), F.lit(0))
-        idx = F.least(F.greatest(idx, F.lit(0)), F.lit(bins - 1))
-        lo = F.col("_lo") + idx * width
-        seg = F.format_string("%.1f-%.1f", lo, lo + width)
+        best = ranked.where(F.col("phik").isNotNull()).orderBy(F.desc("phik"), "feature").limit(1)
+        chosen = best.agg(F.coalesce(F.max("feature"), F.lit("district")).alias("feature"))
     else:
-        seg = F.col(feature).cast("string")
-    rows = frame.select(seg.alias("segment"), "rating").where(F.col("segment").isNotNull())
-    counts = rows.groupBy("segment").agg(F.count("rating").alias("count"),
-                                         F.avg("rating").alias("mean"))
-    box = box_stats(rows, "rating", by=["segment"], method="local")
-    return (join_on_keys(counts, box, ["segment"], "left")
-            .select(F.lit(feature).alias("feature"), "segment", "count", "mean", "q1",
-                    "median", "q3", "whisker_low", "whisker_high", "outliers")
+        chosen = frame.sparkSession.range(1).select(F.lit(feature).alias("feature"))
+    ranges = frame.agg(*[f(c).alias(f"_{name}_{c}") for c in INTERVAL_COLUMNS for name, f in (("lo", F.min), ("hi", F.max))])
+
+    def segment(c: str) -> F.Column:
+        if c == "district":
+            return F.when(is_central(), F.lit("central")).otherwise(F.lit("other"))
+        if c not in INTERVAL_COLUMNS:
+            return F.col(c).cast("string")
+        width = (F.col(f"_hi_{c}") - F.col(f"_lo_{c}")) / F.lit(float(bins))
+        idx = F.coalesce(F.floor(F.try_divide(F.col(c) - F.col(f"_lo_{c}"), width)), F.lit(0))
+        lo = F.col(f"_lo_{c}") + F.least(F.greatest(idx, F.lit(0)), F.lit(bins - 1)) * width
+        return F.format_string("%.1f-%.1f", lo, lo + width)
+
+    cells = F.array(*[F.struct(F.lit(c).alias("feature"), segment(c).alias("segment")) for c in ASSOCIATION_COLUMNS if c != "rating"])
+    rows = (frame.crossJoin(F.broadcast(ranges)).select("rating", F.inline(cells)).where(F.col("segment").isNotNull())
+            .join(F.broadcast(chosen), "feature"))
+    keys = ["feature", "segment"]
+    counts = rows.groupBy(*keys).agg(F.count("rating").alias("count"), F.avg("rating").alias("mean"))
+    return (join_on_keys(counts, box_stats(rows, "rating", by=keys, method="local"), keys, "left")
+            .select(*keys, "count", "mean", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
             .orderBy("segment"))
 
 

@@ -59,7 +59,7 @@ def salary_by_experience(vacancies: DataFrame) -> DataFrame:
     bound, and its mean and exact median to 2 decimals; most postings first.
 
     Both bounds are stacked as (grade, bound, value) rows, so one read and
-    one exact-median computation (size-checked, see ``exact_quantiles``)
+    one exact-median computation 
     serve both; grades are few, and a dominant grade is spread by the
     per-value partial aggregate.
     """

@@ -17,6 +17,8 @@ join on their unique ``id`` as a sort-merge join; two thirds of the flats
 lie in the core city, which only matters after the join, where every
 aggregate is partial.  ``settlements`` has a fixed size and is broadcast.
 The year range is a plain date range so the Parquet scan can skip data.
+Reports that go over the population more than once write it first, so each
+reads ``flats`` twice: for the limits and for the population.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import band, band_order, round_half_up
 from ledgerlens.operators.keys import join_on_keys
-from ledgerlens.operators.quantiles import exact_quantiles
+from ledgerlens.operators.quantiles import exact_quantiles, trim_quantile
 from ledgerlens.operators.timeseries import open_close_flow
 from ledgerlens.session import materialize
 from ledgerlens.sources.tables import read_table
@@ -58,25 +60,6 @@ def load(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {n: read_table(spark, root, n) for n in ("listings", "flats", "settlements")}
 
 
-def outlier_limits(flats: DataFrame, p: float = OUTLIER_P) -> DataFrame:
-    """One row: the ``p`` quantile of area, rooms and balconies (NULL as 0).
-
-    The three columns are stacked as (name, value) rows so one read of
-    ``flats`` and one shuffle of distinct values serve all three quantiles.
-    Areas are given to a few decimals and rooms and balconies are small
-    integers, so each name has a bounded number of distinct values.
-    """
-    stacked = flats.select(F.explode(F.array(
-        F.struct(F.lit("area").alias("k"), F.col("total_area").cast("double").alias("v")),
-        F.struct(F.lit("rooms").alias("k"), F.col("rooms").cast("double").alias("v")),
-        F.struct(F.lit("balcony").alias("k"),
-                 F.coalesce(F.col("balcony"), F.lit(0)).cast("double").alias("v")),
-    )).alias("_s")).select("_s.*")
-    q = exact_quantiles(stacked, "v", [p], by=["k"], names=["q"])
-    return q.agg(*[F.max(F.when(F.col("k") == k, F.col("q"))).alias(f"{k}_limit")
-                   for k in ("area", "rooms", "balcony")])
-
-
 def population(t: dict[str, DataFrame], core: str = CORE_CITY,
                towns: tuple[str, ...] = SATELLITE_TOWNS, town_type: str = TOWN_TYPE,
                years: tuple[int, int] = YEARS, p: float = OUTLIER_P,
@@ -86,16 +69,9 @@ def population(t: dict[str, DataFrame], core: str = CORE_CITY,
     ``flat_cols`` names further columns of ``flats`` to carry along (they
     follow the standard columns), for reports that need more of the flat.
     """
-    flats = t["flats"]
-    lim = outlier_limits(flats, p)
-    balcony = F.coalesce(F.col("balcony"), F.lit(0))
-    kept = (flats.select("id", "city_id", "total_area", "rooms", "balcony", *flat_cols)
-            .crossJoin(F.broadcast(lim))
-            .where((F.col("total_area") > 0) & (F.col("total_area") <= F.col("area_limit"))
-                   & (F.col("rooms") <= F.col("rooms_limit"))
-                   & (balcony <= F.col("balcony_limit")))
-            .select("id", "city_id", "total_area", "rooms", balcony.alias("balcony"),
-                    *flat_cols))
+    kept = trim_quantile(t["flats"].select("id", "city_id", "total_area", "rooms", "balcony", *flat_cols),
+                         {"total_area": p, "rooms": p, "balcony": p}, t["flats"], fill_null={"balcony": 0})
+    kept = kept.where(F.col("total_area") > 0).withColumn("balcony", F.coalesce("balcony", F.lit(0)))
     places = (t["settlements"].where((F.col("settlement_type") == town_type)
                                      & F.col("city").isin(core, *towns))
               .select("city_id", "city"))
@@ -179,8 +155,7 @@ def price_by_floor(pop: DataFrame) -> DataFrame:
     Per region and position (first floor, top floor, other): listings, their
     share of the region, and mean and exact median price per square metre, to 2
     decimals.  ``pop`` must carry ``floor`` and ``floors_total``.  The median
-    is exact and chooses its method behind a size check; the share divides by
-    a window over the six grouped rows.
+    is exact; the share divides by a window over the six grouped rows.
     """
     src = pop.select("region", floor_position().alias("floor_position"),
                      F.try_divide(F.col("last_price"), F.col("total_area")).alias("ppm"))
@@ -205,7 +180,7 @@ def price_trend(pop: DataFrame) -> DataFrame:
     Per region, year and month: listings published, and the mean and exact
     median price per square metre of those listings, to 2 decimals; core
     region first, then calendar order.  One grouped aggregate and one exact
-    median (size-checked, see ``exact_quantiles``) over the population.
+    median over the population.
     """
     d = F.col("first_day_exposition")
     src = pop.select("region", F.year(d).cast("int").alias("year"),
@@ -299,19 +274,19 @@ def realty_population(spark: SparkSession, root: str) -> DataFrame:
 
 
 def realty_time_on_market(spark: SparkSession, root: str) -> DataFrame:
-    return time_on_market(population(load(spark, root)))
+    return time_on_market(materialize(population(load(spark, root))))
 
 
 def realty_seasonality(spark: SparkSession, root: str) -> DataFrame:
-    return seasonality(population(load(spark, root)))
+    return seasonality(materialize(population(load(spark, root))))
 
 
 def realty_price_by_floor(spark: SparkSession, root: str) -> DataFrame:
-    return price_by_floor(population(load(spark, root), flat_cols=("floor", "floors_total")))
+    return price_by_floor(materialize(population(load(spark, root), flat_cols=("floor", "floors_total"))))
 
 
 def realty_price_trend(spark: SparkSession, root: str) -> DataFrame:
-    return price_trend(population(load(spark, root)))
+    return price_trend(materialize(population(load(spark, root))))
 
 
 def realty_removal_speed(spark: SparkSession, root: str) -> DataFrame:
@@ -319,11 +294,11 @@ def realty_removal_speed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def realty_price_by_rooms(spark: SparkSession, root: str) -> DataFrame:
-    return price_by_rooms(population(load(spark, root)))
+    return price_by_rooms(materialize(population(load(spark, root))))
 
 
 def realty_open_valuation(spark: SparkSession, root: str) -> DataFrame:
-    return open_valuation(population(load(spark, root)))
+    return open_valuation(materialize(population(load(spark, root))))
 
 
 def realty_study(spark: SparkSession, root: str) -> DataFrame:

@@ -30,7 +30,7 @@ from ledgerlens.functions.columns import (
 from ledgerlens.operators.profile import (
     cardinality, date_coverage, frequencies, key_audit, null_counts, row_counts, rule_audit,
 )
-from ledgerlens.operators.quantiles import exact_quantiles, iqr_fences
+from ledgerlens.operators.quantiles import exact_quantiles, iqr_outliers
 from ledgerlens.operators.shares import metric_table, rare_groups, share, union_all
 from ledgerlens.operators.timeseries import (
     activity_distribution, arrival_lag, by_period, cohort_activity, first_seen,
@@ -263,17 +263,16 @@ def mix_region(t: dict[str, DataFrame]) -> DataFrame:
 
 
 def revenue_outliers(orders: DataFrame, k: float = 3.0) -> DataFrame:
-    """Paid rows above ``q3 + k * IQR`` of paid revenue."""
-    p = paid(orders)
-    fence = iqr_fences(p, "revenue", k=k).select("median", F.col("upper").alias("_fence"))
-    res = p.crossJoin(F.broadcast(fence)).agg(
-        F.count("*").alias("total_orders"), exact_mean("revenue").alias("avg_revenue"),
-        F.min("revenue").alias("min_revenue"), F.max("revenue").alias("max_revenue"),
-        F.count_if(F.col("revenue").cast("double") > F.col("_fence")).alias("outliers_count"))
-    return res.crossJoin(F.broadcast(fence.select(F.col("median").alias("median_revenue")))
-                         ).select(
-        "total_orders", "avg_revenue", "median_revenue", "min_revenue", "max_revenue",
-        "outliers_count", pct("outliers_count", "total_orders").alias("outliers_pct"))
+    """Paid rows above ``q3 + k * IQR`` of paid revenue, from its distinct values and their counts."""
+    values = paid(orders).groupBy("revenue").agg(F.count("*").alias("_n"))
+    flagged = iqr_outliers(values, "revenue", k=k, sides="upper", flag="_far", weight="_n")
+    rows = F.sum("_n")
+    return flagged.agg(
+        F.coalesce(rows, F.lit(0)).alias("total_orders"),
+        F.try_divide(F.sum(F.col("revenue") * F.col("_n").cast("decimal(18,0)")), rows).cast("double").alias("avg_revenue"),
+        F.max("median").alias("median_revenue"), F.min("revenue").alias("min_revenue"), F.max("revenue").alias("max_revenue"),
+        F.coalesce(F.sum(F.when(F.col("_far"), F.col("_n"))), F.lit(0)).alias("outliers_count")).withColumn(
+        "outliers_pct", pct("outliers_count", "total_orders"))
 
 
 def currency_shares(orders: DataFrame) -> DataFrame:
@@ -334,25 +333,29 @@ def audit_summary(t: dict[str, DataFrame], outlier_k: float = 3.0, rare_rows: in
 
     ``outliers`` is the ``revenue_outliers`` report for the same orders and
     ``outlier_k`` when the caller has built it already; passing it lets a
-    whole-study job share one plan (and one size check) for it.
+    whole-study job share one plan for it.
     """
     orders, shows = t["ticket_orders"], t["shows"]
-    base = orders.agg(F.count("*").alias("all_rows"),
-                      F.count_distinct("currency_code").alias("currencies"),
-                      F.count_distinct("device_type_canonical").alias("devices"))
+    # one row per combination of three attributes with few values each
+    kinds = orders.groupBy("service_name", "currency_code", "device_type_canonical").agg(F.count("*").alias("_n"))
+    base = kinds.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("all_rows"), F.count_distinct("currency_code").alias("currencies"),
+                     F.count_distinct("device_type_canonical").alias("devices"))
+    ops = (kinds.groupBy("service_name").agg(F.sum("_n").alias("_n")).where(F.col("_n") < rare_rows)
+           .agg(F.count("*").alias("rare_operators")))
     if outliers is None:
         outliers = revenue_outliers(orders, outlier_k)
     out = outliers.select(
         F.col("outliers_count").alias("revenue_outliers"),
         F.col("outliers_pct").alias("outlier_pct"))
     types = shows.agg(F.count_distinct("event_type_main").alias("event_types"))
-    cities = with_city(orders, shows, t["ticket_cities"]).agg(
-        F.count_distinct("city_id").alias("cities_with_orders"))
-    ops = rare_operators(orders, rare_rows).agg(F.count("*").alias("rare_operators"))
-    rtypes = rare_event_types(orders, shows, rare_orders).agg(
-        F.count("*").alias("rare_event_types"))
+    # the cities are a fixed table, so a set of them is small
+    known = F.broadcast(t["ticket_cities"].select("city_id", F.col("city_id").alias("_city")))
+    sold = with_show(orders, shows, "event_type_main", "city_id").join(known, "city_id", "left")
+    sold = sold.groupBy("event_type_main").agg(_orders(), F.collect_set("_city").alias("_cities"))
+    rtypes = sold.agg(F.size(F.array_distinct(F.flatten(F.collect_list("_cities")))).alias("cities_with_orders"),
+                      F.count_if(F.col("orders_count") < rare_orders).alias("rare_event_types"))
     row = base
-    for part in (out, types, cities, ops, rtypes):
+    for part in (out, types, ops, rtypes):
         row = row.crossJoin(part)
     return metric_table(row, ["all_rows", "revenue_outliers", "outlier_pct", "currencies",
                               "event_types", "devices", "cities_with_orders",
