@@ -95,6 +95,13 @@ def load_csv(spark: SparkSession, outlets_path: str, prices_path: str) -> DataFr
     return coerce(outlets, read_csv_table(spark, prices_path, schema=SCHEMAS["outlet_prices"]))
 
 
+def csv_import(spark: SparkSession, outlets_path: str, prices_path: str) -> DataFrame:
+    """The columns of ``food_load`` from the CSV exports; an empty text is a missing one."""
+    raw = load_csv(spark, outlets_path, prices_path)
+    text = {f.name for f in raw.schema.fields if f.dataType.typeName() == "string"}
+    return raw.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if c in text else F.col(c) for c in LOAD_COLUMNS])
+
+
 def clean(raw: DataFrame) -> DataFrame:
     """Normalise name, address, category and district; keep the first row of
     each normalised (name, address) pair (NULLs equal); flag outlets open

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import month_start, pct, round_half_up
+from ledgerlens.operators.keys import join_on_keys
 from ledgerlens.operators.quantiles import median, quartiles
 from ledgerlens.operators.shares import flag_rate, reach, top_groups
 from ledgerlens.sources.tables import read_table
@@ -217,6 +218,28 @@ def player_trades(purchases: DataFrame) -> DataFrame:
                 F.count_if(~itself).alias("partners")))
 
 
+def price_moves(purchases: DataFrame) -> DataFrame:
+    """Every paid purchase against the latest strictly earlier price of its item.
+
+    The earlier price is the mean of all amounts paid at that moment.  Moments
+    are searched day by day, and each day starts with the last moment of the
+    item's day before, so an item that sells all the time is spread over its days.
+    """
+    paid = purchases.where((F.col("amount") > 0) & ~F.isnan("amount")).distinct()
+    day = F.to_date("purchased_at").alias("_day")
+    moments = paid.groupBy("item_code", "purchased_at").agg(F.avg("amount").alias("_mean")).select(
+        "item_code", day, F.struct("purchased_at", "_mean").alias("_moment"))
+    days = moments.groupBy("item_code", "_day").agg(F.max("_moment").alias("_last"))
+    days = days.select("item_code", "_day", F.lag("_last").over(Window.partitionBy("item_code").orderBy("_day")).alias("_carried"))
+    earlier = F.lag("_moment").over(Window.partitionBy("item_code", "_day").orderBy("_moment"))
+    found = join_on_keys(moments.withColumn("_earlier", earlier), days, ["item_code", "_day"]).select(
+        "item_code", "_moment.purchased_at", F.coalesce("_earlier", "_carried").alias("_previous"))
+    return join_on_keys(paid, found, ["item_code", "purchased_at"]).select(
+        "transaction_id", "item_code", "purchased_at", "amount", F.col("_previous.purchased_at").alias("previous_at"),
+        F.col("_previous._mean").alias("previous_amount"),
+        (F.lit(100.0) * (F.col("amount") / F.col("_previous._mean") - 1)).alias("change_pct"))
+
+
 def study(players: DataFrame, purchases: DataFrame) -> DataFrame:
     from ledgerlens.plans.study import as_report_rows
 
@@ -274,5 +297,9 @@ def game_player_trades(spark: SparkSession, root: str) -> DataFrame:
     return player_trades(read_table(spark, root, "game_purchases"))
 
 
+def game_price_moves(spark: SparkSession, root: str) -> DataFrame:
+    return price_moves(read_table(spark, root, "game_purchases"))
+
+
 def game_study(spark: SparkSession, root: str) -> DataFrame:
     return study(read_table(spark, root, "players"), read_table(spark, root, "game_purchases"))

@@ -25,6 +25,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -261,6 +263,66 @@ def open_valuation(pop: DataFrame) -> DataFrame:
         "median_price_per_m2", F.try_divide("price_per_m2", "median_price_per_m2").alias("price_ratio"))
 
 
+def survival(pop: DataFrame, listings: DataFrame) -> DataFrame:
+    """Share of listings still on the market after each number of days, per region.
+
+    This is the product-limit estimate: a listing that is still open counts as
+    at risk for the days it was seen, up to the latest publication in
+    ``listings``.  Listings with zero or fewer days are left out.
+    """
+    days = F.nanvl(F.col("days_exposition"), F.lit(None).cast("double"))
+    end = listings.agg(F.max("first_day_exposition").alias("_end"))
+    seen = pop.crossJoin(F.broadcast(end)).select(
+        "region", days.isNotNull().alias("gone"), F.coalesce(days, F.datediff("_end", "first_day_exposition").cast("double")).alias("days"))
+    counts = seen.where(~F.col("gone") | (F.col("days") > 0)).groupBy("region", "days").agg(
+        F.count_if("gone").alias("removed"), F.count("*").alias("_left"))
+    region = Window.partitionBy("region")
+    risk = counts.withColumn("at_risk", F.sum("_left").over(region.orderBy(F.desc("days")))).where("removed > 0")
+    kept = F.product(1 - F.col("removed") / F.col("at_risk")).over(region.orderBy("days"))
+    return risk.select("region", "days", "at_risk", "removed", kept.alias("still_listed"))
+
+
+MODEL_TERMS = ("total_area", "rooms", "floor")
+
+
+def price_model(pop: DataFrame, terms: tuple[str, ...] = MODEL_TERMS) -> DataFrame:
+    """Least-squares fit of the logarithm of the price, with a constant per city.
+
+    Returns ``term, coefficient, std_error`` for each of ``terms`` and each city.
+    Both figures are NULL if the fit isn't unique; errors are, if there are as
+    many listings as terms.  One aggregate gives each city's means and
+    cross-products around them; only these few rows are solved in one place.
+    """
+    known = [F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c) for c in (*terms, "last_price")]
+    rows = pop.select("city", *known).dropna().where("last_price > 0").withColumn("_y", F.log("last_price"))
+    names = [*terms, "_y"]
+    products = [F.covar_pop(a, b) for a in names for b in names]
+    cities = rows.groupBy("city").agg(F.count("*").alias("n"), F.array(*map(F.avg, names)).alias("means"), F.array(*products).alias("products"))
+    return cities.groupBy().applyInPandas(lambda rows: _solve(terms, rows), "term string, coefficient double, std_error double")
+
+
+def _solve(terms: tuple[str, ...], cities: pd.DataFrame) -> pd.DataFrame:
+    n, means = cities["n"].to_numpy(), np.stack(cities["means"].to_numpy())
+    size = len(terms)
+    within = np.einsum("c,cij->ij", n, np.stack(cities["products"].to_numpy()).reshape(-1, size + 1, size + 1))
+    names = [*terms, *cities["city"]]
+    spread = np.sqrt(np.diag(within)[:size])
+    constant = spread <= 1e-9 * np.abs(means[:, :size]).max(axis=0)
+    scaled = within[:size, :size] / np.outer(*[np.where(constant, 1, spread)] * 2)
+    if constant.any() or np.linalg.eigvalsh(scaled)[0] < 1e-10:
+        return pd.DataFrame({"term": names, "coefficient": None, "std_error": None})
+    inverse = np.linalg.inv(scaled) / np.outer(spread, spread)
+    slopes = inverse @ within[:size, size]
+    constants = means[:, size] - means[:, :size] @ slopes
+    free = n.sum() - len(names)
+    errors = np.full(len(names), np.nan)
+    if free > 0:
+        noise = max(0.0, within[size, size] - slopes @ within[:size, size]) / free
+        at_means = np.einsum("ci,ij,cj->c", means[:, :size], inverse, means[:, :size])
+        errors = np.sqrt(noise * np.concatenate([np.diag(inverse), 1 / n + at_means]))
+    return pd.DataFrame({"term": names, "coefficient": [*slopes, *constants], "std_error": errors})
+
+
 def study(t: dict[str, DataFrame]) -> DataFrame:
     from ledgerlens.plans.study import as_report_rows
 
@@ -301,5 +363,14 @@ def realty_open_valuation(spark: SparkSession, root: str) -> DataFrame:
     return open_valuation(materialize(population(load(spark, root))))
 
 
+def realty_survival(spark: SparkSession, root: str) -> DataFrame:
+    t = load(spark, root)
+    return survival(population(t), t["listings"])
+
+
+def realty_price_model(spark: SparkSession, root: str) -> DataFrame:
+    return price_model(population(load(spark, root), flat_cols=("floor",)))
+
+
 def realty_study(spark: SparkSession, root: str) -> DataFrame:
     return study(load(spark, root))

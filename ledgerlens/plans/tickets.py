@@ -613,6 +613,40 @@ def return_factors(profiles: DataFrame) -> DataFrame:
             .orderBy("factor", F.col("users").desc(), F.col("value").asc_nulls_last()))
 
 
+#: Log of the number of registers in a stored user sketch; 14 keeps errors near 1 %.
+SKETCH_SIZE = 14
+
+
+def _periods(day: str) -> F.Column:
+    """The day itself, its week from Monday, its month and all days, as ``(period, start)``."""
+    starts = {"day": F.col(day), "week": F.trunc(day, "week"), "month": F.trunc(day, "month"), "all": F.lit(None).cast("date")}
+    return F.inline(F.array(*[F.struct(F.lit(name).alias("period"), start.alias("start")) for name, start in starts.items()]))
+
+
+def write_daily_audience(orders: DataFrame, folder: str) -> DataFrame:
+    """Write one sketch of the ordering users per day to a new folder and return the table."""
+    known = orders.where("user_id IS NOT NULL AND created_dt_msk IS NOT NULL")
+    days = known.groupBy(F.col("created_dt_msk").alias("day")).agg(F.hll_sketch_agg("user_id", SKETCH_SIZE).alias("users"))
+    days.write.parquet(folder)
+    return days.sparkSession.read.schema("day date, users binary").parquet(folder)
+
+
+def audience(days: DataFrame) -> DataFrame:
+    """Estimated users per day, week, month and overall, from daily sketches alone."""
+    merged = days.select("day", "users", _periods("day")).groupBy("period", "start").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("users")).cast("double").alias("users"), F.min("day").alias("_first"))
+    return merged.select("period", F.coalesce("start", "_first").alias("start"), "users")
+
+
+def audience_error(orders: DataFrame, estimated: DataFrame) -> DataFrame:
+    """One row: the largest relative error of ``estimated`` against exact counts."""
+    exact = (orders.where("user_id IS NOT NULL AND created_dt_msk IS NOT NULL").select("user_id", "created_dt_msk").distinct()
+             .select("user_id", "created_dt_msk", _periods("created_dt_msk")).groupBy("period", "start")
+             .agg(F.count_distinct("user_id").alias("_exact"), F.min("created_dt_msk").alias("_first"))
+             .select("period", F.coalesce("start", "_first").alias("start"), "_exact"))
+    return estimated.join(exact, ["period", "start"]).agg(F.max(F.abs(F.col("users") / F.col("_exact") - 1)).alias("largest_error"))
+
+
 def study(t: dict[str, DataFrame]) -> DataFrame:
     """Every report of the study as ``(report, row_number, row_json)`` rows."""
     from ledgerlens.plans.study import as_report_rows
@@ -861,5 +895,13 @@ def tickets_return_factors(spark: SparkSession, root: str) -> DataFrame:
     return return_factors(user_profiles(load(spark, root)))
 
 
+def tickets_audience(spark: SparkSession, root: str) -> DataFrame:
+    """Users per period from newly stored daily sketches; their largest error is stored beside them."""
+    orders, folder = read_table(spark, root, "ticket_orders"), new_folder(spark, "audience")
+    found = audience(write_daily_audience(orders, f"{folder}/days"))
+    audience_error(orders, found).write.parquet(f"{folder}/error")
+    return found
+
+
 def tickets_study(spark: SparkSession, root: str) -> DataFrame:
     return study(load(spark, root))

@@ -20,7 +20,8 @@ from compare import assert_same_rows, rows_of
 SQL_DIR = Path(__file__).resolve().parent.parent / "ledgerlens" / "plans" / "sql"
 TWINS = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 TABLES = ["players", "game_purchases", "listings", "flats", "settlements", "vacancies", "shows",
-          "ticket_orders", "ticket_cities", "ticket_regions", "outlets", "outlet_prices", "outlet_hours"]
+          "ticket_orders", "ticket_cities", "ticket_regions", "outlets", "outlet_prices", "outlet_hours",
+          "documents", "corpus_sources"]
 
 
 def run_sql(folder: str, name: str):
