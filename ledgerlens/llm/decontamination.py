@@ -10,7 +10,9 @@ edits meet again after each one, and their embeddings agree nearly everywhere.
 
 Each repetition draws another walk and samples a few steps of it as a hash.
 Repetitions are added until edited copies of the items themselves are found
-with the target recall.  Hits are verified by the exact edit distance.
+with the target recall, whatever the number of edits.  Hits are verified by the
+exact edit distance.  Items of a few words have no room for edits; equal words
+are looked up at once.
 
 Windows have the size of the items, in bands of lengths 15 % apart.  A window
 is embedded only if enough of its words occur in the band's items, counted once
@@ -35,7 +37,7 @@ MAX_EDITS = 0.2
 MIN_WORDS = 5
 SAMPLED_STEPS = 3
 WALKS = 8
-MOST_WALKS = 80
+TRIALS = 100  # edited copies for each number of edits, at least
 COMMON = 0.02  # share of the items from which a word counts as common
 BLOCK_WORDS = 2_000_000
 CHUNK_WORDS = 1 << 21
@@ -51,7 +53,8 @@ class Walks:
 
     @classmethod
     def draw(cls, width: int, rng: np.random.Generator) -> Walks:
-        odd = lambda *size: rng.integers(1 << 62, size=size, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        # all 64 bits are random: a word moves on if the product's first bit is set
+        odd = lambda *size: rng.integers(1 << 64, size=size, dtype=np.uint64) | np.uint64(1)
         return cls(odd(2 * width, WALKS), np.sort(rng.choice(2 * width, SAMPLED_STEPS, replace=False)), odd(SAMPLED_STEPS))
 
     def hashes(self, words: np.ndarray, wanted: list[np.ndarray] | None = None) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -97,18 +100,25 @@ class ItemIndex:
     names: list[int]
     words: list[np.ndarray]
     bands: list[Band]
+    short: list[tuple[int, dict[int, list[int]]]]  # items of each number of words, by hash
 
 
 def build_index(items: list[tuple[int, bytes]], max_edits: float = MAX_EDITS, min_words: int = MIN_WORDS,
                 recall: float = 0.95, seed: int = 5) -> ItemIndex:
-    """Index items; those with fewer than ``min_words`` words name no passage and are left out."""
+    """Index items; those with fewer than ``min_words`` words are found only without edits."""
+    if not 0 <= max_edits <= 0.5:
+        raise ValueError("more than half of the words can't be edits")
     numbers: dict[bytes, int] = {}
     names, words = [], []
     for name, text in items:
         found = text.translate(FOLDED).split()
-        if len(found) >= min_words:
+        if found:
             names.append(name)
             words.append(np.array([numbers.setdefault(w, len(numbers) + 1) for w in found], dtype=np.int64))
+    short = {}
+    for i, w in enumerate(words):
+        if len(w) < min_words:
+            short.setdefault(len(w), {}).setdefault(int(_run_hashes(w, len(w))[0]), []).append(i)
     widths, width = [], min_words
     while words and width <= max(map(len, words)):
         widths.append(width)
@@ -120,7 +130,7 @@ def build_index(items: list[tuple[int, bytes]], max_edits: float = MAX_EDITS, mi
         members = np.array([i for i, w in enumerate(words) if low <= len(w) < high], dtype=np.int64)
         if len(members):
             bands.append(_band(low, members, words, common, max_edits, recall, rng))
-    return ItemIndex(numbers, names, words, bands)
+    return ItemIndex(numbers, names, words, bands, sorted(short.items()))
 
 
 def _band(width: int, members: np.ndarray, words: list[np.ndarray], common: np.ndarray, max_edits: float, recall: float,
@@ -134,14 +144,16 @@ def _band(width: int, members: np.ndarray, words: list[np.ndarray], common: np.n
         flags &= counted
         flags[0] = False
         needed.append((flags, int(flags[heads].sum(axis=1).min()) - edits))
-    trials = np.resize(np.arange(len(members)), max(200, len(members)))
-    edited = np.stack([_edited(words[members[i]], int(rng.integers(int(max_edits * len(words[members[i]])) + 1)), width, rng)
-                       for i in trials])
-    walks, hashes, order, found = [], [], [], np.zeros(len(trials), dtype=bool)
-    while not walks or found.mean() < recall and len(walks) * WALKS < MOST_WALKS:
+    # edited copies of the items, the same number for each number of edits
+    trials = np.resize(np.arange(len(members)), (edits + 1, max(TRIALS, len(members))))
+    edited = np.stack([_edited(words[members[i]], min(count, int(max_edits * len(words[members[i]]))), width, rng)
+                       for count, row in enumerate(trials) for i in row])
+    walks, hashes, order, found = [], [], [], np.zeros(trials.shape, dtype=bool)
+    while not walks or found.mean(axis=1).min() < recall:
         walks.append(Walks.draw(width, rng))
         _, own = walks[-1].hashes(heads)
-        found |= (walks[-1].hashes(edited)[1][-1].reshape(WALKS, -1) == own[-1].reshape(WALKS, -1)[:, trials]).any(axis=0)
+        copies = walks[-1].hashes(edited)[1][-1].reshape(WALKS, *trials.shape)
+        found |= (copies == own[-1].reshape(WALKS, -1)[:, trials]).any(axis=0)
         ranks = np.argsort(own[-1], kind="stable")
         hashes.append([np.sort(x) for x in own])
         order.append(np.tile(members, WALKS)[ranks])
@@ -179,9 +191,10 @@ def passages(index: ItemIndex, texts: list[bytes], max_edits: float = MAX_EDITS)
     """``(text number, item number, edits, start word, end word)``, the nearest passage of each pair."""
     words = [np.array(list(map(index.numbers.get, t.translate(FOLDED).split(), repeat(0))), dtype=np.int64) for t in texts]
     ends = np.cumsum([0, *map(len, words)])
-    stream = np.concatenate([*words, np.zeros(1 + max((b.width for b in index.bands), default=0), np.int64)])
+    stream = np.concatenate([*words, np.zeros(max([MIN_WORDS, *(1 + b.width for b in index.bands), *(n for n, _ in index.short)]), np.int64)])
     best: dict[tuple[int, int], tuple[int, int, int]] = {}
     known = np.nonzero(stream)[0]
+    _find_short(index, stream, ends, best)
     for band in index.bands:
         starts = _dense_starts(band, stream, known)
         for at in range(0, len(starts), 1 << 15):
@@ -190,6 +203,30 @@ def passages(index: ItemIndex, texts: list[bytes], max_edits: float = MAX_EDITS)
         yield text, item, edits, start, end
 
 
+def _run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """One hash for each run of ``size`` words."""
+    hashes = np.zeros(len(words) - size + 1, dtype=np.uint64)
+    for i in range(size):
+        hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + words[i:len(words) - size + 1 + i].astype(np.uint64)
+    return hashes
+
+
+def _find_short(index: ItemIndex, stream: np.ndarray, ends: np.ndarray, best: dict) -> None:
+    """The first place in each text where a short item's words stand in a row."""
+    for size, items in index.short:
+        hashes = _run_hashes(stream[:max(size, ends[-1])], size)
+        starts = np.nonzero(np.isin(hashes, np.array(list(items), dtype=np.uint64)))[0]
+        texts = np.searchsorted(ends, starts, "right") - 1
+        inside = starts + size <= ends[np.minimum(texts + 1, len(ends) - 1)]
+        starts, texts = starts[inside], texts[inside]
+        _, first = np.unique(np.column_stack([texts.astype(np.uint64), hashes[starts]]), axis=0, return_index=True)
+        for at in first:
+            start, text = int(starts[at]), int(texts[at])
+            for item in items[int(hashes[start])]:
+                if np.array_equal(stream[start:start + size], index.words[item]):
+                    best[text, item] = 0, start - int(ends[text]), start + size - int(ends[text])
+
+
 def _dense_starts(band: Band, stream: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Starts of the windows that hold as many of the items' words as they need.
 
@@ -198,6 +235,8 @@ def _dense_starts(band: Band, stream: np.ndarray, known: np.ndarray) -> np.ndarr
     """
     flags, least = max(band.needed, key=lambda x: x[1] / max(1, np.count_nonzero(x[0])) if x[1] > 0 else -1)
     places = known[flags[stream[known]]]
+    if len(places) < least:
+        return places[:0]
     first, last = (places[:len(places) - least + 1], places[least - 1:]) if least > 0 else (known, known)
     close = last - first < band.width
     low, high = np.maximum(0, last[close] - band.width + 1), first[close]
@@ -238,8 +277,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     ``start`` and ``end`` are word positions in the document, the end
     exclusive.  The benchmark is sent to the workers in blocks of about
-    ``block_words`` words, each searched in all documents.  Documents and
-    items without id or text match nothing; repeated rows count once.
+    ``block_words`` words, each searched in all documents.  Items of fewer than
+    ``min_words`` words are found only as they are.  Documents and items without
+    id or text match nothing; repeated rows count once.
     """
     items = benchmark.select(F.col(item_col).cast("long").alias("item_id"), F.col(item_text_col).cast("binary").alias("text")).where(
         "item_id IS NOT NULL AND text IS NOT NULL").distinct()
@@ -285,7 +325,11 @@ PASSAGE = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("edits",
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      **options) -> DataFrame:
-    """The rows of ``docs`` without a benchmark passage, all columns as they were."""
-    hits = find_passages(docs, benchmark, id_col, text_col, **options)
+                      min_words: int = MIN_WORDS, **options) -> DataFrame:
+    """The rows of ``docs`` without a benchmark passage, all columns as they were.
+
+    Passages of fewer than ``min_words`` words don't count: any text may hold them.
+    """
+    hits = find_passages(docs, benchmark, id_col, text_col, min_words=min_words, **options)
+    hits = hits.where((F.col("edits") > 0) | (F.col("end") - F.col("start") >= min_words))
     return docs.join(hits.select(F.col("doc_id").alias(id_col)).distinct(), id_col, "left_anti")

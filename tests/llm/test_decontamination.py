@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import random
+from collections import defaultdict
 
-from ledgerlens.llm.decontamination import build_index, closest_passage, drop_contaminated, find_passages
 import numpy as np
+import pyarrow.parquet as pq
+
+from ledgerlens.llm.decontamination import FOLDED, build_index, closest_passage, drop_contaminated, find_passages, passages
 
 
 def text(rng, n, vocabulary=4000):
@@ -56,6 +60,38 @@ def test_edited_passages_are_found(spark):
         assert r.edits == brute(items[r.item_id], words) <= 0.2 * len(items[r.item_id])
 
 
+def test_recall_on_benchmark_items_for_every_number_of_edits():
+    rng = random.Random(6)
+    table = pq.read_table(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "benchmark.parquet")).to_pydict()
+    items = [(i, text.encode()) for i, text in zip(table["item_id"], table["text"]) if text]
+    words = {i: text.translate(FOLDED).split() for i, text in items}
+    vocabulary = sorted({w for ws in words.values() for w in ws}) + [b"foreign"] * 2000
+    texts, planted = [], []
+    for item, original in words.items():
+        for edits in range(int(0.2 * len(original)) + 1):
+            copy = list(original)
+            for _ in range(edits):
+                at = rng.randrange(len(copy))
+                copy[at:at + rng.randrange(2)] = [rng.choice(vocabulary)] * rng.randrange(2)
+            texts.append(b" ".join(rng.choices(vocabulary, k=40) + copy + rng.choices(vocabulary, k=40)))
+            planted.append((item, brute(original, texts[-1].split())))
+    index = build_index(items)
+    found = {(text, index.names[item]): edits for text, item, edits, *_ in passages(index, texts)}
+    hits = defaultdict(list)
+    for text, (item, edits) in enumerate(planted):
+        hits[edits].append(found.get((text, item)) == edits)
+    assert len(hits) > 10 and all(np.mean(h) >= 0.9 for h in hits.values()), {e: np.mean(h) for e, h in hits.items()}
+
+
+def test_short_items_and_short_texts():
+    long_item = b" ".join(b"w%d" % i for i in range(30))
+    index = build_index([(1, b"Alpha"), (2, b"alpha beta"), (3, b"beta alpha beta gamma"), (4, long_item), (5, b"ALPHA beta!")])
+    texts = [b"alpha", b"beta", b"beta alpha, beta gamma alpha beta", b" ".join(long_item.split()[:15]), b"", b"x alpha"]
+    found = {(text, index.names[item], edits, start, end) for text, item, edits, start, end in passages(index, texts)}
+    assert found == {(0, 1, 0, 0, 1), (2, 1, 0, 1, 2), (2, 2, 0, 1, 3), (2, 5, 0, 1, 3), (2, 3, 0, 0, 4), (5, 1, 0, 1, 2)}
+    assert list(passages(build_index([(4, long_item)]), texts[3:4])) == []
+
+
 def test_odd_rows_and_blocks(spark):
     passage = "the quick brown fox jumps over the lazy dog near the old river bank"
     docs = spark.createDataFrame([(1, f"so {passage} it is", 0), (1, f"so {passage} it is", 0), (2, None, 0), (3, "", 0), (None, passage, 0),
