@@ -5,10 +5,11 @@ Vectors are filed under the centroids they are near to (Chen et al., "SPANN",
 and again, so the lists have about the same length.  A vector on the border
 between lists is filed in each of them.  The centroids and a graph that links
 each to its nearest ones fit in a worker's memory; a search walks the graph to
-the nearest centroids and opens their lists.  How many it opens depends on the
-vectors: some of the queries are compared with all rows, and the number grows
-until it finds enough of their true neighbours.  Opened lists are compared with
-the queries block by block, in Spark tasks of bounded size.
+the nearest centroids and opens the lists whose centroid is at most some ratio
+farther than the nearest one, so a query between many lists opens more of them.
+The ratio depends on the vectors: some of the queries are compared with all rows,
+and it is the smallest one that finds enough of their true neighbours.  Opened
+lists are compared with the queries block by block, in Spark tasks of bounded size.
 """
 
 from __future__ import annotations
@@ -29,9 +30,10 @@ SAMPLE_ROWS = 50_000
 LIST_ROWS = 512
 MOST_LISTS = 4096
 BORDER_RATIO, BORDER_LISTS = 1.1, 4
-LEAST_OPENED = 24
+FEW_LISTS = 24  # all are opened
+SEARCH_WIDTH = 32
 RECALL, RECALL_QUERIES = 0.95, 256
-BLOCK_ROWS = 4096
+BLOCK_ROWS, BLOCK_QUERIES = 4096, 1024
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ class Centroids:
         best = np.tile(start, (len(vectors), 1))
         best, far = self._nearest(vectors, best, width)
         while True:
-            around = np.concatenate([best, self.near[best[:, :8]].reshape(len(vectors), -1)], axis=1)
+            around = np.concatenate([best, self.near[best[:, :max(8, width // 2)]].reshape(len(vectors), -1)], axis=1)
             found, now = self._nearest(vectors, around, width)
             if np.array_equal(found, best):
                 return best, far
@@ -124,13 +126,18 @@ def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 10, id_col: st
     # equal query vectors are searched once, under their hash
     asking = rows.where(queries).select(F.col("vec_id").alias("query_id"), F.xxhash64("vector").alias("search"), "vector")
     searches = asking.select(F.col("search").alias("vec_id"), "vector").dropDuplicates(["vec_id"])
-    opened = _lists_to_open(index, filed, postings, searches, k)
-    probes = searches.mapInArrow(_file(index, None, opened), schema)
+    ratio, unit = _opening_ratio(index, filed, postings, searches, k)
+    probes = materialize(searches.mapInArrow(_file(index, ratio, None, unit), schema))
     # long lists are dealt to several tasks, and many queries of one list are too
-    parts = F.broadcast(postings.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parts")))
-    block = postings.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")).drop("parts")
-    asked = probes.join(parts, "list").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
-    found = block.groupBy("list", "part").cogroup(asked.groupBy("list", "part")).applyInPandas(
+    def blocks(table: DataFrame, size: int, name: str) -> DataFrame:
+        return F.broadcast(table.groupBy("list").agg(F.ceil(F.count("*") / size).cast("int").alias(name)))
+
+    dealt = blocks(postings, BLOCK_ROWS, "parts").join(blocks(probes, BLOCK_QUERIES, "shares"), "list")
+    own = lambda name: F.pmod(F.xxhash64("vec_id"), F.col(name)).cast("int")
+    every = lambda name: F.explode(F.sequence(F.lit(0), F.col(name) - 1))
+    block = postings.join(F.broadcast(dealt), "list").select("list", "vec_id", "vector", own("parts").alias("part"), every("shares").alias("share"))
+    asked = probes.join(F.broadcast(dealt), "list").select("list", "vec_id", "vector", every("parts").alias("part"), own("shares").alias("share"))
+    found = block.groupBy("list", "part", "share").cogroup(asked.groupBy("list", "part", "share")).applyInPandas(
         _compare(k + 1), "search long, vec_id long, score double")
     first = Window.partitionBy("search").orderBy("score", "vec_id")
     best = found.distinct().withColumn("place", F.row_number().over(first)).where(F.col("place") <= k + 1)
@@ -139,29 +146,32 @@ def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 10, id_col: st
             .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
 
 
-def _lists_to_open(index: Centroids, filed: DataFrame, postings: DataFrame, searches: DataFrame, k: int) -> int:
-    """How many lists a search opens to find ``RECALL`` of the true neighbours of some of the queries."""
-    if len(index.points) <= LEAST_OPENED:
-        return len(index.points)
+def _opening_ratio(index: Centroids, filed: DataFrame, postings: DataFrame, searches: DataFrame, k: int) -> tuple[float, float]:
+    """``(ratio, unit)`` that finds ``RECALL`` of the true neighbours of some of the queries.
+
+    A list is opened if its centroid is at most ``ratio`` times as far as the
+    nearest one.  ``unit`` stands for the nearest distance where that is smaller, as it
+    is for a query that lies on a centroid.
+    """
+    if len(index.points) <= FEW_LISTS:
+        return np.inf, 1.0
     some = searches.orderBy(F.xxhash64("vec_id"), "vec_id").limit(RECALL_QUERIES).toArrow()
     if not some.num_rows:
-        return LEAST_OPENED
+        return BORDER_RATIO, 1.0
     vectors = np.array(some.column("vector").combine_chunks().flatten()).reshape(some.num_rows, -1)
     nearest = Window.partitionBy("query").orderBy("score", "vec_id")
     # the nearest row of all is the query itself or its copy
     true = materialize(filed.mapInArrow(_compare_all(vectors, k + 1), "query int, vec_id long, score double")
                        .withColumn("place", F.row_number().over(nearest)).where(F.col("place").between(2, k + 1)).select("query", "vec_id"))
     places = postings.select("list", "vec_id").join(F.broadcast(true), "vec_id").select("query", "vec_id", "list").toPandas()
-    opened = LEAST_OPENED
-    while opened < len(index.points):
-        numbers = np.concatenate([index.search(vectors[at:at + 16].astype(np.float32), opened)[0] for at in range(0, len(vectors), 16)])
-        is_open = np.zeros((len(vectors), len(index.points)), dtype=bool)
-        np.put_along_axis(is_open, numbers, True, axis=1)
-        found = places.assign(found=is_open[places["query"], places["list"]]).groupby(["query", "vec_id"])["found"].any()
-        if not len(found) or found.mean() >= RECALL:
-            return opened
-        opened = opened * 5 // 4
-    return len(index.points)
+    if not len(places):
+        return np.inf, 1.0
+    far = np.stack([np.linalg.norm(index.points - vector, axis=1) for vector in vectors])
+    least = far.min(axis=1)
+    unit = float(np.median(least)) or 1.0
+    needed = places.assign(ratio=far[places["query"], places["list"]] / np.maximum(least, unit)[places["query"]])
+    needed = np.sort(needed.groupby(["query", "vec_id"])["ratio"].min())
+    return max(1.0, float(needed[int(np.ceil(RECALL * len(needed))) - 1]) * 1.001), unit
 
 
 def _compare_all(queries: np.ndarray, k: int):
@@ -184,17 +194,24 @@ def _compare_all(queries: np.ndarray, k: int):
     return run
 
 
-def _file(index: Centroids, ratio: float | None, most: int):
-    """Rows of the ``most`` lists nearest to a vector, or of those within ``ratio`` of the nearest one's distance."""
-    rows = max(1, min(1024, 24_576 // most))
+def _file(index: Centroids, ratio: float, most: int | None, unit: float = 0.0):
+    """Rows of the lists, at most ``most``, within ``ratio`` of the nearest one's distance or of ``unit``."""
+    def lists(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        width = most or SEARCH_WIDTH
+        while True:
+            numbers, far = index.search(vectors, width)
+            within = np.isfinite(far) & (far <= ratio * np.maximum(far[:, :1], unit))
+            if most or width >= len(index.points) or not within[:, -1].any():
+                return numbers, *np.nonzero(within)
+            width *= 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = 1024 if most else 16
         for batch in batches:
             for at in range(0, batch.num_rows, rows):
                 part = batch.slice(at, rows)
                 vectors = part.column(1).flatten().to_numpy().reshape(part.num_rows, -1).astype(np.float32)
-                numbers, far = index.search(vectors, most)
-                row, column = np.nonzero(np.isfinite(far) if ratio is None else far <= ratio * far[:, :1])
+                numbers, row, column = lists(vectors)
                 taken = part.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays([pa.array(numbers[row, column].astype(np.int32)), *taken.columns],
                                                  names=["list", "vec_id", "vector"])

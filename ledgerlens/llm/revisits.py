@@ -36,6 +36,19 @@ def canonical_url(url: Column) -> Column:
     return F.concat(host, path, F.when(F.size(kept) > 0, F.concat(F.lit("?"), F.array_join(F.array_sort(kept), "&"))).otherwise(""))
 
 
+def header_map(headers: Column) -> Column:
+    """Headers by lower-case name.
+
+    Values of names that differ only in case are joined with a comma, equal ones
+    once, in alphabetical order.
+    """
+    entries = F.map_entries(F.coalesce(headers, F.create_map().cast("map<string,string>")))
+    names = F.array_distinct(F.transform(entries, lambda e: F.lower(e["key"])))
+    values = lambda name: F.array_sort(F.array_distinct(F.array_compact(F.transform(
+        F.filter(entries, lambda e: F.lower(e["key"]) == name), lambda e: e["value"]))))
+    return F.map_from_arrays(names, F.transform(names, lambda name: F.when(F.size(values(name)) > 0, F.array_join(values(name), ", "))))
+
+
 def resolve_revisits(captures: DataFrame, span_seconds: int = SPAN_SECONDS) -> DataFrame:
     """``(record_id, url, response_id, outcome, headers, digest)`` for every revisit.
 
@@ -47,10 +60,9 @@ def resolve_revisits(captures: DataFrame, span_seconds: int = SPAN_SECONDS) -> D
     and unchecked revisits get a response.  Captures of one time are ordered by
     ``record_id``; those without url or time are missing; repeated rows stay.
     """
-    names = F.transform_keys(F.coalesce("headers", F.create_map().cast("map<string,string>")), lambda k, _: F.lower(k))
     rows = captures.where("status IN (200, 304)").select(
         "record_id", canonical_url(F.col("url")).alias("page"), "url", "captured_at", (F.col("status") == 200).alias("full"),
-        names.alias("headers"), "digest", F.floor(F.unix_seconds("captured_at") / span_seconds).alias("span"))
+        header_map(F.col("headers")).alias("headers"), "digest", F.floor(F.unix_seconds("captured_at") / span_seconds).alias("span"))
     stored = F.when(F.col("full") & F.col("page").isNotNull() & F.col("span").isNotNull(),
                     F.struct("captured_at", "record_id", "digest", F.map_entries("headers").alias("headers")))
     before = Window.partitionBy("page", "span").orderBy("captured_at", "record_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -61,7 +73,9 @@ def resolve_revisits(captures: DataFrame, span_seconds: int = SPAN_SECONDS) -> D
              .withColumn("response", F.coalesce("within", "carried")))
 
     old = F.map_from_entries("response.headers")
-    checks = [F.col("headers")[name] == old[name] for name in ("etag", "last-modified")] + [F.col("digest") == F.col("response.digest")]
+    strong = lambda tag: F.regexp_replace(tag, "^W/", "")  # a 304 answer compares tags weakly
+    checks = [strong(F.col("headers")["etag"]) == strong(old["etag"]), F.col("headers")["last-modified"] == old["last-modified"],
+              F.col("digest") == F.col("response.digest")]
     agrees = F.coalesce(*checks)  # the strongest validator that both have
     outcome = (F.when(F.col("response").isNull(), "missing").when(agrees.isNull(), "unchecked")
                .when(agrees, "resolved").otherwise("changed"))

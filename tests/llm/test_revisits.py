@@ -38,3 +38,13 @@ def test_headers_and_odd_rows(spark):
     assert found[2].headers == {"etag": "1", "server": "old", "date": "d2"} and found[2].digest == "h"
     assert {i: r.outcome for i, r in found.items()} == {2: "resolved", 3: "unchecked", 4: "missing", 5: "missing"}
     assert resolve_revisits(frame.limit(0)).count() == 0
+
+
+def test_weak_tags_and_names_that_differ_in_case(spark):
+    at = [datetime.datetime(2024, 1, d) for d in range(1, 5)]
+    rows = [(1, "a.example", at[0], 200, {"ETag": '"1"', "Etag": '"1"', "VARY": "b", "Vary": "a", "vary": None}, None, None),
+            (2, "a.example", at[1], 304, {"ETag": 'W/"1"', "DATE": None, "Date": None}, None, None),
+            (3, "a.example", at[2], 304, {"ETag": 'W/"2"'}, None, None)]
+    found = {r.record_id: r for r in resolve_revisits(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found[2].outcome == "resolved" and found[2].headers == {"etag": 'W/"1"', "vary": "a, b", "date": None}
+    assert found[3].outcome == "changed"
