@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.columns import month_start, pct, round_half_up
 from ledgerlens.operators.keys import join_on_keys
 from ledgerlens.operators.quantiles import median, quartiles
+from ledgerlens.operators.rings import strong_components
 from ledgerlens.operators.shares import flag_rate, reach, top_groups
+from ledgerlens.session import materialize
 from ledgerlens.sources.tables import read_table
 
 PCT = "decimal(10,2)"
@@ -240,6 +242,25 @@ def price_moves(purchases: DataFrame) -> DataFrame:
         (F.lit(100.0) * (F.col("amount") / F.col("_previous._mean") - 1)).alias("change_pct"))
 
 
+def trade_rings(purchases: DataFrame) -> DataFrame:
+    """Players who can pass an item round in a circle, with their sales inside it.
+
+    A ring is a largest set of players in which sales of the item lead from each
+    to every other.  Whole-row copies of a purchase count once.
+    """
+    sales = materialize(purchases.where("seller_id != id").distinct().groupBy("item_code", "seller_id", "id").agg(F.count("*").alias("_n")))
+    rings = strong_components(sales.select(F.col("item_code").alias("graph"), F.col("seller_id").alias("a"), F.col("id").alias("b")))
+    rings = rings.select(F.col("graph").alias("item_code"), "node", F.col("component").alias("ring_id"))
+    inside = (sales.join(rings.withColumnRenamed("node", "seller_id"), ["item_code", "seller_id"])
+              .join(rings.withColumnRenamed("node", "id"), ["item_code", "id", "ring_id"]))
+    sides = inside.select("item_code", "ring_id", F.inline(F.array(
+        F.struct(F.col("seller_id").alias("player_id"), F.col("_n").alias("sold"), F.lit(0).cast("long").alias("bought")),
+        F.struct(F.col("id").alias("player_id"), F.lit(0).cast("long").alias("sold"), F.col("_n").alias("bought")))))
+    players = sides.groupBy("item_code", "player_id", "ring_id").agg(F.sum("sold").alias("sold"), F.sum("bought").alias("bought"))
+    sizes = rings.groupBy("item_code", "ring_id").agg(F.count("*").alias("players"))
+    return players.join(sizes, ["item_code", "ring_id"]).select("item_code", "player_id", "ring_id", "players", "sold", "bought")
+
+
 def study(players: DataFrame, purchases: DataFrame) -> DataFrame:
     from ledgerlens.plans.study import as_report_rows
 
@@ -301,5 +322,9 @@ def game_price_moves(spark: SparkSession, root: str) -> DataFrame:
     return price_moves(read_table(spark, root, "game_purchases"))
 
 
+def game_trade_rings(spark: SparkSession, root: str) -> DataFrame:
+    return trade_rings(read_table(spark, root, "game_purchases"))
+
+
 def game_study(spark: SparkSession, root: str) -> DataFrame:
     return study(read_table(spark, root, "players"), read_table(spark, root, "game_purchases"))
