@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.session import materialize
 
+HOPS = 3  # links followed between two writes
+
 
 def strong_components(links: DataFrame) -> DataFrame:
     """``(graph, node, component)`` of every component of two or more nodes.
@@ -47,8 +49,10 @@ def _trimmed(links: DataFrame) -> DataFrame:
     links, before = materialize(links), -1
     while (count := links.count()) != before:
         before = count
-        starts, ends = links.select("graph", F.col("a").alias("b")).distinct(), links.select("graph", F.col("b").alias("a")).distinct()
-        links = materialize(links.join(starts, ["graph", "b"], "left_semi").join(ends, ["graph", "a"], "left_semi").select("graph", "a", "b"))
+        for _ in range(HOPS):
+            starts, ends = links.select("graph", F.col("a").alias("b")), links.select("graph", F.col("b").alias("a"))
+            links = links.join(starts, ["graph", "b"], "left_semi").join(ends, ["graph", "a"], "left_semi").select("graph", "a", "b")
+        links = materialize(links)
     return links
 
 
@@ -56,9 +60,12 @@ def _smallest_reaching(links: DataFrame) -> DataFrame:
     """``(graph, node, label)``: the smallest node that reaches a node, itself included."""
     labels = materialize(links.select("graph", F.col("a").alias("node"), F.col("a").alias("label")).distinct())
     while True:
-        sent = links.join(labels.withColumnRenamed("node", "a"), ["graph", "a"]).select("graph", F.col("b").alias("node"), "label")
-        now = sent.withColumn("old", F.lit(None).cast("long")).unionByName(labels.withColumn("old", F.col("label").cast("long")))
-        now = materialize(now.groupBy("graph", "node").agg(F.min("label").alias("label"), F.max("old").alias("old")))
+        now = labels.withColumn("old", F.col("label"))
+        for _ in range(HOPS):
+            sent = links.join(now.select("graph", F.col("node").alias("a"), "label"), ["graph", "a"]).select(
+                "graph", F.col("b").alias("node"), "label", F.lit(None).cast("long").alias("old"))
+            now = now.unionByName(sent).groupBy("graph", "node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
+        now = materialize(now)
         labels = now.drop("old")
         if now.where("old IS NULL OR old != label").isEmpty():
             return labels
@@ -66,9 +73,11 @@ def _smallest_reaching(links: DataFrame) -> DataFrame:
 
 def _leading_to(links: DataFrame, roots: DataFrame) -> DataFrame:
     """The roots and all nodes that lead to them over ``links``."""
-    reached = edge = materialize(roots)
-    while not edge.isEmpty():
-        back = links.join(edge.select("graph", F.col("node").alias("b")), ["graph", "b"]).select("graph", F.col("a").alias("node"), "label").distinct()
-        edge = materialize(back.join(reached, ["graph", "node"], "left_anti"))
-        reached = materialize(reached.unionByName(edge))
+    reached, before = materialize(roots), -1
+    while (count := reached.count()) != before:
+        before = count
+        for _ in range(HOPS):
+            back = links.join(reached.select("graph", F.col("node").alias("b")), ["graph", "b"]).select("graph", F.col("a").alias("node"), "label")
+            reached = reached.unionByName(back).distinct()
+        reached = materialize(reached)
     return reached
