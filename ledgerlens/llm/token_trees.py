@@ -6,7 +6,8 @@ with characters and tokens summed in every node.  An edit finds its blocks by
 descending the character sums, splits the text again from the block before it,
 and stops at the first old boundary where the new pre-tokens fall in step with
 the old ones: from there on the split cannot differ.  Only the words in between
-are encoded, and the sums above the touched blocks are updated.
+are encoded, and the sums above the touched blocks are updated.  Blocks that grow
+beyond twice their size are split, so later edits there stay cheap.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ def token_counter(ranks: bytes) -> Callable[[str], int]:
 
 
 class SegmentTree:
-    """Sums of characters and tokens over a fixed number of blocks."""
+    """Sums of characters and tokens over blocks."""
 
     def __init__(self, chars: list[int], tokens: list[int]):
         self.size = 1 << max(0, len(chars) - 1).bit_length()
@@ -77,6 +78,13 @@ class SegmentTree:
                 node += 1
         return node - self.size, start
 
+    def split(self, first: int, last: int, chars: list[int], tokens: list[int]) -> None:
+        """Put new blocks in the place of those from ``first`` to ``last``."""
+        leaves = self.leaves(0), self.leaves(1)
+        for old, new in zip(leaves, (chars, tokens)):
+            old[first:last + 1] = new
+        self.__init__(*leaves)
+
     def put(self, block: int, chars: int, tokens: int) -> None:
         node, change = block + self.size, (chars, tokens)
         change = [new - sums[node] for new, sums in zip(change, self.sums)]
@@ -89,10 +97,14 @@ class SegmentTree:
 SPLIT = regex.compile(PATTERN)
 
 
-def build(text: str, count: Callable[[str], int]) -> SegmentTree:
-    words = SPLIT.findall(text)
+def _blocks(words: list[str], count: Callable[[str], int]) -> tuple[list[int], list[int]]:
+    """Characters and tokens of each block of the words."""
     blocks = [words[i:i + BLOCK] for i in range(0, len(words), BLOCK)] or [[]]
-    return SegmentTree([sum(map(len, b)) for b in blocks], [sum(map(count, b)) for b in blocks])
+    return [sum(map(len, b)) for b in blocks], [sum(map(count, b)) for b in blocks]
+
+
+def build(text: str, count: Callable[[str], int]) -> SegmentTree:
+    return SegmentTree(*_blocks(SPLIT.findall(text), count))
 
 
 def edit(text: str, tree: SegmentTree, start: int, end: int, new: str, count: Callable[[str], int]) -> tuple[str, int]:
@@ -116,6 +128,9 @@ def edit(text: str, tree: SegmentTree, start: int, end: int, new: str, count: Ca
         if place == high + shift and high >= end:
             break
     slots = last - first + 1
+    if len(words) > 2 * BLOCK * slots:
+        tree.split(first, last, *_blocks(words, count))
+        return changed, place - low
     for i in range(slots):
         part = words[i * len(words) // slots:(i + 1) * len(words) // slots]
         tree.put(first + i, sum(map(len, part)), sum(map(count, part)))

@@ -21,7 +21,7 @@ PIECES = st.lists(st.sampled_from(["word", " ", "  ", "\n", "'", "'re", "'ll", "
 
 
 @settings(max_examples=500, deadline=None)
-@given(PIECES.map(lambda x: x * 9), st.lists(st.tuples(st.integers(0, 300), st.integers(0, 40), PIECES), max_size=4))
+@given(PIECES.map(lambda x: x * 9), st.lists(st.tuples(st.integers(0, 300), st.integers(0, 40), PIECES.map(lambda x: x * 9)), max_size=4))
 def test_edits_equal_a_new_count(count, text, edits):
     tree = build(text, count)
     for start, length, new in edits:
@@ -35,6 +35,15 @@ def test_an_edit_encodes_only_its_surroundings(count):
     assert encoded < 1000
 
 
+def test_repeated_appends_stay_cheap(count):
+    text = "some plain words in a row " * 1300
+    tree = build(text, count)
+    for i in range(2000):
+        text, encoded = edit(text, tree, len(text), len(text), f" more {i} now", count)
+        assert encoded < 1000
+    assert tree.totals() == (len(text), sum(map(count, SPLIT.findall(text))))
+
+
 def test_odd_rows(spark):
     edits = "array<struct<start:int,end:int,text:string>>"
     rows = [(1, None, None, "x"), (2, "", [(0, 5, "two words")], "x"), (2, "", [(0, 5, "two words")], "x"), (None, "one", [None, (None, None, None)], "x"),
