@@ -31,8 +31,10 @@ from ledgerlens.functions.columns import (
     contains_ci, first_non_null, normalize_text, parse_flag, parse_number, pct, round_half_even,
     text_number,
 )
+from ledgerlens.functions.places import EARTH_RADIUS_M, distance_m
 from ledgerlens.operators.association import phik_matrix, rank_associations
 from ledgerlens.operators.dedupe import duplicate_members, first_per_key, surplus_copies
+from ledgerlens.operators.density import density_clusters
 from ledgerlens.operators.keys import join_on_keys
 from ledgerlens.operators.profile import describe, null_profile, schema_table
 from ledgerlens.operators.quantiles import (
@@ -51,7 +53,6 @@ ROUND_THE_CLOCK = "ежедневно, круглосуточно"
 # Days as hours texts abbreviate them from Monday on, "daily" and "day off".
 DAYS = ("пн", "вт", "ср", "чт", "пт", "сб", "вс")
 EVERY_DAY, DAY_OFF = "ежедневно", "выходной"
-EARTH_RADIUS_M = 6_371_000.0
 # Label given to a missing price category before measuring association ("not stated").
 MISSING_PRICE = "не указано"
 
@@ -569,13 +570,6 @@ def located(cleaned: DataFrame) -> DataFrame:
     return cleaned.where(F.col("lat").between(-90, 90) & F.col("lng").between(-180, 180))
 
 
-def distance_m(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
-    """Great-circle distance in metres between points given in degrees."""
-    a, b = F.radians(lat1), F.radians(lat2)
-    h = F.sin((b - a) / 2) ** 2 + F.cos(a) * F.cos(b) * F.sin(F.radians(lng2 - lng1) / 2) ** 2
-    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
-
-
 def bill_by_distance(cleaned: DataFrame) -> DataFrame:
     """Average bill per kilometre from the centre, the mean place of the central district's outlets."""
     places = located(cleaned)
@@ -616,6 +610,18 @@ def site_competition(cleaned: DataFrame, within_m: float = 500.0) -> DataFrame:
             .orderBy(F.col("mean_rivals").desc(), "district", "category"))
 
 
+def hot_spots(cleaned: DataFrame, within_m: float = 300.0, least: int = 4) -> DataFrame:
+    """Where outlets crowd together, whatever district they are in, and which stand apart.
+
+    ``spot`` names a crowd by the smallest id of its core outlets, those with at
+    least ``least`` outlets within ``within_m``; outlets without one have NULL.
+    """
+    spots = materialize(located(cleaned).select("id", "name", "address", "lat", "lng"))
+    found = density_clusters(spots, within_m, least)
+    return spots.join(found, ["lat", "lng"]).select(
+        "id", "name", "address", "is_core", F.col("cluster").alias("spot"), F.col("cluster_rows").alias("spot_outlets"))
+
+
 # ---------------------------------------------------------------------- study
 
 def study(outlets: DataFrame, prices: DataFrame, raw: DataFrame) -> DataFrame:
@@ -813,6 +819,10 @@ def food_site_competition(spark: SparkSession, root: str) -> DataFrame:
     return site_competition(_clean(spark, root))
 
 
+def food_hot_spots(spark: SparkSession, root: str) -> DataFrame:
+    return hot_spots(_clean(spark, root))
+
+
 def food_study(spark: SparkSession, root: str) -> DataFrame:
     return study(read_table(spark, root, "outlets"), read_table(spark, root, "outlet_prices"),
                  load(spark, root))

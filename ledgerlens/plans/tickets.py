@@ -647,6 +647,54 @@ def audience_error(orders: DataFrame, estimated: DataFrame) -> DataFrame:
     return estimated.join(exact, ["period", "start"]).agg(F.max(F.abs(F.col("users") / F.col("_exact") - 1)).alias("largest_error"))
 
 
+def known_purchases(orders: DataFrame) -> DataFrame:
+    """Paid rows whose user and time are known."""
+    return paid(orders).where("user_id IS NOT NULL AND created_ts_msk IS NOT NULL")
+
+
+def sessions(orders: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Purchase sessions: a user's paid rows, each less than ``gap_minutes`` after the one before.
+
+    Rows of one user in the same slot of ``gap_minutes`` always share a session,
+    so slots are summed first and only they are put in order: a user with a third
+    of all rows costs one ordered row per slot.  ``streaming.user_sessions`` gives
+    the same sessions from a feed.
+    """
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+    lines = (known_purchases(orders).distinct()
+             .groupBy("user_id", F.window("created_ts_msk", f"{gap_minutes} minutes")["start"].alias("slot"), "order_id")
+             .agg(F.min("created_ts_msk").alias("first_ts"), F.max("created_ts_msk").alias("last_ts"),
+                  F.sum("tickets_count").alias("tickets"), F.sum("revenue").alias("revenue")))
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    slots = (lines.groupBy("user_id", "slot").agg(F.min("first_ts").alias("start"), F.max("last_ts").alias("end"))
+             .withColumn("opens", F.coalesce(F.col("start") >= F.lag("end").over(in_order) + gap, F.lit(True)))
+             .select("user_id", "slot", F.count_if("opens").over(in_order).alias("session")))
+    return (lines.join(slots, ["user_id", "slot"]).groupBy("user_id", "session")
+            .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.count_distinct("order_id").alias("orders"),
+                 F.sum("tickets").alias("tickets"), F.sum("revenue").cast(MONEY_SUM).alias("revenue")).drop("session"))
+
+
+def one_time_buyers(orders: DataFrame, days: int = 30) -> DataFrame:
+    """Users who placed no other order within ``days`` of their first paid one.
+
+    Users whose time isn't over by the latest row are left out.  Rows are folded
+    per order first; of a user's orders only the earliest three matter.
+    ``streaming.lapsed_buyers`` names the same users from a feed.
+    """
+    rows = known_purchases(orders)
+    place = [x for c in ("order_id", "event_id") for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    firsts = rows.groupBy("user_id", F.col("order_id").alias("_order")).agg(
+        F.min(F.struct("created_ts_msk", *place, "revenue")).alias("row"))
+    ranked = firsts.withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy("row"))).where("rank <= 3")
+    users = ranked.groupBy("user_id").agg(
+        F.min("row").alias("first"), F.min(F.when((F.col("rank") > 1) & F.col("_order").isNotNull(), F.col("row.created_ts_msk"))).alias("next_ts"))
+    due = F.col("first.created_ts_msk") + F.make_dt_interval(days=F.lit(days))
+    latest = rows.agg(F.max("created_ts_msk").alias("latest"))
+    return (users.withColumn("due_ts", due).crossJoin(F.broadcast(latest))
+            .where("due_ts <= latest AND (next_ts IS NULL OR next_ts > due_ts)")
+            .select("user_id", "first.order_id", "first.event_id", "first.revenue", F.col("first.created_ts_msk").alias("first_ts"), "due_ts"))
+
+
 def study(t: dict[str, DataFrame]) -> DataFrame:
     """Every report of the study as ``(report, row_number, row_json)`` rows."""
     from ledgerlens.plans.study import as_report_rows
@@ -903,5 +951,13 @@ def tickets_audience(spark: SparkSession, root: str) -> DataFrame:
     return found
 
 
+def tickets_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return sessions(read_table(spark, root, "ticket_orders"))
+
+
+def tickets_one_time_buyers(spark: SparkSession, root: str) -> DataFrame:
+    return one_time_buyers(read_table(spark, root, "ticket_orders"))
+
+
 def tickets_study(spark: SparkSession, root: str) -> DataFrame:
     return study(load(spark, root))
