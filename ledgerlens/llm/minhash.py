@@ -21,7 +21,7 @@ of the remaining pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import reduce
 from itertools import accumulate
 from math import comb
 from operator import add, and_
@@ -33,8 +33,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerlens.operators.components import connected_components
 from ledgerlens.llm.membership import split_by_keys
+from ledgerlens.operators.components import connected_components
 from ledgerlens.session import materialize
 
 PERCENT = 80
@@ -43,7 +43,7 @@ BANDS, BAND_PLACES = 40, 5
 BATCH = 32  # places per 64-bit word of a sketch, which holds two bits of each
 MISS = 1e-6
 PAIRS_PER_KEY = 4  # remaining pairs for each document and band from which no further round is needed
-SALTS = 16
+BLOCK, LEAST_BLOCKS = 1024, 16  # documents in a block when full sets are compared
 SKETCH_WORDS = BANDS * BAND_PLACES // BATCH
 
 _random = np.random.default_rng(12)
@@ -177,7 +177,7 @@ def _links(firsts: DataFrame, texts: DataFrame, words: int, percent: int, miss:
         likely = materialize(likely.select("a", "b"))
         needed = likely.select(F.explode(F.array("a", "b")).alias("needed"))
         _, some = split_by_keys(texts, "id", needed, "needed")
-        confirmed = _with_texts(likely, some.dropDuplicates(["id"])).mapInArrow(_confirm(words, percent), "a long, b long")
+        confirmed = _confirmed(likely, some.dropDuplicates(["id"]), words, percent)
         links = materialize(links.unionByName(confirmed))
         if last:
             return links
@@ -199,29 +199,40 @@ def _may_be_similar(percent: int, miss: float) -> Column:
     return reduce(and_, batches, sizes)
 
 
-def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs with the texts of both of their documents.
+def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` whose full shingle sets overlap enough.
 
-    The text of a document that many pairs need is copied, so that these pairs
-    spread over several tasks.
+    Documents are dealt into blocks, and a pair belongs to the two blocks of its
+    ends.  A text is sent once for each block that holds partners of it, not once
+    for each partner, so a large group of near copies stays small on disk.
     """
-    out = pairs.withColumn("salt", F.pmod(F.xxhash64("a", "b"), F.lit(SALTS)))
-    for end in ("a", "b"):
-        copies = texts.join(out.select(F.col(end).alias("id"), "salt").distinct(), "id")
-        out = out.join(copies.select(F.col("id").alias(end), "salt", F.col("text").alias(f"text_{end}")), [end, "salt"])
-    return out.select("a", "b", "text_a", "text_b")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().count()
+    blocks = max(LEAST_BLOCKS, needed // BLOCK)
+    one, other = (F.pmod(F.xxhash64(end), F.lit(blocks)) for end in ("a", "b"))
+    dealt = pairs.withColumn("blocks", F.greatest(one, other) * blocks + F.least(one, other))
+    ends = dealt.select("blocks", F.explode(F.array("a", "b")).alias("id")).distinct()
+    sent = texts.join(ends, "id").select("blocks", F.col("id").alias("a"), F.lit(None).cast("long").alias("b"), "text")
+    # a fixed number of partitions: their work lies in the pairs, which are few bytes
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (sent.unionByName(dealt.select("blocks", "a", "b", F.lit(None).cast("binary").alias("text")))
+            .repartition(tasks, "blocks").sortWithinPartitions("blocks", F.col("b").asc_nulls_first())
+            .mapInArrow(_confirm(words, percent), "a long, b long"))
 
 
 def _confirm(words: int, percent: int):
-    """Pairs whose full shingle sets overlap enough."""
+    """Compare the pairs of each two blocks, whose texts come first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = lru_cache(16)(lambda text: shingle_set(text, words))
+        now, known = None, {}
         for batch in batches:
             kept = []
-            for row, (a, b) in enumerate(zip(*batch.columns[2:])):
-                a, b = known(a.as_py()), known(b.as_py())
-                both = len(a & b)
-                if 100 * both >= percent * (len(a) + len(b) - both):
+            for row, (blocks, a, b) in enumerate(zip(*(c.to_pylist() for c in batch.columns[:3]))):
+                if blocks != now:
+                    now, known = blocks, {}
+                if b is None:
+                    known[a] = shingle_set(batch.column(3)[row].as_py(), words)
+                    continue
+                both = len(known[a] & known[b])
+                if 100 * both >= percent * (len(known[a]) + len(known[b]) - both):
                     kept.append(row)
             yield batch.take(pa.array(kept, pa.int64())).select(["a", "b"])
     return run
