@@ -7,8 +7,10 @@ kept its own number, go back over the links whose ends share that number, which
 finds its component; remove the nodes found.
 
 Every step is a join and an aggregation by graph and node, so a graph that holds
-most of the links is spread over all tasks.  Steps are written to the checkpoint
-folder, so a lost executor costs a re-read.
+most of the links is spread over all tasks.  The joins are merge joins: there are
+as many as the longest chain has links, and a broadcast would take one side of
+each through the driver.  Steps are written to the checkpoint folder, so a lost
+executor costs a re-read.
 """
 
 from __future__ import annotations
@@ -34,14 +36,14 @@ def strong_components(links: DataFrame) -> DataFrame:
         links = _trimmed(links)
         if links.isEmpty():
             sizes = found.groupBy("graph", "component").agg(F.count("*").alias("size")).where("size > 1")
-            return found.join(sizes.drop("size"), ["graph", "component"]).select("graph", "node", "component")
+            return found.join(sizes.drop("size").hint("merge"), ["graph", "component"]).select("graph", "node", "component")
         labels = _smallest_reaching(links)
-        own = links.join(labels.withColumnsRenamed({"node": "a"}), ["graph", "a"]).join(
-            labels.withColumnsRenamed({"node": "b", "label": "other"}), ["graph", "b"]).where("label = other").select("graph", "a", "b", "label")
+        own = links.join(labels.withColumnsRenamed({"node": "a"}).hint("merge"), ["graph", "a"]).join(
+            labels.withColumnsRenamed({"node": "b", "label": "other"}).hint("merge"), ["graph", "b"]).where("label = other").select("graph", "a", "b", "label")
         members = _leading_to(materialize(own), labels.where("node = label"))
         found = materialize(found.unionByName(members.select("graph", "node", F.col("label").alias("component"))))
         for end in ("a", "b"):
-            links = links.join(members.select("graph", F.col("node").alias(end)), ["graph", end], "left_anti")
+            links = links.join(members.select("graph", F.col("node").alias(end)).hint("merge"), ["graph", end], "left_anti")
 
 
 def _trimmed(links: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def _trimmed(links: DataFrame) -> DataFrame:
         before = count
         for _ in range(HOPS):
             starts, ends = links.select("graph", F.col("a").alias("b")), links.select("graph", F.col("b").alias("a"))
-            links = links.join(starts, ["graph", "b"], "left_semi").join(ends, ["graph", "a"], "left_semi").select("graph", "a", "b")
+            links = links.join(starts.hint("merge"), ["graph", "b"], "left_semi").join(ends.hint("merge"), ["graph", "a"], "left_semi").select("graph", "a", "b")
         links = materialize(links)
     return links
 
@@ -62,7 +64,7 @@ def _smallest_reaching(links: DataFrame) -> DataFrame:
     while True:
         now = labels.withColumn("old", F.col("label"))
         for _ in range(HOPS):
-            sent = links.join(now.select("graph", F.col("node").alias("a"), "label"), ["graph", "a"]).select(
+            sent = links.join(now.select("graph", F.col("node").alias("a"), "label").hint("merge"), ["graph", "a"]).select(
                 "graph", F.col("b").alias("node"), "label", F.lit(None).cast("long").alias("old"))
             now = now.unionByName(sent).groupBy("graph", "node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
         now = materialize(now)
@@ -77,7 +79,7 @@ def _leading_to(links: DataFrame, roots: DataFrame) -> DataFrame:
     while (count := reached.count()) != before:
         before = count
         for _ in range(HOPS):
-            back = links.join(reached.select("graph", F.col("node").alias("b")), ["graph", "b"]).select("graph", F.col("a").alias("node"), "label")
+            back = links.join(reached.select("graph", F.col("node").alias("b")).hint("merge"), ["graph", "b"]).select("graph", F.col("a").alias("node"), "label")
             reached = reached.unionByName(back).distinct()
         reached = materialize(reached)
     return reached

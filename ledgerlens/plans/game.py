@@ -251,14 +251,14 @@ def trade_rings(purchases: DataFrame) -> DataFrame:
     sales = materialize(purchases.where("seller_id != id").distinct().groupBy("item_code", "seller_id", "id").agg(F.count("*").alias("_n")))
     rings = strong_components(sales.select(F.col("item_code").alias("graph"), F.col("seller_id").alias("a"), F.col("id").alias("b")))
     rings = rings.select(F.col("graph").alias("item_code"), "node", F.col("component").alias("ring_id"))
-    inside = (sales.join(rings.withColumnRenamed("node", "seller_id"), ["item_code", "seller_id"])
-              .join(rings.withColumnRenamed("node", "id"), ["item_code", "id", "ring_id"]))
+    inside = (sales.join(rings.withColumnRenamed("node", "seller_id").hint("merge"), ["item_code", "seller_id"])
+              .join(rings.withColumnRenamed("node", "id").hint("merge"), ["item_code", "id", "ring_id"]))
     sides = inside.select("item_code", "ring_id", F.inline(F.array(
         F.struct(F.col("seller_id").alias("player_id"), F.col("_n").alias("sold"), F.lit(0).cast("long").alias("bought")),
         F.struct(F.col("id").alias("player_id"), F.lit(0).cast("long").alias("sold"), F.col("_n").alias("bought")))))
     players = sides.groupBy("item_code", "player_id", "ring_id").agg(F.sum("sold").alias("sold"), F.sum("bought").alias("bought"))
     sizes = rings.groupBy("item_code", "ring_id").agg(F.count("*").alias("players"))
-    return players.join(sizes, ["item_code", "ring_id"]).select("item_code", "player_id", "ring_id", "players", "sold", "bought")
+    return players.join(sizes.hint("merge"), ["item_code", "ring_id"]).select("item_code", "player_id", "ring_id", "players", "sold", "bought")
 
 
 def study(players: DataFrame, purchases: DataFrame) -> DataFrame:

@@ -42,3 +42,12 @@ def test_rings_equal_mutual_reachability(spark):
     assert len(got) == len(set(got)) and set(got) == brute_force(rows)
     assert {r[2:4] for r in got if r[0] == 5} == {(4, 3), (7, 3)}
     assert trade_rings(df.limit(0)).count() == 0
+
+
+def test_rings_take_no_table_through_the_driver(spark):
+    at = dt.datetime(2024, 1, 1)
+    df = spark.createDataFrame([(i, (i + 1) % 5, 1, i, 1.0, at) for i in range(5)],
+                               "transaction_id long, id long, item_code long, seller_id long, amount double, purchased_at timestamp_ntz")
+    rings = trade_rings(df)
+    assert rings.count() == 5 and len(rings.collect()) == 5
+    assert "Broadcast" not in rings._jdf.queryExecution().executedPlan().toString()
