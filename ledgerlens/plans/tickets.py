@@ -639,10 +639,18 @@ def audience(days: DataFrame) -> DataFrame:
 
 
 def audience_error(orders: DataFrame, estimated: DataFrame) -> DataFrame:
-    """One row: the largest relative error of ``estimated`` against exact counts."""
-    exact = (orders.where("user_id IS NOT NULL AND created_dt_msk IS NOT NULL").select("user_id", "created_dt_msk").distinct()
-             .select("user_id", "created_dt_msk", _periods("created_dt_msk")).groupBy("period", "start")
-             .agg(F.count_distinct("user_id").alias("_exact"), F.min("created_dt_msk").alias("_first"))
+    """One row: the largest relative error of ``estimated`` against exact counts.
+
+    A user counts in a period on the first of their days in it, so one pass over
+    each user's days gives the users new to every period, day by day.
+    """
+    days = orders.where("user_id IS NOT NULL AND created_dt_msk IS NOT NULL").select("user_id", F.col("created_dt_msk").alias("day")).distinct()
+    before = F.lag("day").over(Window.partitionBy("user_id").orderBy("day"))
+    counts = days.withColumn("_before", before).groupBy("day").agg(
+        F.count("*").alias("new_day"), F.count_if(F.col("_before").isNull()).alias("new_all"),
+        *(F.count_if(F.col("_before").isNull() | (F.trunc("_before", name) < F.trunc("day", name))).alias(f"new_{name}") for name in ("week", "month")))
+    new = F.coalesce(*(F.when(F.col("period") == name, F.col(f"new_{name}")) for name in ("day", "week", "month", "all")))
+    exact = (counts.select("*", _periods("day")).groupBy("period", "start").agg(F.sum(new).alias("_exact"), F.min("day").alias("_first"))
              .select("period", F.coalesce("start", "_first").alias("start"), "_exact"))
     return estimated.join(exact, ["period", "start"]).agg(F.max(F.abs(F.col("users") / F.col("_exact") - 1)).alias("largest_error"))
 

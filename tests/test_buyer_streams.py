@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import defaultdict
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, rows_of
-from ledgerlens.plans.tickets import one_time_buyers, sessions
+from ledgerlens.plans.tickets import audience_error, one_time_buyers, sessions
 from ledgerlens.sources.tables import SCHEMAS, read_table
 from ledgerlens.streaming import lapsed_buyers, order_stream, user_sessions
 
@@ -63,3 +65,21 @@ def test_lapsed_buyers(spark, sf0001, tmp_path):
     want = one_time_buyers(orders.unionByName(order(spark, (0, "last", late, 1, 5))))
     assert len(got) > 10
     assert_same_rows(got, rows_of(want.toPandas()))
+
+
+def test_audience_error_is_the_largest_against_exact_counts(spark):
+    rng, first = random.Random(5), dt.date(2024, 1, 29)
+    rows = [(rng.choice([None, *"abcdefgh"]), rng.choice([None, *(first + dt.timedelta(n) for n in range(0, 40, 3))])) for _ in range(90)]
+    users = defaultdict(set)
+    for user, day in rows:
+        if user and day:
+            for key in (("day", day), ("week", day - dt.timedelta(day.weekday())), ("month", day.replace(day=1)), ("all", first)):
+                users[key].add(user)
+    orders = spark.createDataFrame(rows, "user_id string, created_dt_msk date")
+    assert min(day for user, day in rows if user and day) == first
+    for wrong in users:
+        estimated = spark.createDataFrame([(*key, len(found) * (1.5 if key == wrong else 1.0)) for key, found in users.items()],
+                                          "period string, start date, users double")
+        error = audience_error(orders, estimated)
+        assert error.first()[0] == 0.5
+    assert "count(distinct" not in error._jdf.queryExecution().optimizedPlan().toString()
