@@ -665,19 +665,20 @@ def sessions(orders: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
     Rows of one user in the same slot of ``gap_minutes`` always share a session,
     so slots are summed first and only they are put in order: a user with a third
-    of all rows costs one ordered row per slot.  ``streaming.user_sessions`` gives
-    the same sessions from a feed.
+    of all rows costs one ordered row per slot.  Whole rows are sent once, to the
+    task of their user and slot, which drops copies, sums the slot and later learns
+    its session.  ``streaming.user_sessions`` gives the same sessions from a feed.
     """
     gap = F.make_dt_interval(mins=F.lit(gap_minutes))
-    lines = (known_purchases(orders).distinct()
-             .groupBy("user_id", F.window("created_ts_msk", f"{gap_minutes} minutes")["start"].alias("slot"), "order_id")
+    rows = known_purchases(orders).withColumn("slot", F.window("created_ts_msk", f"{gap_minutes} minutes")["start"])
+    lines = (rows.repartition("user_id", "slot").distinct().groupBy("user_id", "slot", "order_id")
              .agg(F.min("created_ts_msk").alias("first_ts"), F.max("created_ts_msk").alias("last_ts"),
                   F.sum("tickets_count").alias("tickets"), F.sum("revenue").alias("revenue")))
     in_order = Window.partitionBy("user_id").orderBy("slot")
-    slots = (lines.groupBy("user_id", "slot").agg(F.min("first_ts").alias("start"), F.max("last_ts").alias("end"))
+    slots = (rows.groupBy("user_id", "slot").agg(F.min("created_ts_msk").alias("start"), F.max("created_ts_msk").alias("end"))
              .withColumn("opens", F.coalesce(F.col("start") >= F.lag("end").over(in_order) + gap, F.lit(True)))
              .select("user_id", "slot", F.count_if("opens").over(in_order).alias("session")))
-    return (lines.join(slots, ["user_id", "slot"]).groupBy("user_id", "session")
+    return (lines.join(slots.hint("merge"), ["user_id", "slot"]).groupBy("user_id", "session")
             .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.count_distinct("order_id").alias("orders"),
                  F.sum("tickets").alias("tickets"), F.sum("revenue").cast(MONEY_SUM).alias("revenue")).drop("session"))
 

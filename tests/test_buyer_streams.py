@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict
 from decimal import Decimal
 
@@ -67,6 +68,13 @@ def test_lapsed_buyers(spark, sf0001, tmp_path):
     assert_same_rows(got, rows_of(want.toPandas()))
 
 
+def test_sessions_send_order_lines_once_before_they_count_orders(spark, sf0001):
+    found = sessions(read_table(spark, sf0001, "ticket_orders"))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*order_id", plan)) == 1
+
+
 def test_audience_error_is_the_largest_against_exact_counts(spark):
     rng, first = random.Random(5), dt.date(2024, 1, 29)
     rows = [(rng.choice([None, *"abcdefgh"]), rng.choice([None, *(first + dt.timedelta(n) for n in range(0, 40, 3))])) for _ in range(90)]
