@@ -129,19 +129,21 @@ def date_coverage(df: DataFrame, col: str) -> DataFrame:
 
 def frequencies(df: DataFrame, by: str | Column, name: str | None = None,
                 count_col: str = "count", keep_null: bool = True,
-                order: str = "count_desc") -> DataFrame:
+                order: str = "count_desc", weight: str | None = None) -> DataFrame:
     """Frequency table of one column or expression.
 
+    ``weight`` names a column with the number of rows that each row stands for.
+
     ``keep_null`` keeps a NULL group (SQL behaviour); ``False`` drops it
     (pandas ``value_counts``).  ``order`` is ``count_desc``, ``count_asc``,
     ``key_asc`` or ``none``.  Count ties sort by key so output is stable.
     """
     key = F.col(by) if isinstance(by, str) else by
     name = name or (by if isinstance(by, str) else "value")
-    src = df.select(key.alias(name))
+    src = df.select(key.alias(name), *([F.col(weight).alias("_weight")] if weight else []))
     if not keep_null:
         src = src.where(F.col(name).isNotNull())
-    out = src.groupBy(name).agg(F.count("*").alias(count_col))
+    out = src.groupBy(name).agg((F.sum("_weight") if weight else F.count("*")).alias(count_col))
     k, c = F.col(name), F.col(count_col)
     if order == "count_desc":
         out = out.orderBy(c.desc(), k.asc_nulls_last())

@@ -35,7 +35,7 @@ from ledgerlens.operators.shares import metric_table, rare_groups, share, union_
 from ledgerlens.operators.timeseries import (
     activity_distribution, arrival_lag, by_period, cohort_activity, first_seen,
 )
-from ledgerlens.session import new_folder
+from ledgerlens.session import materialize, new_folder
 from ledgerlens.sources.tables import read_table, read_table_in_order
 
 MONEY_SUM = "decimal(38,2)"
@@ -82,10 +82,29 @@ def _orders() -> F.Column:
     return F.count_distinct("order_id").alias("orders_count")
 
 
+def _rows(weight: str | None) -> F.Column:
+    """Number of order rows; ``weight`` names the column that holds it in summed rows."""
+    return (F.sum(weight) if weight else F.count("*")).alias("orders_count")
+
+
 def _revenue() -> F.Column:
     return F.sum("revenue").cast(MONEY_SUM).alias("total_revenue")
 
 
+def order_kinds(orders: DataFrame) -> DataFrame:
+    """Rows (``_n``) and revenue per combination of the attributes with few values each."""
+    return orders.groupBy("device_type_canonical", "currency_code", "cinema_circuit", "age_limit", "service_name").agg(
+        F.count("*").alias("_n"), F.sum("revenue").alias("revenue"))
+
+
+def event_type_sales(t: dict[str, DataFrame]) -> DataFrame:
+    """Distinct orders, revenue and known cities (``_cities``) per show type."""
+    # the cities are a fixed table, so a set of them is small
+    known = F.broadcast(t["ticket_cities"].select("city_id", F.col("city_id").alias("_city")))
+    sold = with_show(t["ticket_orders"], t["shows"], "event_type_main", "city_id").join(known, "city_id", "left")
+    return sold.groupBy("event_type_main").agg(_orders(), _revenue(), F.collect_set("_city").alias("_cities"))
+
+
 # --------------------------------------------------------------- data audit
 
 def row_count_report(t: dict[str, DataFrame]) -> DataFrame:
@@ -114,8 +133,8 @@ def null_audit_report(orders: DataFrame) -> DataFrame:
 
 
 def value_counts(df: DataFrame, col: str, name: str, order: str = "count_desc",
-                 keep_null: bool = True) -> DataFrame:
-    return frequencies(df, col, name=name, keep_null=keep_null, order=order)
+                 keep_null: bool = True, weight: str | None = None) -> DataFrame:
+    return frequencies(df, col, name=name, keep_null=keep_null, order=order, weight=weight)
 
 
 def revenue_stats(orders: DataFrame) -> DataFrame:
@@ -245,15 +264,16 @@ def _mix(grouped: DataFrame, key: str) -> DataFrame:
                     ).orderBy(F.col("orders_count").desc(), F.col(key).asc_nulls_last())
 
 
-def mix_by_rows(orders: DataFrame, key: str) -> DataFrame:
+def mix_by_rows(orders: DataFrame, key: str, weight: str | None = None) -> DataFrame:
     """Rows and revenue per value of ``key`` with its share of all rows."""
-    g = orders.groupBy(key).agg(F.count("*").alias("orders_count"), _revenue())
+    g = orders.groupBy(key).agg(_rows(weight), _revenue())
     return _mix(g, key)
 
 
-def mix_event_type(orders: DataFrame, shows: DataFrame) -> DataFrame:
-    g = (with_show(orders, shows, "event_type_main").groupBy("event_type_main")
-         .agg(_orders(), _revenue()))
+def mix_event_type(orders: DataFrame, shows: DataFrame, sold: DataFrame | None = None) -> DataFrame:
+    """``sold`` is ``event_type_sales`` of the same tables when the caller has it already."""
+    g = sold or (with_show(orders, shows, "event_type_main").groupBy("event_type_main")
+                 .agg(_orders(), _revenue()))
     return _mix(g, "event_type_main")
 
 
@@ -295,15 +315,15 @@ def cardinality_report(t: dict[str, DataFrame]) -> DataFrame:
     ])
 
 
-def share_event_type(orders: DataFrame, shows: DataFrame) -> DataFrame:
-    g = (with_show(orders, shows, "event_type_main").groupBy("event_type_main")
-         .agg(_orders()))
-    return (share(g, {"orders_count": "percent"})
+def share_event_type(orders: DataFrame, shows: DataFrame, sold: DataFrame | None = None) -> DataFrame:
+    g = sold or (with_show(orders, shows, "event_type_main").groupBy("event_type_main")
+                 .agg(_orders()))
+    return (share(g.select("event_type_main", "orders_count"), {"orders_count": "percent"})
             .orderBy(F.col("orders_count").desc(), "event_type_main"))
 
 
-def share_device(orders: DataFrame) -> DataFrame:
-    g = orders.groupBy("device_type_canonical").agg(F.count("*").alias("orders_count"))
+def share_device(orders: DataFrame, weight: str | None = None) -> DataFrame:
+    g = orders.groupBy("device_type_canonical").agg(_rows(weight))
     return (share(g, {"orders_count": "percent"})
             .orderBy(F.col("orders_count").desc(), "device_type_canonical"))
 
@@ -316,28 +336,29 @@ def top_cities(t: dict[str, DataFrame], k: int = 10) -> DataFrame:
             .orderBy(F.col("orders_count").desc(), "city_name").limit(k))
 
 
-def rare_event_types(orders: DataFrame, shows: DataFrame, below: int = 50) -> DataFrame:
-    g = (with_show(orders, shows, "event_type_main").groupBy("event_type_main")
-         .agg(_orders()))
-    return rare_groups(g, "orders_count", below, ["event_type_main"])
+def rare_event_types(orders: DataFrame, shows: DataFrame, below: int = 50, sold: DataFrame | None = None) -> DataFrame:
+    g = sold or (with_show(orders, shows, "event_type_main").groupBy("event_type_main")
+                 .agg(_orders()))
+    return rare_groups(g.select("event_type_main", "orders_count"), "orders_count", below, ["event_type_main"])
 
 
-def rare_operators(orders: DataFrame, below: int = 10) -> DataFrame:
-    g = orders.groupBy("service_name").agg(F.count("*").alias("orders_count"))
+def rare_operators(orders: DataFrame, below: int = 10, weight: str | None = None) -> DataFrame:
+    g = orders.groupBy("service_name").agg(_rows(weight))
     return rare_groups(g, "orders_count", below, ["service_name"])
 
 
 def audit_summary(t: dict[str, DataFrame], outlier_k: float = 3.0, rare_rows: int = 10,
-                  rare_orders: int = 50, outliers: DataFrame | None = None) -> DataFrame:
+                  rare_orders: int = 50, outliers: DataFrame | None = None,
+                  kinds: DataFrame | None = None, sold: DataFrame | None = None) -> DataFrame:
     """Nine audit figures as metric/value rows.
 
     ``outliers`` is the ``revenue_outliers`` report for the same orders and
     ``outlier_k`` when the caller has built it already; passing it lets a
-    whole-study job share one plan for it.
+    whole-study job share one plan for it.  So do ``kinds`` (``order_kinds``)
+    and ``sold`` (``event_type_sales``).
     """
     orders, shows = t["ticket_orders"], t["shows"]
-    # one row per combination of three attributes with few values each
-    kinds = orders.groupBy("service_name", "currency_code", "device_type_canonical").agg(F.count("*").alias("_n"))
+    kinds = kinds or order_kinds(orders)
     base = kinds.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("all_rows"), F.count_distinct("currency_code").alias("currencies"),
                      F.count_distinct("device_type_canonical").alias("devices"))
     ops = (kinds.groupBy("service_name").agg(F.sum("_n").alias("_n")).where(F.col("_n") < rare_rows)
@@ -348,10 +369,7 @@ def audit_summary(t: dict[str, DataFrame], outlier_k: float = 3.0, rare_rows: in
         F.col("outliers_count").alias("revenue_outliers"),
         F.col("outliers_pct").alias("outlier_pct"))
     types = shows.agg(F.count_distinct("event_type_main").alias("event_types"))
-    # the cities are a fixed table, so a set of them is small
-    known = F.broadcast(t["ticket_cities"].select("city_id", F.col("city_id").alias("_city")))
-    sold = with_show(orders, shows, "event_type_main", "city_id").join(known, "city_id", "left")
-    sold = sold.groupBy("event_type_main").agg(_orders(), F.collect_set("_city").alias("_cities"))
+    sold = sold or event_type_sales(t)
     rtypes = sold.agg(F.size(F.array_distinct(F.flatten(F.collect_list("_cities")))).alias("cities_with_orders"),
                       F.count_if(F.col("orders_count") < rare_orders).alias("rare_event_types"))
     row = base
@@ -710,29 +728,31 @@ def study(t: dict[str, DataFrame]) -> DataFrame:
 
     o, s = t["ticket_orders"], t["shows"]
     outliers = revenue_outliers(o)
+    # small summaries that many reports start from, each from one read of the orders
+    kinds, sold = materialize(order_kinds(o)), materialize(event_type_sales(t))
     return as_report_rows({
         "row_counts": row_count_report(t), "key_audit": key_audit_report(t),
         "null_audit": null_audit_report(o), "rule_audit": rule_audit_report(o),
         "revenue_stats": revenue_stats(o), "date_coverage": date_coverage_report(o),
         "monthly_trend": monthly_trend(o), "weekday_mix": weekday_mix(o),
-        "mix_event_type": mix_event_type(o, s), "mix_region": mix_region(t),
+        "mix_event_type": mix_event_type(o, s, sold), "mix_region": mix_region(t),
         "revenue_outliers": outliers, "currency_shares": currency_shares(o),
-        "cardinality": cardinality_report(t), "top_cities": top_cities(t),
-        "audit_summary": audit_summary(t, outliers=outliers), "kpis": kpis(o), "monthly_kpis": monthly_kpis(o),
+        "cardinality": cardinality_report(t | {"ticket_orders": kinds}), "top_cities": top_cities(t),
+        "audit_summary": audit_summary(t, outliers=outliers, kinds=kinds, sold=sold), "kpis": kpis(o), "monthly_kpis": monthly_kpis(o),
         "revenue_region": revenue_region(t), "top_events": top_events(o, s),
         "weekday_kpis": weekday_kpis(o), "revenue_bands": revenue_bands(o),
         "engagement": engagement(o), "new_users": new_users(o), "hourly": hourly(o),
         "kpi_summary": kpi_summary(o),
-        "device_values": value_counts(o, "device_type_canonical", "device_types"),
-        "currency_values": value_counts(o, "currency_code", "currencies"),
-        "age_values": value_counts(o, "age_limit", "age_limits", order="key_asc", keep_null=False),
+        "device_values": value_counts(kinds, "device_type_canonical", "device_types", weight="_n"),
+        "currency_values": value_counts(kinds, "currency_code", "currencies", weight="_n"),
+        "age_values": value_counts(kinds, "age_limit", "age_limits", order="key_asc", keep_null=False, weight="_n"),
         "city_values": value_counts(t["ticket_cities"], "city_name", "cities", order="key_asc"),
         "region_values": value_counts(t["ticket_regions"], "region_name", "regions", order="key_asc"),
-        "mix_device": mix_by_rows(o, "device_type_canonical"),
-        "mix_currency": mix_by_rows(o, "currency_code"), "mix_cinema": mix_by_rows(o, "cinema_circuit"),
-        "top_orders": top_orders(o), "share_event_type": share_event_type(o, s),
-        "share_device": share_device(o), "rare_event_types": rare_event_types(o, s),
-        "rare_operators": rare_operators(o), "revenue_event_type": revenue_event_type(o, s),
+        "mix_device": mix_by_rows(kinds, "device_type_canonical", "_n"),
+        "mix_currency": mix_by_rows(kinds, "currency_code", "_n"), "mix_cinema": mix_by_rows(kinds, "cinema_circuit", "_n"),
+        "top_orders": top_orders(o), "share_event_type": share_event_type(o, s, sold),
+        "share_device": share_device(kinds, "_n"), "rare_event_types": rare_event_types(o, s, sold=sold),
+        "rare_operators": rare_operators(kinds, weight="_n"), "revenue_event_type": revenue_event_type(o, s),
         "revenue_device": revenue_device(o),
     })
 
