@@ -26,7 +26,6 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -291,36 +290,48 @@ def price_model(pop: DataFrame, terms: tuple[str, ...] = MODEL_TERMS) -> DataFra
     Returns ``term, coefficient, std_error`` for each of ``terms`` and each city.
     Both figures are NULL if the fit isn't unique; errors are, if there are as
     many listings as terms.  One aggregate gives each city's means and
-    cross-products around them; only these few rows are solved in one place.
+    cross-products around them; their sums, a single row, are solved for the terms.
     """
     known = [F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c) for c in (*terms, "last_price")]
     rows = pop.select("city", *known).dropna().where("last_price > 0").withColumn("_y", F.log("last_price"))
-    names = [*terms, "_y"]
+    names, size = [*terms, "_y"], len(terms)
     products = [F.covar_pop(a, b) for a in names for b in names]
-    cities = rows.groupBy("city").agg(F.count("*").alias("n"), F.array(*map(F.avg, names)).alias("means"), F.array(*products).alias("products"))
-    return cities.groupBy().applyInPandas(lambda rows: _solve(terms, rows), "term string, coefficient double, std_error double")
-
-
-def _solve(terms: tuple[str, ...], cities: pd.DataFrame) -> pd.DataFrame:
-    n, means = cities["n"].to_numpy(), np.stack(cities["means"].to_numpy())
-    size = len(terms)
-    within = np.einsum("c,cij->ij", n, np.stack(cities["products"].to_numpy()).reshape(-1, size + 1, size + 1))
-    names = [*terms, *cities["city"]]
+    cities = materialize(rows.groupBy("city").agg(F.count("*").alias("n"), F.array(*map(F.avg, names)).alias("means"), F.array(*products).alias("products")))
+    n, count, *sums = cities.agg(F.sum("n"), F.count("*"), *(F.max(F.abs(F.col("means")[i])) for i in range(size)),
+                                 *(F.sum(F.col("n") * F.col("products")[i]) for i in range(len(products)))).first()
+    result = "term string, coefficient double, std_error double"
+    if not count:
+        return pop.sparkSession.createDataFrame([], result)
+    fit = _solve(np.array(sums[:size]), np.array(sums[size:]).reshape(size + 1, size + 1), n - count - size)
+    if fit is None:
+        found, constant, error = [(term, None, None) for term in terms], F.lit(None), F.lit(None)
+    else:
+        slopes, inverse, noise = fit
+        errors = [None] * size if noise is None else np.sqrt(noise * np.diag(inverse)).tolist()
+        found = list(zip(terms, slopes.tolist(), errors))
+        means = [F.col("means")[i] for i in range(size + 1)]
+        constant = means[size] - sum(means[i] * float(slopes[i]) for i in range(size))
+        at_means = sum(means[i] * means[j] * float(inverse[i, j]) for i in range(size) for j in range(size))
+        error = F.lit(None) if noise is None else F.sqrt(F.lit(noise) * (1 / F.col("n") + at_means))
+    return pop.sparkSession.createDataFrame(found, result).unionByName(cities.select(
+        F.col("city").alias("term"), constant.cast("double").alias("coefficient"), error.cast("double").alias("std_error")))
+
+
+def _solve(largest: np.ndarray, within: np.ndarray, free: int) -> tuple[np.ndarray, np.ndarray, float | None] | None:
+    """Slopes, inverse cross-products and noise (None without free listings); None if the fit isn't unique.
+
+    ``largest`` has each term's largest mean of a city, ``within`` the cross-products of terms and price.
+    """
+    size = len(largest)
     spread = np.sqrt(np.diag(within)[:size])
-    constant = spread <= 1e-9 * np.abs(means[:, :size]).max(axis=0)
+    constant = spread <= 1e-9 * largest
     scaled = within[:size, :size] / np.outer(*[np.where(constant, 1, spread)] * 2)
     if constant.any() or np.linalg.eigvalsh(scaled)[0] < 1e-10:
-        return pd.DataFrame({"term": names, "coefficient": None, "std_error": None})
+        return None
     inverse = np.linalg.inv(scaled) / np.outer(spread, spread)
     slopes = inverse @ within[:size, size]
-    constants = means[:, size] - means[:, :size] @ slopes
-    free = n.sum() - len(names)
-    errors = np.full(len(names), np.nan)
-    if free > 0:
-        noise = max(0.0, within[size, size] - slopes @ within[:size, size]) / free
-        at_means = np.einsum("ci,ij,cj->c", means[:, :size], inverse, means[:, :size])
-        errors = np.sqrt(noise * np.concatenate([np.diag(inverse), 1 / n + at_means]))
-    return pd.DataFrame({"term": names, "coefficient": [*slopes, *constants], "std_error": errors})
+    noise = max(0.0, float(within[size, size] - slopes @ within[:size, size])) / free if free > 0 else None
+    return slopes, inverse, noise
 
 
 def study(t: dict[str, DataFrame]) -> DataFrame:
