@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
 import random
 
 import numpy as np
 import pytest
 
-from ledgerlens.llm.pseudo_likelihood import fit, fit_vocabulary, log_chances, score, word_key
+from ledgerlens.llm.pseudo_likelihood import fit, fit_vocabulary, log_chances, score, train, word_key
 
 
 def sentence(rng):
@@ -44,6 +45,15 @@ def test_training_goes_on_after_the_first_round(spark, texts, model):
     assert whole > once + 100
 
 
+def test_weights_sent_to_a_worker_train_alike_and_as_fast(model):
+    paths, rng = model.vocabulary.tree.paths(), np.random.default_rng(6)
+    around, target = rng.integers(len(paths[0]), size=(1000, 4)), rng.integers(len(paths[0]), size=1000)
+    here = train(model.weights.astype(np.float32), paths, around, target, 1.0)
+    sent = train(pickle.loads(pickle.dumps(model.weights.astype(np.float32))), paths, around, target, 1.0)
+    assert np.array_equal(here, sent)
+    assert sent.dtype is np.dtype(np.float32)  # NumPy adds in place quickly only with its own type object
+
+
 def test_chances_sum_to_one(model):
     words, tree = model.vocabulary, model.vocabulary.tree
     rows = words.words.collect()
