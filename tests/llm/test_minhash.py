@@ -63,6 +63,20 @@ def test_rounds_before_the_last_change_no_result(spark, monkeypatch):
     assert sorted(tuple(r) for r in near_duplicates(docs).collect()) == brute_force(rows)
 
 
+def test_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
+    # made-up copies of one text, a part of them changed so much that they are linked with few others or none
+    rng = random.Random(6)
+    base = [f"w{rng.randrange(5000)}" for _ in range(150)]
+    texts = copies(500, 14, base, rng)
+    texts += copies(5, 2, texts[7].split(), rng) + [" ".join(base[:n]) for n in range(100, 150, 5)]
+    compared, confirmed = [], minhash._confirmed
+    monkeypatch.setattr(minhash, "_confirmed", lambda pairs, *rest: compared.append(pairs.count()) or confirmed(pairs, *rest))
+    rows = list(enumerate(texts))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(tuple(r) for r in found.collect()) == brute_force(rows)
+    assert sum(compared) < 5 * len(rows)
+
+
 def test_repeated_rows_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "a b c"), (3, "A b  c")], "doc_id long, text string")
     assert sorted(tuple(r) for r in near_duplicates(docs).collect()) == [(1, 2, 1, True), (1, 2, 1, True), (3, 2, 1, False)]
