tickets_sessions: deal order lines by order and sum sessions without a join

Symptom: finding purchase sessions shuffled 8.6 times the size of the orders table and read the table twice.
Evidence: order lines were sent by user and half hour, a second scan put the half hours in order, a join brought them together, and counting orders sent the lines twice more: 653 MB written and as much read for 76 MB of orders.
Fix: lines are dealt once by user and order and sorted there, which drops copies and tells an order's earlier half hours; after that only sums per half hour move, and each order is counted once per session without a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 951 -> 664 s, shuffle 6.88 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 0.80 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 772 -> 705 MB; at 6 GB of input CPU 3884 -> 2731 s, shuffle 41.67 -> 27.12 GB, spill 0.00 -> 0.00 GB, read 7.92 -> 4.79 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 1141 -> 403 MB; with hot keys, at 1 GB of input CPU 746 -> 627 s, shuffle 6.15 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 0.76 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 923 -> 705 MB.

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.columns import (
     WHITESPACE_RUN, band, band_order, exact_mean, int_quotient, month_start, pct, ratio, round_half_up,
 )
+from ledgerlens.operators.dedupe import first_per_key
 from ledgerlens.operators.profile import (
     cardinality, date_coverage, frequencies, key_audit, null_counts, row_counts, rule_audit,
 )
@@ -678,27 +679,43 @@ def known_purchases(orders: DataFrame) -> DataFrame:
     return paid(orders).where("user_id IS NOT NULL AND created_ts_msk IS NOT NULL")
 
 
+def distinct_by_order(orders: DataFrame) -> DataFrame:
+    """Distinct rows, with all rows of a user's order in one task, in the order of their times.
+
+    Grouping them by ``user_id``, ``order_id`` and ``_unnumbered`` needs no further
+    shuffle or sort.  ``_unnumbered`` is the time of rows without an order, and
+    spreads those of a hot user.
+    """
+    order = ["user_id", "order_id", "_unnumbered"]
+    dealt = orders.withColumn("_unnumbered", F.when(F.col("order_id").isNull(), F.col("created_ts_msk"))).repartition(*order)
+    keys = dict.fromkeys([*order, "created_ts_msk", *orders.columns])
+    return first_per_key(dealt, [*keys], ["user_id"])
+
+
 def sessions(orders: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Purchase sessions: a user's paid rows, each less than ``gap_minutes`` after the one before.
 
     Rows of one user in the same slot of ``gap_minutes`` always share a session,
     so slots are summed first and only they are put in order: a user with a third
-    of all rows costs one ordered row per slot.  Whole rows are sent once, to the
-    task of their user and slot, which drops copies, sums the slot and later learns
-    its session.  ``streaming.user_sessions`` gives the same sessions from a feed.
+    of all rows costs one ordered row per slot.  An order counts in its first slot
+    of a session.  Orders that were in an earlier slot too are summed apart by that
+    slot (``before``), as it may belong to the same session.
+    ``streaming.user_sessions`` gives the same sessions from a feed.
     """
     gap = F.make_dt_interval(mins=F.lit(gap_minutes))
-    rows = known_purchases(orders).withColumn("slot", F.window("created_ts_msk", f"{gap_minutes} minutes")["start"])
-    lines = (rows.repartition("user_id", "slot").distinct().groupBy("user_id", "slot", "order_id")
-             .agg(F.min("created_ts_msk").alias("first_ts"), F.max("created_ts_msk").alias("last_ts"),
-                  F.sum("tickets_count").alias("tickets"), F.sum("revenue").alias("revenue")))
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    slots = (rows.groupBy("user_id", "slot").agg(F.min("created_ts_msk").alias("start"), F.max("created_ts_msk").alias("end"))
-             .withColumn("opens", F.coalesce(F.col("start") >= F.lag("end").over(in_order) + gap, F.lit(True)))
-             .select("user_id", "slot", F.count_if("opens").over(in_order).alias("session")))
-    return (lines.join(slots.hint("merge"), ["user_id", "slot"]).groupBy("user_id", "session")
-            .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.count_distinct("order_id").alias("orders"),
-                 F.sum("tickets").alias("tickets"), F.sum("revenue").cast(MONEY_SUM).alias("revenue")).drop("session"))
+    # a slot is named by its end
+    rows = distinct_by_order(known_purchases(orders)).withColumn("slot", F.window("created_ts_msk", f"{gap_minutes} minutes")["end"])
+    before = F.lag("slot").over(Window.partitionBy("user_id", "order_id", "_unnumbered").orderBy("created_ts_msk"))
+    rows = rows.withColumn("before", before).withColumn("counts", F.expr("order_id IS NOT NULL AND (before IS NULL OR before < slot)"))
+    slots = rows.groupBy("user_id", "slot", F.when(F.col("counts"), F.col("before")).alias("before")).agg(
+        F.min("created_ts_msk").alias("start"), F.max("created_ts_msk").alias("end"), F.count_if("counts").alias("orders"),
+        F.sum("tickets_count").alias("tickets"), F.sum("revenue").alias("revenue"))
+    in_order = Window.partitionBy("user_id").orderBy("start")
+    latest = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = F.when(F.coalesce(F.col("start") >= latest + gap, F.lit(True)), F.col("start"))
+    return (slots.withColumn("opened", opened).withColumn("first_ts", F.max("opened").over(in_order)).groupBy("user_id", "first_ts")
+            .agg(F.max("end").alias("last_ts"), F.sum(F.expr("IF(before > first_ts, 0, orders)")).alias("orders"),
+                 F.sum("tickets").alias("tickets"), F.sum("revenue").cast(MONEY_SUM).alias("revenue")))
 
 
 def one_time_buyers(orders: DataFrame, days: int = 30) -> DataFrame:

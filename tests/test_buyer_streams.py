@@ -55,6 +55,16 @@ def test_a_gap_of_exactly_half_an_hour_opens_a_session(spark, tmp_path):
     assert_same_rows(got, rows_of(sessions(orders).toPandas()))
 
 
+def test_an_order_counts_once_in_each_session_that_it_has_rows_in(spark):
+    start = dt.datetime(2024, 6, 1, 12, 10)
+    # minutes and orders made up for the test: 1 is in three slots of one session and in a later one, 2 comes twice
+    rows = [(0, 1), (25, 1), (25, 2), (25, 2), (50, 1), (51, None), (51, None), (52, 3), (90, 1), (95, 1), (200, None)]
+    orders = order(spark, *[(o, "u", start + dt.timedelta(minutes=m), 1, 5) for m, o in rows])
+    got = sessions(orders).orderBy("first_ts").collect()
+    assert [((r.first_ts - start).seconds // 60, (r.last_ts - start).seconds // 60, r.orders, r.tickets, r.revenue) for r in got] == [
+        (0, 52, 3, 6, 30), (90, 95, 1, 2, 10), (200, 200, 0, 1, 5)]
+
+
 def test_lapsed_buyers(spark, sf0001, tmp_path):
     orders = read_table(spark, sf0001, "ticket_orders")
     feed = feed_of(spark, orders, tmp_path / "feed")

@@ -34,7 +34,7 @@ def scans(plans: list[str], table: str) -> int:
     (realty.realty_time_on_market, "flats", 2), (realty.realty_seasonality, "flats", 2), (realty.realty_price_by_floor, "flats", 2),
     (realty.realty_price_trend, "flats", 2), (realty.realty_price_by_rooms, "flats", 2), (realty.realty_open_valuation, "flats", 2),
     (realty.realty_time_on_market, "listings", 1), (tickets.tickets_audit_summary, "ticket_orders", 3),
-    (tickets.tickets_revenue_outliers, "ticket_orders", 1), (food.food_bill_box, "outlet_prices", 1), (tickets.tickets_study, "ticket_orders", 32)])
+    (tickets.tickets_revenue_outliers, "ticket_orders", 1), (tickets.tickets_sessions, "ticket_orders", 1), (food.food_bill_box, "outlet_prices", 1), (tickets.tickets_study, "ticket_orders", 32)])
 def test_large_tables_are_read_few_times(spark, sf0001, plans, report, table, most):
     df = report(spark, sf0001)
     df.collect()
