tickets_user_profiles: send order lines once

Symptom: building the profiles of paying users shuffled 6.3 times the size of the orders table.
Evidence: dropping copies sent all order lines by all of their columns, and counting a user's orders sent them again by order: 192 and 172 of 477 MB written, and as much read, for 76 MB of orders.
Fix: lines are dealt by user and order from the start, so copies are dropped and each order is summed in the same task; only one row per user and task moves after that.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 579 -> 540 s, shuffle 4.90 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 638 -> 271 MB; at 6 GB of input CPU 2653 -> 2295 s, shuffle 32.80 -> 21.55 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 4.84 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 738 -> 504 MB; with hot keys, at 1 GB of input CPU 590 -> 532 s, shuffle 4.57 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 638 -> 271 MB.

@@ -605,16 +605,19 @@ def user_profiles(t: dict[str, DataFrame]) -> DataFrame:
     """One row per paying user: orders, tickets, revenue, first and last day, how
     and where the first order was made, and whether the user came back.
 
-    A user's rows are folded into one before the shuffle, so a hot user costs
-    one row per task; shows are joined to the users' first orders only.
+    Order lines are sent once.  A user's orders are then folded into one row before
+    the next shuffle, so a hot user costs one row per task; shows are joined to the
+    users' first orders only.
     """
-    lines = paid(t["ticket_orders"]).where(F.col("user_id").isNotNull()).distinct()
+    lines = distinct_by_order(paid(t["ticket_orders"]).where(F.col("user_id").isNotNull()))
     place = [x for c in ("created_ts_msk", "order_id", "event_id", "device_type_canonical")
              for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
-    users = lines.groupBy("user_id").agg(
-        F.count_distinct("order_id").alias("orders"), F.sum("tickets_count").alias("tickets"),
-        F.sum("revenue").cast(MONEY_SUM).alias("revenue"), F.min("created_dt_msk").alias("first_day"),
+    placed = lines.groupBy("user_id", "order_id", "_unnumbered").agg(
+        F.sum("tickets_count").alias("tickets"), F.sum("revenue").alias("revenue"), F.min("created_dt_msk").alias("first_day"),
         F.max("created_dt_msk").alias("last_day"), F.min(F.struct(*place)).alias("_first"))
+    users = placed.groupBy("user_id").agg(
+        F.count("order_id").alias("orders"), F.sum("tickets").alias("tickets"), F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
+        F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"), F.min("_first").alias("_first"))
     users = users.withColumns({"_event_id": F.col("_first.event_id"), "first_device": F.col("_first.device_type_canonical")})
     return with_place(users, t, "_event_id").select(
         "user_id", "orders", "tickets", "revenue", "first_day", "last_day", "first_device",

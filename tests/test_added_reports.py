@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 from collections import Counter, defaultdict
 from decimal import Decimal
 
@@ -13,7 +14,8 @@ from ledgerlens.operators.timeseries import arrival_lag, cohort_activity
 from ledgerlens.plans.food import chain_rating_gap
 from ledgerlens.plans.game import activity_by_race, hot_buyers, new_players
 from ledgerlens.plans.realty import price_by_floor
-from ledgerlens.plans.tickets import duplicate_deliveries, late_arrivals, repeat_interval
+from ledgerlens.plans.tickets import duplicate_deliveries, late_arrivals, repeat_interval, user_profiles
+from ledgerlens.sources.tables import SCHEMAS
 
 
 def _close(a, b):
@@ -258,3 +260,24 @@ def test_repeat_interval_uses_distinct_order_days(spark):
         want.append((k, gaps[k], 100.0 * gaps[k] / total, 100.0 * running / total))
     assert [g[:2] for g in got] == [w[:2] for w in want]
     assert all(_close(g[2], w[2]) and _close(g[3], w[3]) for g, w in zip(got, want))
+
+
+def test_user_profiles_send_order_lines_once_and_keep_odd_rows(spark):
+    day = dt.date(2024, 6, 1)
+    at = lambda hour: dt.datetime(2024, 6, 1, hour)
+    line = lambda order, user, when, event, device, revenue, tickets: (
+        order, user, day, when, event, None, None, "rub", device, None if revenue is None else Decimal(revenue), "s", tickets, None)
+    orders = spark.createDataFrame([
+        line(1, "a", at(9), 7, "web", 5, 1), line(1, "a", at(9), 7, "web", 5, 1),  # delivered twice
+        line(1, "a", at(9), 7, "app", 5, 1), line(2, "a", None, 7, "web", 3, None),
+        line(None, "b", at(8), 8, "web", 2, None), line(None, "b", at(8), 8, "web", 2, None), line(None, "b", at(7), None, "app", 4, None),
+        line(3, "c", None, 7, "web", 1, 2), line(4, "a", at(1), 7, "web", 0, 1), line(5, None, at(1), 7, "web", 9, 1), line(6, "a", at(1), 7, "web", None, 1),
+    ], SCHEMAS["ticket_orders"])
+    found = user_profiles({
+        "ticket_orders": orders, "shows": spark.createDataFrame([(7, "n", None, "play", None, 1, None)], SCHEMAS["shows"]),
+        "ticket_cities": spark.createDataFrame([(1, "c", 1)], SCHEMAS["ticket_cities"]), "ticket_regions": spark.createDataFrame([(1, "r")], SCHEMAS["ticket_regions"])})
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("a", 2, 2, 13, day, day, "app", "play", "r", True), ("b", 0, None, 6, day, day, "app", None, None, False),
+        ("c", 1, 2, 1, day, day, "web", "play", "r", False)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*order_id", plan)) == 1
