@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 
@@ -77,6 +78,21 @@ def test_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
     assert sum(compared) < 5 * len(rows)
 
 
+def test_large_group_with_usual_phrases_is_spread_over_tasks(spark, monkeypatch):
+    # made-up texts: one passage in all of them, the rest from few phrases, and near copies of some
+    rng = random.Random(8)
+    passage, phrases = [f"p{i}" for i in range(50)], [[f"w{rng.randrange(300)}" for _ in range(5)] for _ in range(40)]
+    texts = [" ".join(sum(rng.sample(phrases, 6), passage)) for _ in range(150)]
+    texts += [copy for text in texts[:12] for copy in copies(3, 3, text.split(), rng)]
+    plans, materialize = [], minhash.materialize
+    monkeypatch.setattr(minhash, "materialize", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or materialize(df))
+    rows = list(enumerate(texts))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(tuple(r) for r in found.collect()) == brute_force(rows)
+    dealt = [re.findall(r"(\w+)#", keys) for keys in re.findall(r"\n\W*Window \[.*\], \[([^\[\]]*)\], \[", "\n".join(plans))]
+    assert dealt and all(keys == ["group", "part"] for keys in dealt)
+
+
 def test_repeated_rows_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "a b c"), (3, "A b  c")], "doc_id long, text string")
     assert sorted(tuple(r) for r in near_duplicates(docs).collect()) == [(1, 2, 1, True), (1, 2, 1, True), (3, 2, 1, False)]
